@@ -12,7 +12,8 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     Both values are truncated to the second first, so 10:00:00.900 to
     10:05:01.100 counts 301 seconds.
     """
-    return F.timestamp_diff("SECOND", F.date_trunc("second", earlier), F.date_trunc("second", later))
+    return F.timestamp_diff("SECOND", F.date_trunc("second", earlier).cast("timestamp_ntz"),
+                            F.date_trunc("second", later).cast("timestamp_ntz"))
 
 
 def calendar_days_between(earlier: Column, later: Column) -> Column:
