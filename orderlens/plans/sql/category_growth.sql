@@ -1,0 +1,43 @@
+WITH labelled AS (
+    SELECT f.*, coalesce(c.item_category, 'Unknown') AS current_category, quarter(f.order_date) AS q
+    FROM fct_purchase_items f LEFT JOIN current_items c ON f.item_key = c.item_key
+    WHERE quarter(f.order_date) IN (1, 4)
+),
+per_quarter AS (
+    SELECT current_category, q, sum(item_count) AS units, count(DISTINCT purchase_key) AS purchases,
+           count(DISTINCT customer_key) AS customers, sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END) AS promo_units
+    FROM labelled GROUP BY current_category, q
+),
+wide AS (
+    SELECT current_category AS item_category,
+           max(CASE WHEN q = 1 THEN units END)::BIGINT AS q1_units,
+           max(CASE WHEN q = 4 THEN units END)::BIGINT AS q4_units,
+           max(CASE WHEN q = 1 THEN purchases END)::BIGINT AS q1_purchases,
+           max(CASE WHEN q = 4 THEN purchases END)::BIGINT AS q4_purchases,
+           max(CASE WHEN q = 1 THEN customers END)::BIGINT AS q1_customers,
+           max(CASE WHEN q = 4 THEN customers END)::BIGINT AS q4_customers,
+           max(CASE WHEN q = 1 THEN promo_units END)::BIGINT AS q1_promo_units,
+           max(CASE WHEN q = 4 THEN promo_units END)::BIGINT AS q4_promo_units
+    FROM per_quarter GROUP BY current_category
+)
+SELECT item_category,
+       q1_units,
+       q4_units,
+       q1_purchases,
+       q4_purchases,
+       q1_customers,
+       q4_customers,
+       q1_promo_units,
+       q4_promo_units,
+       q4_units - q1_units AS units_absolute_change,
+       CASE WHEN (q1_units) > 0 THEN sign(q4_units - q1_units) * ((2 * abs(q4_units - q1_units) * 10000 + (q1_units)) // (2 * (q1_units))) / 100.0 END AS units_change_pct,
+       q4_purchases - q1_purchases AS purchases_absolute_change,
+       CASE WHEN (q1_purchases) > 0 THEN sign(q4_purchases - q1_purchases) * ((2 * abs(q4_purchases - q1_purchases) * 10000 + (q1_purchases)) // (2 * (q1_purchases))) / 100.0 END AS purchases_change_pct,
+       q4_customers - q1_customers AS customers_absolute_change,
+       CASE WHEN (q1_customers) > 0 THEN sign(q4_customers - q1_customers) * ((2 * abs(q4_customers - q1_customers) * 10000 + (q1_customers)) // (2 * (q1_customers))) / 100.0 END AS customers_change_pct,
+       CASE WHEN (q1_purchases) > 0 THEN sign(q1_units) * ((2 * abs(q1_units) * 100 + (q1_purchases)) // (2 * (q1_purchases))) / 100.0 END AS q1_units_per_purchase,
+       CASE WHEN (q4_purchases) > 0 THEN sign(q4_units) * ((2 * abs(q4_units) * 100 + (q4_purchases)) // (2 * (q4_purchases))) / 100.0 END AS q4_units_per_purchase,
+       CASE WHEN (q1_units) > 0 THEN sign(q1_promo_units) * ((2 * abs(q1_promo_units) * 10000 + (q1_units)) // (2 * (q1_units))) / 100.0 END AS q1_promo_unit_share_pct,
+       CASE WHEN (q4_units) > 0 THEN sign(q4_promo_units) * ((2 * abs(q4_promo_units) * 10000 + (q4_units)) // (2 * (q4_units))) / 100.0 END AS q4_promo_unit_share_pct
+FROM wide
+ORDER BY q4_units DESC NULLS FIRST, item_category

@@ -1,0 +1 @@
+SELECT * FROM fct_purchase_items

@@ -1,0 +1 @@
+SELECT * FROM int_item_versions

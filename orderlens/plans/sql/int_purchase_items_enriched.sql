@@ -1,0 +1 @@
+SELECT * FROM int_purchase_items_enriched

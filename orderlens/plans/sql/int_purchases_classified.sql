@@ -1,0 +1 @@
+SELECT * FROM int_purchases_classified

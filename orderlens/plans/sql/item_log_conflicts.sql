@@ -1,0 +1,8 @@
+WITH per_id AS (
+    SELECT log_item_id, count(*)::BIGINT AS copies,
+           (count(DISTINCT payload) + max(CASE WHEN payload IS NULL THEN 1 ELSE 0 END))::BIGINT AS distinct_payloads,
+           count(*) FILTER (WHERE first_price > 0)::BIGINT AS positive_copies
+    FROM item_logs_ranked GROUP BY log_item_id HAVING count(*) > 1
+)
+SELECT p.log_item_id, p.copies, p.distinct_payloads, p.positive_copies, s.product_base_price AS kept_price
+FROM per_id p LEFT JOIN stg_item_logs s ON p.log_item_id = s.log_item_id

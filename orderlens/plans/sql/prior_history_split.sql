@@ -1,0 +1,20 @@
+WITH seen AS (
+    SELECT DISTINCT customer_key FROM stg_purchase_logs
+    WHERE time_order_received_utc < TIMESTAMP '2023-01-01 00:00:00' AND customer_key IS NOT NULL
+),
+promo_first AS (
+    SELECT DISTINCT purchase_key FROM fct_purchase_items
+    WHERE is_first_observed_purchase_in_period AND is_on_promotion
+),
+firsts AS (
+    SELECT CASE WHEN s.customer_key IS NOT NULL THEN 'observed_in_available_2022_history'
+                ELSE 'not_observed_in_available_2022_history' END AS prior_history_status,
+           pf.purchase_key IS NOT NULL AS has_promo
+    FROM fct_purchases f LEFT JOIN seen s ON f.customer_key = s.customer_key
+    LEFT JOIN promo_first pf ON f.purchase_key = pf.purchase_key
+    WHERE f.is_first_observed_purchase_in_period
+)
+SELECT prior_history_status, count(*)::BIGINT AS customers,
+       count(*) FILTER (WHERE has_promo)::BIGINT AS customers_with_promo_first_2023_purchase,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE has_promo)) * ((2 * abs(count(*) FILTER (WHERE has_promo)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS promo_share_pct
+FROM firsts GROUP BY 1 ORDER BY 1

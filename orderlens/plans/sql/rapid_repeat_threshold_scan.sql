@@ -1,0 +1,143 @@
+SELECT 30::INTEGER AS gap_seconds, count(*)::BIGINT AS purchases,
+       count(*) FILTER (WHERE size > 1)::BIGINT AS in_group_purchases,
+       count(*) FILTER (WHERE seq > 1)::BIGINT AS candidates,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE seq > 1)) * ((2 * abs(count(*) FILTER (WHERE seq > 1)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS candidate_share_pct
+FROM (SELECT row_number() OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature, run
+                                ORDER BY time_order_received_utc, purchase_key) AS seq,
+             count(*) OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                         delivery_distance_line_meters, basket_signature, run) AS size
+      FROM (SELECT *, sum(CASE WHEN previous_matching_purchase_time_utc IS NULL
+                                    OR seconds_since_matching_purchase > 30 THEN 1 ELSE 0 END)
+                          OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature
+                                ORDER BY time_order_received_utc, purchase_key
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+            FROM matched_purchases))
+UNION ALL
+
+SELECT 60::INTEGER AS gap_seconds, count(*)::BIGINT AS purchases,
+       count(*) FILTER (WHERE size > 1)::BIGINT AS in_group_purchases,
+       count(*) FILTER (WHERE seq > 1)::BIGINT AS candidates,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE seq > 1)) * ((2 * abs(count(*) FILTER (WHERE seq > 1)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS candidate_share_pct
+FROM (SELECT row_number() OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature, run
+                                ORDER BY time_order_received_utc, purchase_key) AS seq,
+             count(*) OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                         delivery_distance_line_meters, basket_signature, run) AS size
+      FROM (SELECT *, sum(CASE WHEN previous_matching_purchase_time_utc IS NULL
+                                    OR seconds_since_matching_purchase > 60 THEN 1 ELSE 0 END)
+                          OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature
+                                ORDER BY time_order_received_utc, purchase_key
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+            FROM matched_purchases))
+UNION ALL
+
+SELECT 120::INTEGER AS gap_seconds, count(*)::BIGINT AS purchases,
+       count(*) FILTER (WHERE size > 1)::BIGINT AS in_group_purchases,
+       count(*) FILTER (WHERE seq > 1)::BIGINT AS candidates,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE seq > 1)) * ((2 * abs(count(*) FILTER (WHERE seq > 1)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS candidate_share_pct
+FROM (SELECT row_number() OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature, run
+                                ORDER BY time_order_received_utc, purchase_key) AS seq,
+             count(*) OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                         delivery_distance_line_meters, basket_signature, run) AS size
+      FROM (SELECT *, sum(CASE WHEN previous_matching_purchase_time_utc IS NULL
+                                    OR seconds_since_matching_purchase > 120 THEN 1 ELSE 0 END)
+                          OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature
+                                ORDER BY time_order_received_utc, purchase_key
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+            FROM matched_purchases))
+UNION ALL
+
+SELECT 180::INTEGER AS gap_seconds, count(*)::BIGINT AS purchases,
+       count(*) FILTER (WHERE size > 1)::BIGINT AS in_group_purchases,
+       count(*) FILTER (WHERE seq > 1)::BIGINT AS candidates,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE seq > 1)) * ((2 * abs(count(*) FILTER (WHERE seq > 1)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS candidate_share_pct
+FROM (SELECT row_number() OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature, run
+                                ORDER BY time_order_received_utc, purchase_key) AS seq,
+             count(*) OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                         delivery_distance_line_meters, basket_signature, run) AS size
+      FROM (SELECT *, sum(CASE WHEN previous_matching_purchase_time_utc IS NULL
+                                    OR seconds_since_matching_purchase > 180 THEN 1 ELSE 0 END)
+                          OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature
+                                ORDER BY time_order_received_utc, purchase_key
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+            FROM matched_purchases))
+UNION ALL
+
+SELECT 300::INTEGER AS gap_seconds, count(*)::BIGINT AS purchases,
+       count(*) FILTER (WHERE size > 1)::BIGINT AS in_group_purchases,
+       count(*) FILTER (WHERE seq > 1)::BIGINT AS candidates,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE seq > 1)) * ((2 * abs(count(*) FILTER (WHERE seq > 1)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS candidate_share_pct
+FROM (SELECT row_number() OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature, run
+                                ORDER BY time_order_received_utc, purchase_key) AS seq,
+             count(*) OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                         delivery_distance_line_meters, basket_signature, run) AS size
+      FROM (SELECT *, sum(CASE WHEN previous_matching_purchase_time_utc IS NULL
+                                    OR seconds_since_matching_purchase > 300 THEN 1 ELSE 0 END)
+                          OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature
+                                ORDER BY time_order_received_utc, purchase_key
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+            FROM matched_purchases))
+UNION ALL
+
+SELECT 600::INTEGER AS gap_seconds, count(*)::BIGINT AS purchases,
+       count(*) FILTER (WHERE size > 1)::BIGINT AS in_group_purchases,
+       count(*) FILTER (WHERE seq > 1)::BIGINT AS candidates,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE seq > 1)) * ((2 * abs(count(*) FILTER (WHERE seq > 1)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS candidate_share_pct
+FROM (SELECT row_number() OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature, run
+                                ORDER BY time_order_received_utc, purchase_key) AS seq,
+             count(*) OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                         delivery_distance_line_meters, basket_signature, run) AS size
+      FROM (SELECT *, sum(CASE WHEN previous_matching_purchase_time_utc IS NULL
+                                    OR seconds_since_matching_purchase > 600 THEN 1 ELSE 0 END)
+                          OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature
+                                ORDER BY time_order_received_utc, purchase_key
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+            FROM matched_purchases))
+UNION ALL
+
+SELECT 900::INTEGER AS gap_seconds, count(*)::BIGINT AS purchases,
+       count(*) FILTER (WHERE size > 1)::BIGINT AS in_group_purchases,
+       count(*) FILTER (WHERE seq > 1)::BIGINT AS candidates,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE seq > 1)) * ((2 * abs(count(*) FILTER (WHERE seq > 1)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS candidate_share_pct
+FROM (SELECT row_number() OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature, run
+                                ORDER BY time_order_received_utc, purchase_key) AS seq,
+             count(*) OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                         delivery_distance_line_meters, basket_signature, run) AS size
+      FROM (SELECT *, sum(CASE WHEN previous_matching_purchase_time_utc IS NULL
+                                    OR seconds_since_matching_purchase > 900 THEN 1 ELSE 0 END)
+                          OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature
+                                ORDER BY time_order_received_utc, purchase_key
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+            FROM matched_purchases))
+UNION ALL
+
+SELECT 1800::INTEGER AS gap_seconds, count(*)::BIGINT AS purchases,
+       count(*) FILTER (WHERE size > 1)::BIGINT AS in_group_purchases,
+       count(*) FILTER (WHERE seq > 1)::BIGINT AS candidates,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE seq > 1)) * ((2 * abs(count(*) FILTER (WHERE seq > 1)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS candidate_share_pct
+FROM (SELECT row_number() OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature, run
+                                ORDER BY time_order_received_utc, purchase_key) AS seq,
+             count(*) OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                         delivery_distance_line_meters, basket_signature, run) AS size
+      FROM (SELECT *, sum(CASE WHEN previous_matching_purchase_time_utc IS NULL
+                                    OR seconds_since_matching_purchase > 1800 THEN 1 ELSE 0 END)
+                          OVER (PARTITION BY customer_key, total_basket_value, service_fee, courier_base_fee,
+                                             delivery_distance_line_meters, basket_signature
+                                ORDER BY time_order_received_utc, purchase_key
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+            FROM matched_purchases))
+ORDER BY gap_seconds

@@ -1,0 +1 @@
+SELECT * FROM stg_purchase_logs

@@ -20,12 +20,16 @@ def stage_purchases(purchase_logs: DataFrame) -> DataFrame:
 
     The latest ``time_order_received_utc`` is the truth; a tie goes to the
     greater basket text, a NULL text ranking above any text.  Exact repeats
-    collapse.  The basket text is kept unchanged with a JSON validity flag; no
+    collapse.  Copies tied on both are ranked by their remaining columns
+    (greatest first, NULL highest) so the kept copy never depends on row order.  The basket text is kept unchanged with a JSON validity flag; no
     row is dropped for bad JSON or NULL fields.
     """
     latest = keep_first(purchase_logs, ["purchase_key"],
                         [F.col("time_order_received_utc").desc(),
-                         F.col("item_basket_description").desc_nulls_first()])
+                         F.col("item_basket_description").desc_nulls_first(),
+                         *[F.col(c).desc_nulls_first() for c in (
+                             "customer_key", "total_basket_value", "service_fee", "courier_base_fee",
+                             "delivery_distance_line_meters")]])
     return latest.select(
         "purchase_key", "customer_key", "time_order_received_utc",
         "delivery_distance_line_meters", "service_fee", "courier_base_fee", "total_basket_value",
@@ -53,7 +57,8 @@ def stage_item_logs(item_logs: DataFrame) -> DataFrame:
     kept = keep_first(parsed, ["log_item_id"],
                       [first_price_rank(F.col("__payload")),
                        F.col("time_log_created_utc").desc(),
-                       F.col("payload").desc_nulls_first()])
+                       F.col("payload").desc_nulls_first(),
+                       F.col("item_key").desc_nulls_first()])
     v = F.col("__payload")
     names = F.try_variant_get(v, "$.name", "array<struct<lang:string,value:string>>")
     prices = F.try_variant_get(
