@@ -9,9 +9,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.config import Params
-from orderlens.plans import checks, diagnostics, profiling, reports, validation
+from orderlens.plans import batches, checks, diagnostics, profiling, reports, validation
 from orderlens.plans.relations import Relations
-from orderlens.session import configure
+from orderlens.session import checkpoint_dir, configure
 from orderlens.sources.raw import load_raw
 
 
@@ -280,3 +280,39 @@ def approx_category_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_item_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.approx_item_reach(relations(spark, base_dir).fct_purchase_items)
+
+
+# --- batch jobs -----------------------------------------------------------------
+
+def output_root(spark: SparkSession) -> str:
+    """Where batch jobs started from a query name publish their runs: a folder
+    under the cluster's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/orderlens-runs"
+
+
+def mart_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build, check and publish the marts; one manifest row per relation."""
+    r = relations(spark, base_dir)
+    manifest, _, _ = batches.build_marts(spark, r.raw, f"{output_root(spark)}/marts", r.params)
+    return manifest
+
+
+def report_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the marts, then write all 22 reports as CSV and JSON; returns the run manifest."""
+    r = relations(spark, base_dir)
+    _, stored, run = batches.build_marts(spark, r.raw, f"{output_root(spark)}/marts", r.params)
+    return batches.run_reports(spark, stored, f"{run.path}/reports")
+
+
+def validation_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the marts, then write the four validation results as JSON; returns the manifest."""
+    r = relations(spark, base_dir)
+    _, stored, run = batches.build_marts(spark, r.raw, f"{output_root(spark)}/marts", r.params)
+    return batches.run_validation(spark, stored, f"{run.path}/validation")
+
+
+def mart_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the marts, then export them as gzip CSV and the facts as plain CSV."""
+    r = relations(spark, base_dir)
+    _, stored, run = batches.build_marts(spark, r.raw, f"{output_root(spark)}/marts", r.params)
+    return batches.export_marts(spark, stored, f"{run.path}/export")

@@ -6,36 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+ENTRY_TYPE = "struct<item_key:string,basket_position:bigint,item_count:bigint>"
+
+
+def _add_counts(a: Column, b: Column) -> Column:
+    """Sum of two counts that ignores NULLs (NULL only when both are NULL)."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
 def merged_basket_entries(parsed: Column) -> Column:
-    """Array of ``struct(basket_position, item_key, item_count)``, one per
+    """Array of ``struct(item_key, basket_position, item_count)``, one per
     distinct item key of a parsed JSON basket.
 
     Repeated entries of a key merge: the smallest 0-based position and the sum
-    of the counts (NULL when every count is NULL).  The merge runs inside each
-    row's array, so no shuffle is needed; keys compare exactly and NULL keys
-    merge with each other.  Non-array, NULL and empty baskets give an empty or
-    NULL array and therefore no rows.
+    of the counts (NULL when every count is NULL).  The entries are sorted by
+    (key, position) and folded once, so equal keys are adjacent and each
+    basket is read a single time; the merge runs inside the row, so no shuffle
+    is needed.  Keys compare exactly and NULL keys merge with each other.
+    NULL, non-array and empty baskets give no entries.
     """
     raw = F.try_variant_get(parsed, "$", "array<variant>")
     entries = F.transform(raw, lambda e, i: F.struct(
-        i.cast("bigint").alias("basket_position"),
         F.try_variant_get(e, "$.item_key", "string").alias("item_key"),
+        i.cast("bigint").alias("basket_position"),
         F.try_variant_get(e, "$.item_count", "decimal(10,0)").cast("bigint").alias("item_count")))
 
-    def total(e: Column) -> Column:
-        same = F.filter(entries, lambda x: x["item_key"].eqNullSafe(e["item_key"]))
-        return F.aggregate(same, F.lit(None).cast("bigint"),
-                           lambda acc, x: F.when(x["item_count"].isNull(), acc)
-                           .when(acc.isNull(), x["item_count"])
-                           .otherwise(acc + x["item_count"]))
-
-    firsts = F.filter(entries, lambda e: ~F.exists(
-        entries, lambda x: x["item_key"].eqNullSafe(e["item_key"])
-        & (x["basket_position"] < e["basket_position"])))
-    return F.transform(firsts, lambda e: F.struct(
-        e["basket_position"].alias("basket_position"),
-        e["item_key"].alias("item_key"),
-        total(e).alias("item_count")))
+    def step(acc: Column, e: Column) -> Column:
+        last = F.try_element_at(acc, F.lit(-1))
+        same = (F.size(acc) > 0) & last["item_key"].eqNullSafe(e["item_key"])
+        merged = F.struct(last["item_key"].alias("item_key"),
+                          last["basket_position"].alias("basket_position"),
+                          _add_counts(last["item_count"], e["item_count"]).alias("item_count"))
+        return F.when(same, F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(merged))) \
+            .otherwise(F.concat(acc, F.array(e)))
+
+    return F.aggregate(F.array_sort(entries), F.array().cast(f"array<{ENTRY_TYPE}>"), step)
 
 
 def pair_counts(basket_items: DataFrame, basket: str = "purchase_key",

@@ -11,39 +11,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The count is taken on the (small) dimension before the join.  Above the
-    bound the join shuffles on its key and adaptive execution splits skewed
-    partitions of the large side.
+def broadcast_if_bounded(df: DataFrame, row_bound: int, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when ``row_bound`` -- a proven upper bound on
+    its row count, such as the row count of the source it is derived from by
+    filtering and deduplication -- is at most ``max_rows``.
+
+    Above the bound the join shuffles on its key and adaptive execution splits
+    skewed partitions of the large side (or still broadcasts at run time if
+    the measured size turns out small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if row_bound <= max_rows else df
 
 
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, ts: Column,
-               valid_from: str = "valid_from_utc", valid_to: str = "valid_to_utc",
-               max_broadcast_rows: int = 1_000_000) -> DataFrame:
+               valid_from: str = "valid_from_utc", valid_to: str = "valid_to_utc") -> DataFrame:
     """Left-join each fact to the version of its ``key`` in force at ``ts``:
     ``valid_from <= ts`` and (``ts < valid_to`` or ``valid_to`` is NULL).
 
     ``versions`` must name its key column ``__v_key``; facts without a
     matching version keep NULLs.
     """
-    v = bounded_broadcast(versions, max_broadcast_rows)
+    v = versions
     cond = ((facts[key] == v["__v_key"]) & (v[valid_from] <= ts)
             & (v[valid_to].isNull() | (ts < v[valid_to])))
     return facts.join(v, cond, "left").drop("__v_key")
 
 
 def join_intervals(facts: DataFrame, intervals: DataFrame, key: str, day: Column,
-                   start: str, end: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                   start: str, end: str) -> DataFrame:
     """Left-join each fact to every interval of its ``key`` with
     ``start <= day < end``.  A NULL end never matches; overlapping intervals
     repeat the fact.  ``intervals`` must name its key column ``__i_key``.
     """
-    iv = bounded_broadcast(intervals, max_broadcast_rows)
+    iv = intervals
     cond = (facts[key] == iv["__i_key"]) & (iv[start] <= day) & (day < iv[end])
     return facts.join(iv, cond, "left").drop("__i_key")

@@ -162,15 +162,20 @@ def _summary_rows(df: DataFrame, relation: str, check_type: str, column: str | N
 def check_summary(rel: Relations) -> DataFrame:
     """Failure count of every declared check, one row per check.
 
-    Not-null checks are counted in one pass per relation; the other checks
-    count distinct offending values (unique, accepted values) or offending rows.
+    Not-null and accepted-values checks are counted in one aggregate pass per
+    relation; the other checks count distinct offending values (unique) or
+    offending rows.
     """
     parts = [quality.null_counts(_checked(rel, name), name, cols)
              .select("relation", F.lit("not_null").alias("check_type"), "column_name", "failures")
              for name, cols in NOT_NULL.items()]
     parts += [_summary_rows(quality.duplicate_keys(rel.relation(n), n, c), n, "unique", c) for n, c in UNIQUE]
-    parts += [_summary_rows(quality.unexpected_values(rel.relation(n), n, c, v), n, "accepted_values", c)
-              for n, c, v in ACCEPTED_VALUES]
+    accepted: dict[str, dict[str, list]] = {}
+    for n, c, v in ACCEPTED_VALUES:
+        accepted.setdefault(n, {})[c] = v
+    parts += [quality.unexpected_value_counts(rel.relation(n), n, cols)
+              .select("relation", F.lit("accepted_values").alias("check_type"), "column_name", "failures")
+              for n, cols in accepted.items()]
     parts += [_summary_rows(quality.orphans(rel.relation(c), c, col, rel.relation(p), f), c, "relationships", col)
               for c, col, p, f in RELATIONSHIPS]
     bounds = check_period_bounds(rel)

@@ -59,7 +59,12 @@ ENRICHED_COLUMNS = [
 def enrich_purchase_items(items: DataFrame, versions: DataFrame, promos: DataFrame,
                           params: Params = Params()) -> DataFrame:
     """Attach the item version and every promotion in force at purchase time,
-    and price the line exactly (rounded half away from zero to 4 places)."""
+    and price the line exactly (rounded half away from zero to 4 places).
+
+    ``versions`` and ``promos`` are dimension-sized; the caller marks them for
+    broadcast when their size is proven small, so the item-skewed lines are
+    never shuffled by item key.
+    """
     v = versions.select(
         F.col("item_key").alias("__v_key"), "valid_from_utc", "valid_to_utc", "item_version_key",
         "item_name", "brand_name", "item_category", "number_of_units", "weight_in_grams",
@@ -67,9 +72,8 @@ def enrich_purchase_items(items: DataFrame, versions: DataFrame, promos: DataFra
     p = promos.select(F.col("item_key").alias("__i_key"), "promo_start_date", "promo_end_date",
                       "promo_type", "discount_percentage")
     ts = F.col("time_order_received_utc")
-    lines = join_as_of(items, v, "item_key", ts, max_broadcast_rows=params.broadcast_max_rows)
-    lines = join_intervals(lines, p, "item_key", F.to_date(ts), "promo_start_date", "promo_end_date",
-                           max_broadcast_rows=params.broadcast_max_rows)
+    lines = join_as_of(items, v, "item_key", ts)
+    lines = join_intervals(lines, p, "item_key", F.to_date(ts), "promo_start_date", "promo_end_date")
     before = F.col("unit_base_price") * F.col("item_count").cast("decimal(20,0)")
     keep = F.lit(1) - F.coalesce(F.col("discount_percentage"), F.lit(0).cast("decimal(5,2)")) / F.lit(100)
     carried = [c for c in items.columns if c not in ENRICHED_COLUMNS]

@@ -27,20 +27,20 @@ from orderlens.operators.metrics import (
     units,
     units_where,
 )
-from orderlens.operators.temporal import bounded_broadcast
 
 
 
-def _labels(current: DataFrame, params: Params, **renames: str) -> DataFrame:
-    """Current name/category per item key, renamed, broadcast when small."""
+def _labels(current: DataFrame, **renames: str) -> DataFrame:
+    """Current name/category per item key, renamed.  ``current`` carries a
+    broadcast mark when the item dimension is proven small."""
     cols = [F.col("item_key").alias("__label_key")]
     cols += [F.col(src).alias(dst) for dst, src in renames.items()]
-    return bounded_broadcast(current.select(*cols), params.broadcast_max_rows)
+    return current.select(*cols)
 
 
 def _with_labels(df: DataFrame, current: DataFrame, params: Params, key: str = "item_key",
                  **renames: str) -> DataFrame:
-    lab = _labels(current, params, **renames)
+    lab = _labels(current, **renames)
     return df.join(lab, df[key] == lab["__label_key"], "left").drop("__label_key")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -37,6 +36,7 @@ def build_session(master: str = "local[*]", app_name: str = "orderlens",
     """Create (or reuse) a session with the library's settings and no web UI."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**PERFORMANCE_CONF, **REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -48,13 +48,17 @@ def build_session(master: str = "local[*]", app_name: str = "orderlens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a local test session) is a fresh private
-    folder created and recorded in the session.
+    Only when the setting is absent in a local session (tests, a laptop) is a
+    fresh private folder created and recorded in the session; a cluster
+    session without the setting is an error, since executors cannot share a
+    machine-local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="orderlens-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -63,8 +67,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
-
-
-def env_int(name: str, default: int) -> int:
-    value = os.environ.get(name)
-    return int(value) if value else default
