@@ -31,12 +31,14 @@ class Params:
     # a row count taken before the join is at most this bound; otherwise the
     # join shuffles and adaptive execution splits skewed partitions.
     broadcast_max_rows: int = 1_000_000
-    # A sequence group (customer, or customer plus identical order) holding more
-    # than this share of the sequenced rows is "hot" and is scanned in time
-    # buckets instead of one window partition.  At most 1 / share groups can
-    # qualify, which bounds the broadcast hot-key list.
-    hot_group_share: float = 0.001
-    # Width of the time buckets used for hot groups.
+    # A customer with more than max(hot_group_rows, rows / max_hot_keys)
+    # purchases in the period is "hot": its sequences are scanned in time
+    # buckets instead of one window partition.  At most max_hot_keys customers
+    # can qualify, which bounds the broadcast hot-key list, and no other
+    # customer's window holds more rows than the threshold.
+    hot_group_rows: int = 1_000_000
+    max_hot_keys: int = 100_000
+    # Width of the time buckets used for hot customers (a date_trunc unit).
     hot_bucket: str = "hour"
 
     @property

@@ -66,3 +66,139 @@ def number_customer_purchases(df: DataFrame, customer: str, ts: str, tiebreak: s
             .withColumn("is_repeat_purchase_in_period", F.col("customer_purchase_number_in_period") > 1)
             .withColumn("days_since_previous_purchase",
                         calendar_days_between(F.col("previous_customer_purchase_time_utc"), F.col(ts))))
+
+
+# --- skew-safe sequences ----------------------------------------------------------
+#
+# A window partitioned by customer sends all of one customer's rows to one
+# task.  When a single account (or one repeated order) holds a large share of
+# all rows, that task dominates the job.  Groups above a row threshold are
+# therefore routed to a two-level scan: windows run per (group, time bucket),
+# and what a bucket needs from earlier or later buckets of its group (row
+# offsets, the last row before it, the nearest run start) is computed on the
+# bucket level -- at most one row per group and bucket -- and joined back.
+# Results are identical to the single-window form.
+
+BUCKET = "__bucket"
+
+
+def split_hot_groups(rows: DataFrame, key: str, min_hot_rows: int,
+                     max_hot_keys: int) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into (cold, hot) by the size of their ``key`` group.
+
+    A group is hot when it has more than ``max(min_hot_rows, total /
+    max_hot_keys)`` rows, so at most ``max_hot_keys`` keys can be hot: the
+    broadcast key list has a proven size bound, and no cold group exceeds the
+    threshold.  Group sizes come from a partially aggregated count, so a huge
+    group is combined map-side before the shuffle.
+    """
+    total = rows.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(min_hot_rows), F.ceil(total / F.lit(max_hot_keys)))
+    hot_keys = (rows.groupBy(F.col(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > threshold).select("__hot_key", F.lit(True).alias("__hot")))
+    flagged = rows.join(F.broadcast(hot_keys), rows[key].eqNullSafe(hot_keys["__hot_key"]), "left") \
+        .drop("__hot_key")
+    cold = flagged.where(F.col("__hot").isNull()).drop("__hot")
+    hot = flagged.where(F.col("__hot")).drop("__hot")
+    return cold, hot
+
+
+def _with_bucket(df: DataFrame, ts: str, bucket: str) -> DataFrame:
+    return df.withColumn(BUCKET, F.date_trunc(bucket, F.col(ts)).cast("timestamp_ntz"))
+
+
+def _join_bucket_stats(rows: DataFrame, stats: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Attach per-(group, bucket) values; group keys match NULL-safely."""
+    cond = rows[BUCKET] == stats["__s_bucket"]
+    for i, c in enumerate(group_cols):
+        cond = cond & rows[c].eqNullSafe(stats[f"__s{i}"])
+    return rows.join(stats, cond).drop("__s_bucket", *[f"__s{i}" for i in range(len(group_cols))])
+
+
+def _bucket_keys(group_cols: Sequence[str]) -> list:
+    return [F.col(c).alias(f"__s{i}") for i, c in enumerate(group_cols)] + [F.col(BUCKET).alias("__s_bucket")]
+
+
+def number_customer_purchases_bucketed(df: DataFrame, customer: str, ts: str, tiebreak: str,
+                                       bucket: str = "hour") -> DataFrame:
+    """:func:`number_customer_purchases` for very large customers, scanned in
+    time buckets: local numbering per (customer, bucket) plus the number of
+    the customer's rows in earlier buckets."""
+    df = _with_bucket(df, ts, bucket)
+    local_w = Window.partitionBy(customer, BUCKET).orderBy(F.col(ts), F.col(tiebreak))
+    local = (df.withColumn("__lrn", F.row_number().over(local_w))
+             .withColumn("__lprev", F.lag(ts).over(local_w)))
+    stats = df.groupBy(*_bucket_keys([customer])).agg(F.count(F.lit(1)).alias("__n"),
+                                                      F.max(ts).alias("__last_ts"))
+    bw = Window.partitionBy("__s0").orderBy("__s_bucket")
+    stats = (stats.withColumn("__offset", F.coalesce(
+                 F.sum("__n").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("__prev_last_ts", F.lag("__last_ts").over(bw)))
+    j = _join_bucket_stats(local, stats, [customer])
+    n = (F.col("__offset") + F.col("__lrn")).cast("bigint")
+    prev = F.when(F.col("__lrn") == 1, F.col("__prev_last_ts")).otherwise(F.col("__lprev"))
+    return (j.withColumn("customer_purchase_number_in_period", n)
+            .withColumn("previous_customer_purchase_time_utc", prev)
+            .withColumn("is_first_observed_purchase_in_period", F.col("customer_purchase_number_in_period") == 1)
+            .withColumn("is_repeat_purchase_in_period", F.col("customer_purchase_number_in_period") > 1)
+            .withColumn("days_since_previous_purchase",
+                        calendar_days_between(F.col("previous_customer_purchase_time_utc"), F.col(ts)))
+            .drop(BUCKET, "__lrn", "__lprev", "__n", "__last_ts", "__offset", "__prev_last_ts"))
+
+
+def flag_rapid_repeats_bucketed(df: DataFrame, group_cols: Sequence[str], ts: str, tiebreak: str,
+                                gap_seconds: int, bucket: str = "hour") -> DataFrame:
+    """:func:`flag_rapid_repeats` for very large match groups, scanned in
+    time buckets.
+
+    Pass 1 numbers rows and finds each row's predecessor (the last row of the
+    nearest earlier bucket for a bucket's first row).  Pass 2 finds, for each
+    row, the latest run start at or before it and the next run start after it,
+    carrying them across buckets on the bucket level.
+    """
+    df = _with_bucket(df, ts, bucket)
+    parts = list(group_cols) + [BUCKET]
+    order = [F.col(ts), F.col(tiebreak)]
+    local_w = Window.partitionBy(*parts).orderBy(*order)
+    local = (df.withColumn("__lrn", F.row_number().over(local_w))
+             .withColumn("__lprev_key", F.lag(tiebreak).over(local_w))
+             .withColumn("__lprev_ts", F.lag(ts).over(local_w)))
+    s_group = [f"__s{i}" for i in range(len(group_cols))]
+    bw = Window.partitionBy(*s_group).orderBy("__s_bucket")
+    stats = (df.groupBy(*_bucket_keys(group_cols))
+             .agg(F.count(F.lit(1)).alias("__n"), F.max(F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k")))
+                  .alias("__last"))
+             .withColumn("__offset", F.coalesce(F.sum("__n").over(bw.rowsBetween(Window.unboundedPreceding, -1)),
+                                                F.lit(0)))
+             .withColumn("__prev_last", F.lag("__last").over(bw))
+             .withColumn("__total", F.sum("__n").over(Window.partitionBy(*s_group)))
+             .drop("__n", "__last"))
+    j = _join_bucket_stats(local, stats, group_cols)
+    first_in_bucket = F.col("__lrn") == 1
+    j = (j.withColumn("__rn", F.col("__offset") + F.col("__lrn"))
+         .withColumn("previous_matching_purchase_key",
+                     F.when(first_in_bucket, F.col("__prev_last.k")).otherwise(F.col("__lprev_key")))
+         .withColumn("previous_matching_purchase_time_utc",
+                     F.when(first_in_bucket, F.col("__prev_last.t")).otherwise(F.col("__lprev_ts")))
+         .withColumn("seconds_since_matching_purchase",
+                     seconds_between(F.col("previous_matching_purchase_time_utc"), F.col(ts)))
+         .withColumn("__start", F.col("previous_matching_purchase_time_utc").isNull()
+                     | (F.col("seconds_since_matching_purchase") > gap_seconds))
+         .drop("__lrn", "__lprev_key", "__lprev_ts", "__offset", "__prev_last"))
+    start_rn = F.when(F.col("__start"), F.col("__rn"))
+    j = (j.withColumn("__lstart", F.max(start_rn).over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("__lnext", F.min(start_rn).over(local_w.rowsBetween(1, Window.unboundedFollowing))))
+    stats2 = (j.groupBy(*_bucket_keys(group_cols))
+              .agg(F.max(start_rn).alias("__bmax"), F.min(start_rn).alias("__bmin"), F.max("__total").alias("__gt"))
+              .withColumn("__carry_start", F.max("__bmax").over(bw.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("__carry_next", F.min("__bmin").over(bw.rowsBetween(1, Window.unboundedFollowing)))
+              .drop("__bmax", "__bmin"))
+    j = _join_bucket_stats(j, stats2, group_cols)
+    first = F.coalesce(F.col("__lstart"), F.col("__carry_start"))
+    nxt = F.coalesce(F.col("__lnext"), F.col("__carry_next"), F.col("__gt") + 1)
+    return (j.withColumn("rapid_repeat_sequence_number", (F.col("__rn") - first + 1).cast("bigint"))
+            .withColumn("rapid_repeat_group_size", (nxt - first).cast("bigint"))
+            .withColumn("is_in_rapid_repeat_group", F.col("rapid_repeat_group_size") > 1)
+            .withColumn("is_rapid_repeat_candidate", F.col("rapid_repeat_sequence_number") > 1)
+            .drop(BUCKET, "__rn", "__start", "__lstart", "__lnext", "__total", "__gt", "__carry_start",
+                  "__carry_next"))

@@ -11,7 +11,13 @@ from orderlens.functions.jsontext import json_signature, parse_json_text
 from orderlens.functions.keys import surrogate_key
 from orderlens.operators.basket import merged_basket_entries
 from orderlens.operators.history import scd2_versions
-from orderlens.operators.sequence import flag_rapid_repeats, number_customer_purchases
+from orderlens.operators.sequence import (
+    flag_rapid_repeats,
+    flag_rapid_repeats_bucketed,
+    number_customer_purchases,
+    number_customer_purchases_bucketed,
+    split_hot_groups,
+)
 from orderlens.operators.temporal import join_as_of, join_intervals
 
 MATCH_COLUMNS = ["customer_key", "total_basket_value", "service_fee", "courier_base_fee",
@@ -108,13 +114,21 @@ def classify_purchases(stg_purchases: DataFrame, params: Params = Params(),
     """Period purchases with rapid-repeat flags and each customer's sequence.
 
     The period filter runs after staging (so superseded versions never leak in)
-    and before the windows (so sequences restart at the period start).  The
-    customer window runs first; the match-group window partitions by a superset
-    of its key and reuses that shuffle.
+    and before the windows (so sequences restart at the period start).
+
+    Customers are split by size.  For ordinary customers the customer window
+    runs first and the match-group window (whose key contains the customer)
+    reuses its shuffle.  Very large customers are scanned in time buckets, so
+    no single task holds one account's whole history; both routes give the
+    same result.
     """
     gap = params.repeat_gap_seconds if gap_seconds is None else gap_seconds
     rows = in_period(stg_purchases, "time_order_received_utc", params).withColumn(
         "__basket_signature", json_signature(parse_json_text(F.col("item_basket_description_raw"))))
-    rows = number_customer_purchases(rows, "customer_key", "time_order_received_utc", "purchase_key")
-    rows = flag_rapid_repeats(rows, MATCH_COLUMNS, "time_order_received_utc", "purchase_key", gap)
-    return rows.select(*CLASSIFIED_COLUMNS)
+    ts, key = "time_order_received_utc", "purchase_key"
+    cold, hot = split_hot_groups(rows, "customer_key", params.hot_group_rows, params.max_hot_keys)
+    cold = flag_rapid_repeats(number_customer_purchases(cold, "customer_key", ts, key), MATCH_COLUMNS, ts, key, gap)
+    hot = flag_rapid_repeats_bucketed(
+        number_customer_purchases_bucketed(hot, "customer_key", ts, key, params.hot_bucket),
+        MATCH_COLUMNS, ts, key, gap, params.hot_bucket)
+    return cold.select(*CLASSIFIED_COLUMNS).unionByName(hot.select(*CLASSIFIED_COLUMNS))
