@@ -82,25 +82,31 @@ def number_customer_purchases(df: DataFrame, customer: str, ts: str, tiebreak: s
 BUCKET = "__bucket"
 
 
-def split_hot_groups(rows: DataFrame, key: str, min_hot_rows: int,
-                     max_hot_keys: int) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into (cold, hot) by the size of their ``key`` group.
-
-    A group is hot when it has more than ``max(min_hot_rows, total /
-    max_hot_keys)`` rows, so at most ``max_hot_keys`` keys can be hot: the
-    broadcast key list has a proven size bound, and no cold group exceeds the
-    threshold.  Group sizes come from a partially aggregated count, so a huge
-    group is combined map-side before the shuffle.
+def hot_group_keys(source: DataFrame, key: str, min_hot_rows: int, max_hot_keys: int) -> DataFrame:
+    """Keys of ``source`` with more than ``max(min_hot_rows, total /
+    max_hot_keys)`` rows.
+
+    At most ``max_hot_keys`` keys can qualify, so the result has a proven size
+    bound and may be broadcast; group sizes come from a partially aggregated
+    count, so a huge group is combined map-side before the shuffle.  Passing a
+    superset of the sequenced rows (for example the raw log, before
+    deduplication) only routes more groups to the bucketed scan, which gives
+    the same results.
     """
-    total = rows.select(F.count(F.lit(1))).scalar()
+    total = source.select(F.count(F.lit(1))).scalar()
     threshold = F.greatest(F.lit(min_hot_rows), F.ceil(total / F.lit(max_hot_keys)))
-    hot_keys = (rows.groupBy(F.col(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") > threshold).select("__hot_key", F.lit(True).alias("__hot")))
-    flagged = rows.join(F.broadcast(hot_keys), rows[key].eqNullSafe(hot_keys["__hot_key"]), "left") \
+    return (source.groupBy(F.col(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__n"))
+            .where(F.col("__n") > threshold).select("__hot_key"))
+
+
+def split_hot_groups(rows: DataFrame, key: str, hot_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into (cold, hot) by membership of ``key`` (NULL-safe) in
+    the bounded ``hot_keys`` list, which is broadcast."""
+    marked = hot_keys.select("__hot_key", F.lit(True).alias("__hot"))
+    flagged = rows.join(F.broadcast(marked), rows[key].eqNullSafe(marked["__hot_key"]), "left") \
         .drop("__hot_key")
-    cold = flagged.where(F.col("__hot").isNull()).drop("__hot")
-    hot = flagged.where(F.col("__hot")).drop("__hot")
-    return cold, hot
+    return (flagged.where(F.col("__hot").isNull()).drop("__hot"),
+            flagged.where(F.col("__hot")).drop("__hot"))
 
 
 def _with_bucket(df: DataFrame, ts: str, bucket: str) -> DataFrame:

@@ -15,6 +15,7 @@ from orderlens.operators.sequence import (
     flag_rapid_repeats,
     flag_rapid_repeats_bucketed,
     number_customer_purchases,
+    hot_group_keys,
     number_customer_purchases_bucketed,
     split_hot_groups,
 )
@@ -110,7 +111,7 @@ def in_period(df: DataFrame, ts: str, params: Params) -> DataFrame:
 
 
 def classify_purchases(stg_purchases: DataFrame, params: Params = Params(),
-                       gap_seconds: int | None = None) -> DataFrame:
+                       gap_seconds: int | None = None, hot_source: DataFrame | None = None) -> DataFrame:
     """Period purchases with rapid-repeat flags and each customer's sequence.
 
     The period filter runs after staging (so superseded versions never leak in)
@@ -120,13 +121,21 @@ def classify_purchases(stg_purchases: DataFrame, params: Params = Params(),
     runs first and the match-group window (whose key contains the customer)
     reuses its shuffle.  Very large customers are scanned in time buckets, so
     no single task holds one account's whole history; both routes give the
-    same result.
+    same result.  Hot customers are counted on ``hot_source`` (a superset of
+    the rows, such as the raw log's customer column, cheap to scan); the
+    bucketed branch is planned only when there is one.
     """
     gap = params.repeat_gap_seconds if gap_seconds is None else gap_seconds
     rows = in_period(stg_purchases, "time_order_received_utc", params).withColumn(
         "__basket_signature", json_signature(parse_json_text(F.col("item_basket_description_raw"))))
     ts, key = "time_order_received_utc", "purchase_key"
-    cold, hot = split_hot_groups(rows, "customer_key", params.hot_group_rows, params.max_hot_keys)
+    source = rows if hot_source is None else hot_source.select("customer_key")
+    hot_keys = hot_group_keys(source, "customer_key", params.hot_group_rows, params.max_hot_keys)
+    if hot_keys.isEmpty():
+        cold = flag_rapid_repeats(number_customer_purchases(rows, "customer_key", ts, key),
+                                  MATCH_COLUMNS, ts, key, gap)
+        return cold.select(*CLASSIFIED_COLUMNS)
+    cold, hot = split_hot_groups(rows, "customer_key", hot_keys)
     cold = flag_rapid_repeats(number_customer_purchases(cold, "customer_key", ts, key), MATCH_COLUMNS, ts, key, gap)
     hot = flag_rapid_repeats_bucketed(
         number_customer_purchases_bucketed(hot, "customer_key", ts, key, params.hot_bucket),

@@ -64,7 +64,8 @@ class Relations:
 
     @cached_property
     def int_purchases_classified(self) -> DataFrame:
-        return intermediate.classify_purchases(self.stg_purchase_logs, self.params)
+        return intermediate.classify_purchases(self.stg_purchase_logs, self.params,
+                                               hot_source=self.raw.purchase_logs)
 
     @cached_property
     def fct_purchases(self) -> DataFrame:
