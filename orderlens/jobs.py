@@ -12,7 +12,10 @@ from orderlens.config import Params
 from orderlens.plans import batches, checks, diagnostics, profiling, reports, validation
 from orderlens.plans.relations import Relations
 from orderlens.session import checkpoint_dir, configure
+from orderlens.sinks.files import new_run_id
 from orderlens.sources.raw import load_raw
+from orderlens.streaming.incremental import IncrementalPurchases
+from orderlens.streaming.ingest import ingest_item_logs, ingest_purchases
 
 
 def relations(spark: SparkSession, base_dir: str, params: Params = Params()) -> Relations:
@@ -316,3 +319,44 @@ def mart_export(spark: SparkSession, base_dir: str) -> DataFrame:
     r = relations(spark, base_dir)
     _, stored, run = batches.build_marts(spark, r.raw, f"{output_root(spark)}/marts", r.params)
     return batches.export_marts(spark, stored, f"{run.path}/export")
+
+
+# --- incremental and streaming ----------------------------------------------------
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return f"{output_root(spark)}/streams/{name}/{new_run_id()}"
+
+
+def stream_purchase_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the raw purchase log into the staged purchase table (latest version per key)."""
+    return ingest_purchases(spark, base_dir, "purchase_logs.parquet", _stream_root(spark, "purchase_ingest"))
+
+
+def stream_item_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the raw item log into the staged item table (conflicting copies resolved)."""
+    return ingest_item_logs(spark, base_dir, "item_logs.parquet", _stream_root(spark, "item_log_ingest"))
+
+
+def _follow(spark: SparkSession, base_dir: str, name: str, **kwargs) -> IncrementalPurchases:
+    root = _stream_root(spark, name)
+    engine = IncrementalPurchases(spark, f"{root}/state", **kwargs)
+    engine.follow(base_dir, "purchase_logs.parquet", f"{root}/checkpoint")
+    return engine
+
+
+def fact_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The purchase fact kept current batch by batch from the raw purchase log."""
+    return _follow(spark, base_dir, "fact_refresh").fact()
+
+
+def stream_rapid_repeat_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rapid-repeat flags of period purchases, revised as purchase rows stream in."""
+    return _follow(spark, base_dir, "rapid_repeat_flags").classified().select(
+        "purchase_key", "previous_matching_purchase_key", "seconds_since_matching_purchase",
+        "rapid_repeat_sequence_number", "rapid_repeat_group_size", "is_in_rapid_repeat_group",
+        "is_rapid_repeat_candidate")
+
+
+def stream_daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily purchase, customer, unit and basket-value totals kept current from the stream."""
+    return _follow(spark, base_dir, "daily_demand", keep_classified=False, keep_daily=True).daily()

@@ -1,0 +1,8 @@
+WITH lines AS (
+    SELECT purchase_key, sum(item_count) AS units FROM int_purchase_items GROUP BY purchase_key
+)
+SELECT CAST(s.time_order_received_utc AS DATE) AS order_date, count(*)::BIGINT AS purchases,
+       count(DISTINCT s.customer_key)::BIGINT AS customers, sum(l.units)::BIGINT AS units,
+       CAST(sum(s.total_basket_value) AS DECIMAL(22, 4)) AS merchandise_revenue
+FROM stg_purchase_logs s LEFT JOIN lines l ON s.purchase_key = l.purchase_key
+GROUP BY 1

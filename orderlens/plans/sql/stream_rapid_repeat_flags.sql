@@ -1,0 +1,3 @@
+SELECT purchase_key, previous_matching_purchase_key, seconds_since_matching_purchase, rapid_repeat_sequence_number,
+       rapid_repeat_group_size, is_in_rapid_repeat_group, is_rapid_repeat_candidate
+FROM int_purchases_classified

@@ -59,6 +59,13 @@ def stage_item_logs(item_logs: DataFrame) -> DataFrame:
                        F.col("time_log_created_utc").desc(),
                        F.col("payload").desc_nulls_first(),
                        F.col("item_key").desc_nulls_first()])
+    return item_snapshot_columns(kept)
+
+
+def item_snapshot_columns(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The staged columns of item snapshots whose payload is parsed into
+    ``__payload`` (one output row per input row), plus the ``keep`` columns."""
+    kept = parsed
     v = F.col("__payload")
     names = F.try_variant_get(v, "$.name", "array<struct<lang:string,value:string>>")
     prices = F.try_variant_get(
@@ -84,7 +91,7 @@ def stage_item_logs(item_logs: DataFrame) -> DataFrame:
         F.array_max(F.transform(prices, lambda p: p["product_base_price"])).alias("product_base_price"),
         F.trim(F.array_max(F.transform(prices, lambda p: p["currency"]))).alias("currency"),
         F.array_max(F.transform(prices, lambda p: p["vat_rate_in_percent"])).alias("vat_rate_percentage"),
-        F.col("payload").alias("payload_raw"))
+        F.col("payload").alias("payload_raw"), *keep)
 
 
 def stage_promos(promos: DataFrame) -> DataFrame:
