@@ -14,7 +14,7 @@ def _profile(df: DataFrame, source: str, key: str, json_col: str | None) -> Data
     """Counts of one raw table.  Exact repeats are counted by grouping on all
     columns (NULLs group together), so a NULL field does not hide a repeat."""
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    repeats = copies.agg(F.sum(F.col("__copies") - 1).alias("repeated_rows"))
+    repeats = copies.select(F.sum(F.col("__copies") - 1)).scalar()
     if json_col:
         text = F.col(json_col)
         json_counts = [F.count_if(text.isNull()).alias("null_json_rows"),
@@ -24,7 +24,7 @@ def _profile(df: DataFrame, source: str, key: str, json_col: str | None) -> Data
                        F.lit(None).cast("bigint").alias("unparseable_json_rows")]
     counts = df.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("distinct_keys"),
                     F.count_if(F.col(key).isNull()).alias("null_keys"), *json_counts)
-    return counts.crossJoin(repeats).select(
+    return counts.withColumn("repeated_rows", repeats).select(
         F.lit(source).alias("source"), "rows", F.lit(key).alias("key_column"), "distinct_keys", "null_keys",
         F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
         F.lit(json_col).cast("string").alias("json_column"), "null_json_rows", "unparseable_json_rows")

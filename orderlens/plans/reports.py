@@ -109,8 +109,12 @@ def category_summary(items: DataFrame) -> DataFrame:
 
 
 def _quarter_rows(items: DataFrame, params: Params) -> DataFrame:
+    """Rows of the two compared quarters.  The same test on ``order_month``
+    (the first day of the order date's month, so in the same quarter) lets a
+    fact stored partitioned by month skip the other months' files."""
+    quarters = (params.early_quarter, params.late_quarter)
     q = F.quarter("order_date")
-    return (items.where(q.isin(params.early_quarter, params.late_quarter))
+    return (items.where(F.quarter("order_month").isin(*quarters) & q.isin(*quarters))
             .withColumn("__quarter", q))
 
 
@@ -197,12 +201,11 @@ def _pair_metrics(items: DataFrame, purchases: DataFrame, params: Params) -> Dat
     frequent = n_items.where(F.col("item_purchases") >= params.min_pair_purchases).select("item_key")
     pairs = pair_counts(basket_items.join(frequent, "item_key", "left_semi"))
     pairs = pairs.where(F.col("pair_purchases") >= params.min_pair_purchases)
-    total = purchases.agg(F.count(F.lit(1)).alias("__n"))
+    total = purchases.select(F.count(F.lit(1))).scalar()
     counts = n_items
     a = counts.select(F.col("item_key").alias("item_a_key"), F.col("item_purchases").alias("item_a_purchases"))
     b = counts.select(F.col("item_key").alias("item_b_key"), F.col("item_purchases").alias("item_b_purchases"))
-    out = (pairs.join(a, "item_a_key").join(b, "item_b_key")
-           .crossJoin(F.broadcast(total)))
+    out = pairs.join(a, "item_a_key").join(b, "item_b_key").withColumn("__n", total)
     n_ab, n = as_decimal(F.col("pair_purchases")), as_decimal(F.col("__n"))
     n_a, n_b = as_decimal(F.col("item_a_purchases")), as_decimal(F.col("item_b_purchases"))
     return (out
@@ -417,7 +420,9 @@ def promo_first_followup(items: DataFrame) -> DataFrame:
 # --- sensitivity to rapid repeats ---------------------------------------------
 
 def sensitivity_overall(purchases: DataFrame, items: DataFrame) -> DataFrame:
-    """Headline metrics with and without rapid-repeat candidates, in one pass each."""
+    """Headline metrics with and without rapid-repeat candidates, in one
+    conditional pass over each fact (the item totals enter as a scalar
+    subquery, not a join)."""
     clean = ~F.col("is_rapid_repeat_candidate")
 
     def merch(cond: Column | None) -> Column:
@@ -429,8 +434,9 @@ def sensitivity_overall(purchases: DataFrame, items: DataFrame) -> DataFrame:
         F.countDistinct(F.when(clean, F.col("customer_key"))).alias("clean_customers"),
         F.sum(merch(None)).alias("all_revenue"), F.sum(merch(clean)).alias("clean_revenue"),
         F.count(merch(None)).alias("all_revenue_n"), F.count(merch(clean)).alias("clean_revenue_n"))
-    i = items.agg(units().alias("all_units"), F.sum(F.when(clean, F.col("item_count"))).alias("clean_units"))
-    both = p.crossJoin(i)
+    i = items.select(F.struct(units().alias("all_units"),
+                              F.sum(F.when(clean, F.col("item_count"))).alias("clean_units"))).scalar()
+    both = p.withColumn("all_units", i["all_units"]).withColumn("clean_units", i["clean_units"])
 
     def scenario(label: str, prefix: str) -> Column:
         return F.struct(
