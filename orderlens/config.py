@@ -30,7 +30,7 @@ class Params:
     # Dimension-sized inputs (item versions, promotions) are broadcast only when
     # a row count taken before the join is at most this bound; otherwise the
     # join shuffles and adaptive execution splits skewed partitions.
-    broadcast_max_rows: int = 1_000_000
+    broadcast_max_rows: int = 250_000
     # A customer with more than max(hot_group_rows, rows / max_hot_keys)
     # purchases in the period is "hot": its sequences are scanned in time
     # buckets instead of one window partition.  At most max_hot_keys customers

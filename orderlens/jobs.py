@@ -360,3 +360,8 @@ def stream_rapid_repeat_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily purchase, customer, unit and basket-value totals kept current from the stream."""
     return _follow(spark, base_dir, "daily_demand", keep_classified=False, keep_daily=True).daily()
+
+
+def customer_rapid_repeat_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: purchases, rapid-repeat runs and candidates, longest run."""
+    return diagnostics.customer_rapid_repeat_profile(relations(spark, base_dir).fct_purchases)

@@ -43,27 +43,34 @@ def merged_basket_entries(parsed: Column) -> Column:
     return F.aggregate(F.array_sort(entries), F.array().cast(f"array<{ENTRY_TYPE}>"), step)
 
 
-def pair_counts(basket_items: DataFrame, basket: str = "purchase_key",
-                item: str = "item_key") -> DataFrame:
-    """Purchases per unordered pair of distinct items (``item_a < item_b``).
-
-    Each basket's distinct items are gathered once (a basket is one purchase,
-    so the group is bounded by basket size), the pairs inside it are generated
-    with array functions, and the pair counts are aggregated with map-side
-    partial aggregation, so frequent pairs do not concentrate in one task.
+def basket_sets(basket_items: DataFrame, basket: str = "purchase_key", item: str = "item_key") -> DataFrame:
+    """One row per basket with its sorted distinct non-NULL items.
+
+    A basket is one purchase, so each group is bounded by basket size;
+    ``collect_set`` deduplicates map-side before the shuffle.
+    """
+    return (basket_items.where(F.col(item).isNotNull()).groupBy(basket)
+            .agg(F.array_sort(F.collect_set(item)).alias("items")))
+
+
+def item_basket_counts(baskets: DataFrame) -> DataFrame:
+    """Baskets holding each item, from :func:`basket_sets` (partial aggregation
+    combines a very frequent item map-side)."""
+    return (baskets.select(F.explode("items").alias("item_key")).groupBy("item_key")
+            .agg(F.count(F.lit(1)).alias("item_purchases")))
+
+
+def pair_counts(baskets: DataFrame) -> DataFrame:
+    """Baskets per unordered pair of distinct items (``item_a < item_b``),
+    from :func:`basket_sets`.
+
+    The pairs of each basket are generated with array functions and counted
+    with map-side partial aggregation, so frequent pairs do not concentrate in
+    one task.
     """
-    baskets = (basket_items.where(F.col(item).isNotNull())
-               .groupBy(basket).agg(F.array_sort(F.collect_set(item)).alias("items")))
     pairs = baskets.select(F.explode(F.flatten(F.transform(
         "items", lambda a, i: F.transform(
             F.slice("items", i + 2, F.greatest(F.size("items") - i - 1, F.lit(0))),
             lambda b: F.struct(a.alias("item_a_key"), b.alias("item_b_key")))))).alias("p"))
     return (pairs.groupBy(F.col("p.item_a_key").alias("item_a_key"), F.col("p.item_b_key").alias("item_b_key"))
             .agg(F.count(F.lit(1)).alias("pair_purchases")))
-
-
-def item_basket_counts(basket_items: DataFrame, basket: str = "purchase_key",
-                       item: str = "item_key") -> DataFrame:
-    """Distinct baskets holding each item."""
-    return (basket_items.where(F.col(item).isNotNull()).groupBy(item)
-            .agg(F.countDistinct(basket).alias("item_purchases")))

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -90,6 +91,14 @@ def build_marts(spark: SparkSession, raw: RawTables, output_root: str,
             writer = writer.partitionBy(PARTITIONED[name])
         writer.parquet(run.mart_path(name))
     stored = stored_relations(spark, rel, run)
+    # The all-date basket lines feed the row counts and eight checks; keep
+    # them for the duration of the checks instead of re-deriving them.
+    lines = stored.int_purchase_items.persist(StorageLevel.MEMORY_AND_DISK)
+    enriched = stored.int_purchase_items_enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = stored.replace(stg_purchase_logs=stored.stg_purchase_logs,
+                            int_purchases_classified=stored.int_purchases_classified,
+                            int_purchase_items=lines, int_purchase_items_enriched=enriched,
+                            **{name: stored.relation(name) for name in MART_COLUMNS})
     checks.check_summary(stored).write.mode("errorifexists").parquet(f"{run.path}/check_summary")
     summary = spark.read.parquet(f"{run.path}/check_summary")
     failing = (summary.where(F.col("failures") > 0).groupBy("relation")
@@ -101,8 +110,10 @@ def build_marts(spark: SparkSession, raw: RawTables, output_root: str,
                 .select("relation", "row_count",
                         F.coalesce("failing_checks", F.lit(0)).cast("bigint").alias("failing_checks")))
     manifest.coalesce(1).write.mode("errorifexists").json(f"{run.path}/_manifest")
+    lines.unpersist()
+    enriched.unpersist()
     published = spark.read.schema(MANIFEST_SCHEMA).json(f"{run.path}/_manifest")
-    return published, stored, run
+    return published, stored_relations(spark, rel, run), run
 
 
 def latest_run(spark: SparkSession, output_root: str) -> MartRun:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import Params
+from orderlens.functions.jsontext import parse_json_text
 from orderlens.operators import quality
 from orderlens.plans.relations import Relations
 
@@ -94,7 +95,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def _parsed_marker(text: str):
     """Non-NULL exactly when the text parses as JSON (the parsed value itself
     is not needed to test for NULL)."""
-    return F.when(F.try_parse_json(text).isNotNull(), F.lit(True))
+    return F.when(parse_json_text(F.col(text)).isNotNull(), F.lit(True))
 
 
 def _checked(rel: Relations, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.jsontext import is_valid_json, parse_json_text
 from orderlens.plans.staging import first_price_rank
 from orderlens.sources.raw import RawTables
 
@@ -18,7 +19,7 @@ def _profile(df: DataFrame, source: str, key: str, json_col: str | None) -> Data
     if json_col:
         text = F.col(json_col)
         json_counts = [F.count_if(text.isNull()).alias("null_json_rows"),
-                       F.count_if(text.isNotNull() & F.try_parse_json(text).isNull()).alias("unparseable_json_rows")]
+                       F.count_if(text.isNotNull() & ~is_valid_json(text)).alias("unparseable_json_rows")]
     else:
         json_counts = [F.lit(None).cast("bigint").alias("null_json_rows"),
                        F.lit(None).cast("bigint").alias("unparseable_json_rows")]
@@ -42,7 +43,7 @@ def malformed_json_quarantine(raw: RawTables) -> DataFrame:
     Staging keeps these rows; this is the side table for review."""
     def bad(df: DataFrame, source: str, key: str, text: str) -> DataFrame:
         t = F.col(text)
-        return (df.where(t.isNull() | F.try_parse_json(t).isNull())
+        return (df.where(t.isNull() | ~is_valid_json(t))
                 .select(F.lit(source).alias("source"), F.col(key).alias("row_key"), t.alias("raw_text"),
                         F.when(t.isNull(), "null").otherwise("unparseable").alias("reason")))
     return (bad(raw.purchase_logs, "purchase_logs", "purchase_key", "item_basket_description")
@@ -52,7 +53,7 @@ def malformed_json_quarantine(raw: RawTables) -> DataFrame:
 def item_log_conflicts(item_logs: DataFrame, stg_items: DataFrame) -> DataFrame:
     """Log ids delivered more than once: copies, distinct payloads (NULL counts
     as one value), copies with a positive first price, and the kept price."""
-    parsed = F.try_parse_json("payload")
+    parsed = parse_json_text(F.col("payload"))
     per_id = (item_logs.groupBy("log_item_id").agg(
         F.count(F.lit(1)).alias("copies"),
         (F.countDistinct("payload") + F.max(F.col("payload").isNull().cast("int"))).alias("distinct_payloads"),

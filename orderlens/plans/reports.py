@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import Params
 from orderlens.functions.numeric import as_decimal, mean, percent, ratio, rounded
-from orderlens.operators.basket import item_basket_counts, pair_counts
+from orderlens.operators.basket import basket_sets, item_basket_counts, pair_counts
 from orderlens.operators.cohort import customer_summary, returned_within
 from orderlens.operators.compare import change_pct, pivot_periods
 from orderlens.operators.metrics import (
@@ -190,21 +190,19 @@ def product_growth_drivers(items: DataFrame, params: Params = Params()) -> DataF
 # --- baskets --------------------------------------------------------------------
 
 def _pair_metrics(items: DataFrame, purchases: DataFrame, params: Params) -> DataFrame:
-    """Frequent pairs with counts, support, confidences and lift (unrounded inputs)."""
-    basket_items = items.select("purchase_key", "item_key").where(F.col("item_key").isNotNull()).distinct()
-    n_items = item_basket_counts(basket_items)
-    # Items in fewer baskets than the threshold cannot be in a frequent pair;
-    # dropping them first is lossless and keeps the pair expansion small.  The
-    # item-count tables are derived from the facts, so their size is checked at
-    # run time by adaptive execution (broadcast when small, skew-split
-    # sort-merge join otherwise) rather than by an extra pass here.
-    frequent = n_items.where(F.col("item_purchases") >= params.min_pair_purchases).select("item_key")
-    pairs = pair_counts(basket_items.join(frequent, "item_key", "left_semi"))
-    pairs = pairs.where(F.col("pair_purchases") >= params.min_pair_purchases)
+    """Frequent pairs with counts, support, confidences and lift.
+
+    Each basket's item set is built once; item counts and pair counts are
+    both derived from it with partial aggregation.  The item-count table is
+    derived from the facts, so its size is checked at run time by adaptive
+    execution (broadcast when small, skew-split sort-merge join otherwise).
+    """
+    baskets = basket_sets(items)
+    n_items = item_basket_counts(baskets)
+    pairs = pair_counts(baskets).where(F.col("pair_purchases") >= params.min_pair_purchases)
     total = purchases.select(F.count(F.lit(1))).scalar()
-    counts = n_items
-    a = counts.select(F.col("item_key").alias("item_a_key"), F.col("item_purchases").alias("item_a_purchases"))
-    b = counts.select(F.col("item_key").alias("item_b_key"), F.col("item_purchases").alias("item_b_purchases"))
+    a = n_items.select(F.col("item_key").alias("item_a_key"), F.col("item_purchases").alias("item_a_purchases"))
+    b = n_items.select(F.col("item_key").alias("item_b_key"), F.col("item_purchases").alias("item_b_purchases"))
     out = pairs.join(a, "item_a_key").join(b, "item_b_key").withColumn("__n", total)
     n_ab, n = as_decimal(F.col("pair_purchases")), as_decimal(F.col("__n"))
     n_a, n_b = as_decimal(F.col("item_a_purchases")), as_decimal(F.col("item_b_purchases"))
@@ -248,11 +246,11 @@ def product_pairs_clean(items: DataFrame, purchases: DataFrame, current: DataFra
 
 def item_pair_counts(items: DataFrame) -> DataFrame:
     """Every co-purchased pair of distinct items with its count; no threshold."""
-    basket_items = items.select("purchase_key", "item_key").where(F.col("item_key").isNotNull()).distinct()
-    n_items = item_basket_counts(basket_items)
+    baskets = basket_sets(items)
+    n_items = item_basket_counts(baskets)
     a = n_items.select(F.col("item_key").alias("item_a_key"), F.col("item_purchases").alias("item_a_purchases"))
     b = n_items.select(F.col("item_key").alias("item_b_key"), F.col("item_purchases").alias("item_b_purchases"))
-    return (pair_counts(basket_items).join(a, "item_a_key").join(b, "item_b_key")
+    return (pair_counts(baskets).join(a, "item_a_key").join(b, "item_b_key")
             .select("item_a_key", "item_b_key", "pair_purchases", "item_a_purchases", "item_b_purchases"))
 
 
