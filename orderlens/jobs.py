@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.config import Params
 from orderlens.plans import batches, checks, diagnostics, profiling, reports, validation
-from orderlens.plans.relations import Relations
+from orderlens.plans.relations import Relations, publish_views
 from orderlens.session import checkpoint_dir, configure
 from orderlens.sinks.files import new_run_id
 from orderlens.sources.raw import load_raw
@@ -365,3 +365,11 @@ def stream_daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_rapid_repeat_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: purchases, rapid-repeat runs and candidates, longest run."""
     return diagnostics.customer_rapid_repeat_profile(relations(spark, base_dir).fct_purchases)
+
+
+def published_relations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the relations as SQL views and list them with their row counts,
+    counted through SQL over the views."""
+    names = publish_views(relations(spark, base_dir))
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names))

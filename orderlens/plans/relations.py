@@ -109,3 +109,14 @@ RELATION_NAMES = (
     "int_purchase_items_enriched", "int_purchases_classified", "fct_purchases", "fct_purchase_items",
     "dim_item_versions",
 )
+
+
+def publish_views(rel: Relations, prefix: str = "") -> list[str]:
+    """Register every relation (and ``current_items``) as a temporary view,
+    named ``<prefix><relation>``, so SQL can query them; returns the names."""
+    names = []
+    for name in (*RELATION_NAMES, "current_items"):
+        view = f"{prefix}{name}"
+        rel.relation(name).createOrReplaceTempView(view)
+        names.append(view)
+    return names

@@ -1,0 +1,11 @@
+SELECT 'stg_purchase_logs' AS view_name, count(*) AS row_count FROM stg_purchase_logs
+UNION ALL SELECT 'stg_item_logs', count(*) FROM stg_item_logs
+UNION ALL SELECT 'stg_promos', count(*) FROM stg_promos
+UNION ALL SELECT 'int_purchase_items', count(*) FROM int_purchase_items
+UNION ALL SELECT 'int_item_versions', count(*) FROM int_item_versions
+UNION ALL SELECT 'int_purchase_items_enriched', count(*) FROM int_purchase_items_enriched
+UNION ALL SELECT 'int_purchases_classified', count(*) FROM int_purchases_classified
+UNION ALL SELECT 'fct_purchases', count(*) FROM fct_purchases
+UNION ALL SELECT 'fct_purchase_items', count(*) FROM fct_purchase_items
+UNION ALL SELECT 'dim_item_versions', count(*) FROM dim_item_versions
+UNION ALL SELECT 'current_items', count(*) FROM current_items
