@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 ENTRY_TYPE = "struct<item_key:string,basket_position:bigint,item_count:bigint>"
 
 
-def _add_counts(a: Column, b: Column) -> Column:
+def add_counts(a: Column, b: Column) -> Column:
     """Sum of two counts that ignores NULLs (NULL only when both are NULL)."""
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
@@ -36,7 +36,7 @@ def merged_basket_entries(parsed: Column) -> Column:
         same = (F.size(acc) > 0) & last["item_key"].eqNullSafe(e["item_key"])
         merged = F.struct(last["item_key"].alias("item_key"),
                           last["basket_position"].alias("basket_position"),
-                          _add_counts(last["item_count"], e["item_count"]).alias("item_count"))
+                          add_counts(last["item_count"], e["item_count"]).alias("item_count"))
         return F.when(same, F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(merged))) \
             .otherwise(F.concat(acc, F.array(e)))
 

@@ -38,7 +38,7 @@ def _labels(current: DataFrame, **renames: str) -> DataFrame:
     return current.select(*cols)
 
 
-def _with_labels(df: DataFrame, current: DataFrame, params: Params, key: str = "item_key",
+def with_current_labels(df: DataFrame, current: DataFrame, params: Params, key: str = "item_key",
                  **renames: str) -> DataFrame:
     lab = _labels(current, **renames)
     return df.join(lab, df[key] == lab["__label_key"], "left").drop("__label_key")
@@ -108,7 +108,7 @@ def category_summary(items: DataFrame) -> DataFrame:
         .orderBy(F.col("units").desc_nulls_first(), "item_category"))
 
 
-def _quarter_rows(items: DataFrame, params: Params) -> DataFrame:
+def quarter_rows(items: DataFrame, params: Params) -> DataFrame:
     """Rows of the two compared quarters.  The same test on ``order_month``
     (the first day of the order date's month, so in the same quarter) lets a
     fact stored partitioned by month skip the other months' files."""
@@ -133,7 +133,7 @@ CATEGORY_GROWTH_COLUMNS = [
 
 def category_growth(items: DataFrame, current: DataFrame, params: Params = Params()) -> DataFrame:
     """Q1 against Q4 demand per *current* category label."""
-    rows = _with_labels(_quarter_rows(items, params), current, params, __current_category="item_category")
+    rows = with_current_labels(quarter_rows(items, params), current, params, __current_category="item_category")
     per_quarter = (rows.groupBy(F.coalesce(F.col("__current_category"), F.lit("Unknown")).alias("item_category"),
                                 "__quarter")
                    .agg(*demand(), units_where(F.col("is_on_promotion")).alias("promo_units")))
@@ -159,7 +159,7 @@ def star_products(items: DataFrame, current: DataFrame, params: Params = Params(
         units_where(F.col("is_on_promotion")).alias("promo_units"),
         percent(units_where(F.col("is_on_promotion")), units()).alias("promo_unit_share_pct"),
         percent(rows_where(F.col("has_price")), F.count(F.lit(1))).alias("price_row_coverage_pct"))
-    out = _with_labels(per_item, current, params, current_item_name="item_name",
+    out = with_current_labels(per_item, current, params, current_item_name="item_name",
                        current_item_category="item_category")
     return (out.select("item_key", "current_item_name", "current_item_category", "units", "purchases",
                        "customers", "units_per_purchase", "promo_units", "promo_unit_share_pct",
@@ -169,7 +169,7 @@ def star_products(items: DataFrame, current: DataFrame, params: Params = Params(
 
 def product_growth_drivers(items: DataFrame, params: Params = Params()) -> DataFrame:
     """The item and historical-category pairs whose units moved most from Q1 to Q4."""
-    rows = _quarter_rows(items, params)
+    rows = quarter_rows(items, params)
     keys = [category_label().alias("historical_item_category"), F.col("item_key")]
     per_quarter = rows.groupBy(*keys, "__quarter").agg(*demand(), F.max("item_name").alias("item_name"))
     wide = (per_quarter.groupBy("historical_item_category", "item_key")
@@ -222,9 +222,9 @@ def product_pairs(items: DataFrame, purchases: DataFrame, current: DataFrame,
                   params: Params = Params()) -> DataFrame:
     """The most frequent item pairs with support, confidences and lift."""
     top = _top_pairs(_pair_metrics(items, purchases, params), params)
-    out = _with_labels(top, current, params, "item_a_key", item_a_name="item_name",
+    out = with_current_labels(top, current, params, "item_a_key", item_a_name="item_name",
                        item_a_category="item_category")
-    out = _with_labels(out, current, params, "item_b_key", item_b_name="item_name",
+    out = with_current_labels(out, current, params, "item_b_key", item_b_name="item_name",
                        item_b_category="item_category")
     return (out.select("item_a_key", "item_a_name", "item_a_category", "item_b_key", "item_b_name",
                        "item_b_category", "pair_purchases", "item_a_purchases", "item_b_purchases",
@@ -237,8 +237,8 @@ def product_pairs_clean(items: DataFrame, purchases: DataFrame, current: DataFra
     """As :func:`product_pairs` with rapid-repeat candidates removed from the
     baskets, the item counts and the purchase total."""
     top = _top_pairs(_pair_metrics(items.where(~F.col("is_rapid_repeat_candidate")), purchases.where(~F.col("is_rapid_repeat_candidate")), params), params)
-    out = _with_labels(top, current, params, "item_a_key", item_a_name="item_name")
-    out = _with_labels(out, current, params, "item_b_key", item_b_name="item_name")
+    out = with_current_labels(top, current, params, "item_a_key", item_a_name="item_name")
+    out = with_current_labels(out, current, params, "item_b_key", item_b_name="item_name")
     return (out.select("item_a_key", "item_a_name", "item_b_key", "item_b_name", "pair_purchases",
                        "support_pct", "lift")
             .orderBy(F.col("pair_purchases").desc(), F.col("lift").desc(), "item_a_key", "item_b_key"))
@@ -369,7 +369,7 @@ def first_promo_products(purchases: DataFrame, items: DataFrame, current: DataFr
         .where(F.col("first_observed_customers_buying_promo_item") >= params.min_promo_customers)
         .withColumn("return_30d_rate_pct",
                     percent(F.col("returned_within_30d_customers"), F.col("eligible_30d_customers"))))
-    out = _with_labels(per_item, current, params, current_item_name="item_name",
+    out = with_current_labels(per_item, current, params, current_item_name="item_name",
                        current_item_category="item_category")
     return (out.select("item_key", "current_item_name", "current_item_category",
                        "first_observed_customers_buying_promo_item", "promo_units_on_first_purchases",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import Params
 from orderlens.functions.numeric import percent
-from orderlens.plans.reports import _quarter_rows, _with_labels, category_growth
+from orderlens.plans.reports import quarter_rows, with_current_labels, category_growth
 
 STABLE_CATEGORY_GROWTH_COLUMNS = [
     "item_category", "q1_units", "q4_units", "q1_purchases", "q4_purchases", "q1_customers",
@@ -25,13 +25,13 @@ def stable_category_growth(items: DataFrame, current: DataFrame, params: Params
 
 def stable_product_growth(items: DataFrame, current: DataFrame, params: Params = Params()) -> DataFrame:
     """Q1 and Q4 units per item under its current labels; a missing quarter is 0."""
-    rows = _quarter_rows(items, params)
+    rows = quarter_rows(items, params)
     per_item = rows.groupBy("item_key").agg(
         F.sum(F.when(F.col("__quarter") == params.early_quarter, F.col("item_count")).otherwise(0))
         .cast("bigint").alias("q1_units"),
         F.sum(F.when(F.col("__quarter") == params.late_quarter, F.col("item_count")).otherwise(0))
         .cast("bigint").alias("q4_units"))
-    out = _with_labels(per_item, current, params, item_name="item_name", current_item_category="item_category")
+    out = with_current_labels(per_item, current, params, item_name="item_name", current_item_category="item_category")
     return (out.select("item_key", "item_name", "current_item_category", "q1_units", "q4_units",
                        (F.col("q4_units") - F.col("q1_units")).alias("units_absolute_change"))
             .orderBy(F.abs("units_absolute_change").desc(), F.col("item_key").asc_nulls_first()))

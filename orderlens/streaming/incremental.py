@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlens.config import Params
-from orderlens.operators.basket import _add_counts, merged_basket_entries
+from orderlens.operators.basket import add_counts, merged_basket_entries
 from orderlens.functions.jsontext import parse_json_text
 from orderlens.plans.intermediate import CLASSIFIED_COLUMNS, classify_purchases
 from orderlens.plans.marts import FCT_PURCHASES_COLUMNS, purchases_fact
@@ -34,7 +34,7 @@ DAILY_COLUMNS = ["order_date", "purchases", "customers", "units", "merchandise_r
 def daily_totals(staged: DataFrame) -> DataFrame:
     """Purchases, customers, units and exact basket value per order date."""
     entries = merged_basket_entries(parse_json_text(F.col("item_basket_description_raw")))
-    units = F.aggregate(entries, F.lit(None).cast("bigint"), lambda acc, e: _add_counts(acc, e["item_count"]))
+    units = F.aggregate(entries, F.lit(None).cast("bigint"), lambda acc, e: add_counts(acc, e["item_count"]))
     return (staged.withColumn("order_date", F.to_date("time_order_received_utc"))
             .groupBy("order_date").agg(
                 F.count(F.lit(1)).alias("purchases"),

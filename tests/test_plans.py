@@ -35,10 +35,10 @@ def test_no_python_and_no_cartesian_products(spark, sf_small, name):
 
 
 def test_quarter_reports_prune_stored_month_partitions(spark, sf_small):
-    from orderlens.plans.reports import _quarter_rows
+    from orderlens.plans.reports import quarter_rows
     from orderlens.config import Params
     path = tempfile.mkdtemp(prefix="orderlens-plan-") + "/items"
     jobs.fct_purchase_items(spark, sf_small).write.partitionBy("order_month").parquet(path)
-    plan = _plan(_quarter_rows(spark.read.parquet(path), Params()))
+    plan = _plan(quarter_rows(spark.read.parquet(path), Params()))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [" in scan and "quarter(order_month" in scan
