@@ -13,6 +13,7 @@ batch, or resuming after a stop, leaves the same result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -58,15 +59,21 @@ class IncrementalPurchases:
     # --- reading the maintained tables ------------------------------------------
 
     def raw_winners(self) -> DataFrame:
+        """Winning raw version per purchase key over all applied batches."""
         return latest_purchase_versions(self.log.read("purchases", PURCHASE_LOGS_SCHEMA).drop("batch"))
 
     def staged(self) -> DataFrame:
         return staged_purchase_columns(self.raw_winners())
 
-    def _latest(self, frame: str, schema: StructType, key: str, tomb: DataFrame | None) -> DataFrame:
+    def _latest(self, frame: str, schema: StructType, key: str, tomb: DataFrame | None,
+                only: DataFrame | None = None) -> DataFrame:
+        """Latest stored row per ``key`` (dropping keys whose latest entry is a
+        tombstone), optionally only for the keys in ``only``."""
         rows = self.log.read(frame, schema).withColumn("__tomb", F.lit(False))
         if tomb is not None:
             rows = rows.unionByName(tomb.withColumn("__tomb", F.lit(True)), allowMissingColumns=True)
+        if only is not None:
+            rows = rows.join(only, key, "left_semi")
         w = Window.partitionBy(key).orderBy(F.col("batch").desc(), F.col("__tomb").desc())
         return (rows.withColumn("__r", F.row_number().over(w)).where((F.col("__r") == 1) & ~F.col("__tomb"))
                 .drop("__r", "__tomb", "batch"))
@@ -95,35 +102,70 @@ class IncrementalPurchases:
         return staged_purchase_columns(self.spark.createDataFrame([], PURCHASE_LOGS_SCHEMA)).schema
 
     # --- applying a batch --------------------------------------------------------
+    #
+    # The change log is read once per batch but never re-resolved as a whole:
+    # it is first narrowed with semi-joins to the purchase keys that matter
+    # (the batch's keys; keys that ever belonged to an affected customer; keys
+    # with a version on an affected day), so shuffles grow with what the batch
+    # touches, not with the history.
+
+    def _small(self, df: DataFrame, rows: int) -> DataFrame:
+        return F.broadcast(df) if rows <= self.params.broadcast_max_rows else df
 
     def apply(self, batch_rows: DataFrame, batch_id: int) -> bool:
         """Merge one batch of raw purchase rows; False if it was applied before."""
         if batch_id in self.log.committed():
             return False
         new = latest_purchase_versions(batch_rows.select(*[f.name for f in PURCHASE_LOGS_SCHEMA.fields]))
-        before = self.raw_winners()
-        previous = before.join(new.select("purchase_key"), "purchase_key", "left_semi")
-        after = latest_purchase_versions(before.unionByName(new))
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        size = new.count()
+        history = self.log.read("purchases", PURCHASE_LOGS_SCHEMA).drop("batch")
+        keys = self._small(new.select("purchase_key"), size)
+        previous = latest_purchase_versions(history.join(keys, "purchase_key", "left_semi"))
         frames = {"purchases": new}
         if self.keep_classified:
-            frames.update(self._classified_changes(previous, new, after))
+            frames.update(self._classified_changes(history, previous, new, size))
         if self.keep_daily:
-            frames["daily"] = self._daily_changes(previous, new, after)
-        return self.log.write(frames, batch_id)
-
-    def _classified_changes(self, previous: DataFrame, new: DataFrame, after: DataFrame) -> dict[str, DataFrame]:
-        affected = previous.select("customer_key").unionByName(new.select("customer_key")).distinct()
-        owned = after.join(affected, after["customer_key"].eqNullSafe(affected["customer_key"]), "left_semi")
+            frames["daily"] = self._daily_changes(history, previous, new, size)
+        written = self.log.write(frames, batch_id)
+        new.unpersist()
+        return written
+
+    def _resolved_for(self, history: DataFrame, new: DataFrame, key_set: DataFrame) -> DataFrame:
+        """Winning version (after the batch) of every purchase key in ``key_set``."""
+        versions = (history.join(key_set, "purchase_key", "left_semi")
+                    .unionByName(new.join(key_set, "purchase_key", "left_semi")))
+        return latest_purchase_versions(versions)
+
+    def _classified_changes(self, history: DataFrame, previous: DataFrame, new: DataFrame,
+                            size: int) -> dict[str, DataFrame]:
+        affected = self._small(previous.select("customer_key").unionByName(new.select("customer_key")).distinct(),
+                               2 * size)
+
+        def owned_by_affected(df: DataFrame) -> DataFrame:
+            return df.join(affected, df["customer_key"].eqNullSafe(affected["customer_key"]), "left_semi")
+
+        key_set = (owned_by_affected(history).select("purchase_key")
+                   .unionByName(owned_by_affected(new).select("purchase_key")).distinct())
+        owned = owned_by_affected(self._resolved_for(history, new, key_set))
         rows = classify_purchases(staged_purchase_columns(owned), self.params)
-        old = self.classified()
-        old_owned = old.join(affected, old["customer_key"].eqNullSafe(affected["customer_key"]), "left_semi")
-        tombstones = old_owned.select("purchase_key").join(rows.select("purchase_key"), "purchase_key", "left_anti")
+        tomb = self.log.read("classified_tombstones", TOMBSTONE_SCHEMA)
+        old = self._latest("classified", self.classified_schema(), "purchase_key", tomb, key_set)
+        tombstones = owned_by_affected(old).select("purchase_key").join(rows.select("purchase_key"),
+                                                                        "purchase_key", "left_anti")
         return {"classified": rows, "classified_tombstones": tombstones}
 
-    def _daily_changes(self, previous: DataFrame, new: DataFrame, after: DataFrame) -> DataFrame:
-        days = (previous.select(F.to_date("time_order_received_utc").alias("order_date"))
-                .unionByName(new.select(F.to_date("time_order_received_utc").alias("order_date"))).distinct())
-        rows = after.join(days, F.to_date(after["time_order_received_utc"]) == days["order_date"], "left_semi")
+    def _daily_changes(self, history: DataFrame, previous: DataFrame, new: DataFrame, size: int) -> DataFrame:
+        def day(df: DataFrame) -> DataFrame:
+            return df.select(F.to_date("time_order_received_utc").alias("order_date"))
+
+        days = self._small(day(previous).unionByName(day(new)).distinct(), 2 * size)
+
+        def on_days(df: DataFrame) -> DataFrame:
+            return df.join(days, F.to_date(df["time_order_received_utc"]) == days["order_date"], "left_semi")
+
+        key_set = on_days(history).select("purchase_key").unionByName(on_days(new).select("purchase_key")).distinct()
+        rows = on_days(self._resolved_for(history, new, key_set))
         totals = daily_totals(staged_purchase_columns(rows))
         zero = days.join(totals, "order_date", "left_anti").select(
             "order_date", F.lit(0).cast("bigint").alias("purchases"), F.lit(0).cast("bigint").alias("customers"),
