@@ -44,33 +44,36 @@ def merged_basket_entries(parsed: Column) -> Column:
 
 
 def basket_sets(basket_items: DataFrame, basket: str = "purchase_key", item: str = "item_key") -> DataFrame:
-    """One row per basket with its sorted distinct non-NULL items.
+    """Distinct basket compositions with the number of baskets having each.
 
-    A basket is one purchase, so each group is bounded by basket size;
-    ``collect_set`` deduplicates map-side before the shuffle.
+    Each basket's sorted distinct non-NULL items are gathered first (a basket
+    is one purchase, so the group is bounded by basket size; ``collect_set``
+    deduplicates map-side), then identical compositions -- repeated orders,
+    copies, popular small baskets -- are counted once, with partial
+    aggregation absorbing a very common composition before the shuffle.
     """
-    return (basket_items.where(F.col(item).isNotNull()).groupBy(basket)
-            .agg(F.array_sort(F.collect_set(item)).alias("items")))
+    per_basket = (basket_items.where(F.col(item).isNotNull()).groupBy(basket)
+                  .agg(F.array_sort(F.collect_set(item)).alias("items")))
+    return per_basket.groupBy("items").agg(F.count(F.lit(1)).alias("baskets"))
 
 
-def item_basket_counts(baskets: DataFrame) -> DataFrame:
-    """Baskets holding each item, from :func:`basket_sets` (partial aggregation
-    combines a very frequent item map-side)."""
-    return (baskets.select(F.explode("items").alias("item_key")).groupBy("item_key")
-            .agg(F.count(F.lit(1)).alias("item_purchases")))
+def item_basket_counts(compositions: DataFrame) -> DataFrame:
+    """Baskets holding each item, from :func:`basket_sets`."""
+    return (compositions.select(F.explode("items").alias("item_key"), "baskets").groupBy("item_key")
+            .agg(F.sum("baskets").alias("item_purchases")))
 
 
-def pair_counts(baskets: DataFrame) -> DataFrame:
+def pair_counts(compositions: DataFrame) -> DataFrame:
     """Baskets per unordered pair of distinct items (``item_a < item_b``),
     from :func:`basket_sets`.
 
-    The pairs of each basket are generated with array functions and counted
-    with map-side partial aggregation, so frequent pairs do not concentrate in
-    one task.
+    Pairs are generated once per distinct composition (so at most
+    k·(k-1)/2 for a composition of k items) and weighted by its basket count;
+    partial aggregation combines frequent pairs map-side.
     """
-    pairs = baskets.select(F.explode(F.flatten(F.transform(
+    pairs = compositions.select(F.explode(F.flatten(F.transform(
         "items", lambda a, i: F.transform(
             F.slice("items", i + 2, F.greatest(F.size("items") - i - 1, F.lit(0))),
-            lambda b: F.struct(a.alias("item_a_key"), b.alias("item_b_key")))))).alias("p"))
+            lambda b: F.struct(a.alias("item_a_key"), b.alias("item_b_key")))))).alias("p"), "baskets")
     return (pairs.groupBy(F.col("p.item_a_key").alias("item_a_key"), F.col("p.item_b_key").alias("item_b_key"))
-            .agg(F.count(F.lit(1)).alias("pair_purchases")))
+            .agg(F.sum("baskets").alias("pair_purchases")))
