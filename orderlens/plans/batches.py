@@ -119,8 +119,8 @@ def build_marts(spark: SparkSession, raw: RawTables, output_root: str,
 def latest_run(spark: SparkSession, output_root: str) -> MartRun:
     """The newest run under ``output_root`` whose manifest was committed."""
     root = output_root.rstrip("/")
-    manifests = (spark.read.option("basePath", root).schema(MANIFEST_SCHEMA.add("run", StringType()))
-                 .json(f"{root}/run=*/_manifest"))
+    schema = StructType([*MANIFEST_SCHEMA.fields, StructField("run", StringType())])
+    manifests = spark.read.option("basePath", root).schema(schema).json(f"{root}/run=*/_manifest")
     newest = manifests.agg(F.max("run")).first()[0]
     if newest is None:
         raise FileNotFoundError(f"no published run under {output_root}")

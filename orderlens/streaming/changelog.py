@@ -38,7 +38,7 @@ class ChangeLog:
         """Write a batch's frames and commit it; False if it was already committed."""
         if batch_id in self.committed():
             return False
-        attempt = uuid.uuid4().hex
+        attempt = "a" + uuid.uuid4().hex  # a letter first, so the folder value is never read as a number
         for name, df in frames.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/data/{name}/batch={batch_id}/attempt={attempt}")
         (self.spark.createDataFrame([(attempt,)], "attempt_id string").coalesce(1)

@@ -33,6 +33,8 @@ def test_rerun_publishes_a_new_complete_run_and_readers_take_the_newest(spark, b
     raw, root, (m1, _, run1), (m2, stored, run2) = built
     assert run1.run_id < run2.run_id
     assert batches.latest_run(spark, root) == run2
+    assert m2.columns == ["relation", "row_count", "failing_checks"]
+    assert batches.build_marts(spark, raw, root)[0].columns == ["relation", "row_count", "failing_checks"]
     assert _rows(m1) == _rows(m2)
     assert {r["relation"] for r in m2.collect()} == set(RELATION_NAMES)
     rel = Relations(raw)
@@ -43,11 +45,12 @@ def test_rerun_publishes_a_new_complete_run_and_readers_take_the_newest(spark, b
 
 
 def test_a_run_without_manifest_is_invisible(spark, built):
-    _, root, _, (_, _, run2) = built
+    _, root, _, _ = built
+    newest = batches.latest_run(spark, root)
     orphan = batches.MartRun(root, "r99999999T000000000000unpublished")
     rel_df = spark.createDataFrame([(1,)], "x int")
     rel_df.write.parquet(orphan.mart_path("fct_purchases"))
-    assert batches.latest_run(spark, root) == run2
+    assert batches.latest_run(spark, root) == newest
 
 
 def test_exports_read_back_to_the_marts(spark, built):
