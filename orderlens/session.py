@@ -25,8 +25,9 @@ PERFORMANCE_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the library needs to an existing session."""
-    for key, value in {**PERFORMANCE_CONF, **REQUIRED_CONF}.items():
+    """Apply the settings results depend on to an existing session; the
+    caller's performance settings are left as they are."""
+    for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
     return spark
 
