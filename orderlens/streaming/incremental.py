@@ -89,8 +89,7 @@ class IncrementalPurchases:
 
     def daily(self) -> DataFrame:
         """Stored daily totals: latest row per order date; emptied days are dropped."""
-        schema = daily_totals(self.spark.createDataFrame([], self._staged_schema())).schema
-        return self._latest("daily", schema, "order_date", None).where(F.col("purchases") > 0).select(*DAILY_COLUMNS)
+        return self._latest_daily_rows().where(F.col("purchases") > 0)
 
     def classified_schema(self) -> StructType:
         if self._classified_schema is None:
@@ -172,12 +171,46 @@ class IncrementalPurchases:
             F.lit(None).cast("bigint").alias("units"), F.lit(None).cast("decimal(22,4)").alias("merchandise_revenue"))
         return totals.unionByName(zero)
 
+    # --- compaction ---------------------------------------------------------------
+
+    def compact(self) -> int | None:
+        """Write the resolved state up to the last applied batch as a snapshot,
+        so later batches read it instead of every earlier batch.  Returns the
+        last batch covered, or None when nothing was applied."""
+        committed = self.log.committed()
+        if not committed:
+            return None
+        upto = max(committed)
+        snap = self.log.snapshot()
+        if snap and snap[0] >= upto:
+            return upto
+        frames = {"purchases": self.raw_winners()}
+        if self.keep_classified:
+            frames["classified"] = self.classified()
+            frames["classified_tombstones"] = self.spark.createDataFrame([], TOMBSTONE_SCHEMA)
+        if self.keep_daily:
+            frames["daily"] = self._latest_daily_rows()
+        self.log.write_snapshot(frames, upto)
+        return upto
+
+    def _latest_daily_rows(self) -> DataFrame:
+        schema = daily_totals(self.spark.createDataFrame([], self._staged_schema())).schema
+        return self._latest("daily", schema, "order_date", None).select(*DAILY_COLUMNS)
+
     # --- driving it from a file stream -------------------------------------------
 
-    def follow(self, folder: str, file_glob: str, checkpoint: str, max_files: int | None = None) -> None:
+    def follow(self, folder: str, file_glob: str, checkpoint: str, max_files: int | None = None,
+               compact_every: int | None = None) -> None:
         """Apply every available file of ``folder``/``file_glob`` as micro-batches
-        of a stream whose progress is checkpointed in ``checkpoint``."""
+        of a stream whose progress is checkpointed in ``checkpoint``; with
+        ``compact_every``, snapshot the state after every that many batches."""
         stream = file_stream(self.spark, folder, file_glob, PURCHASE_LOGS_SCHEMA, max_files)
-        query = (stream.writeStream.foreachBatch(lambda df, batch_id: self.apply(df, batch_id))
+
+        def on_batch(df: DataFrame, batch_id: int) -> None:
+            self.apply(df, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                self.compact()
+
+        query = (stream.writeStream.foreachBatch(on_batch)
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()

@@ -66,12 +66,14 @@ def test_incremental_refresh_survives_restart_and_replay(spark, odd):
     landing = f"{scratch}/landing"
     for i in (0, 1):
         spark.read.parquet(parts[i]).coalesce(1).write.parquet(f"{landing}/b{i}")
-    engine.follow(landing, "*.parquet", f"{scratch}/checkpoint", max_files=1)
+    engine.follow(landing, "*.parquet", f"{scratch}/checkpoint", max_files=1, compact_every=2)
+    assert engine.log.snapshot()[0] == 1
     # A restart with more files: only the new ones are applied.
     for i in (2, 3):
         spark.read.parquet(parts[i]).coalesce(1).write.parquet(f"{landing}/b{i}")
     engine.follow(landing, "*.parquet", f"{scratch}/checkpoint", max_files=1)
     assert sorted(engine.log.committed()) == [0, 1, 2, 3]
+    assert engine.compact() == 3
     # Re-applying a recorded batch changes nothing.
     assert not engine.apply(spark.read.parquet(parts[1]), 1)
     assert _rows(engine.fact()) == _rows(rel.fct_purchases.select(*FCT_PURCHASES_COLUMNS))
