@@ -13,8 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,13 +97,14 @@ def build_marts(spark: SparkSession, raw: RawTables, output_root: str,
                             int_purchases_classified=stored.int_purchases_classified,
                             int_purchase_items=lines, int_purchase_items_enriched=enriched,
                             **{name: stored.relation(name) for name in MART_COLUMNS})
+    # Row counts first: this also fills the cache of the basket lines, which
+    # the checks then read instead of computing them side by side.
+    counts = spark.createDataFrame([(name, stored.relation(name).count()) for name in RELATION_NAMES],
+                                   "relation string, row_count bigint")
     checks.check_summary(stored).write.mode("errorifexists").parquet(f"{run.path}/check_summary")
     summary = spark.read.parquet(f"{run.path}/check_summary")
     failing = (summary.where(F.col("failures") > 0).groupBy("relation")
                .agg(F.count(F.lit(1)).alias("failing_checks")))
-    counts = reduce(DataFrame.unionByName, [
-        stored.relation(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("relation"), "row_count") for name in RELATION_NAMES])
     manifest = (counts.join(failing, "relation", "left")
                 .select("relation", "row_count",
                         F.coalesce("failing_checks", F.lit(0)).cast("bigint").alias("failing_checks")))
