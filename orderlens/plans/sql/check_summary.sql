@@ -1,0 +1,219 @@
+SELECT 'stg_item_logs' AS relation, 'not_null' AS check_type, 'log_item_id' AS column_name, count(*) FILTER (WHERE log_item_id IS NULL)::BIGINT AS failures FROM stg_item_logs
+UNION ALL
+SELECT 'stg_item_logs' AS relation, 'not_null' AS check_type, 'item_key' AS column_name, count(*) FILTER (WHERE item_key IS NULL)::BIGINT AS failures FROM stg_item_logs
+UNION ALL
+SELECT 'stg_item_logs' AS relation, 'not_null' AS check_type, 'time_log_created_utc' AS column_name, count(*) FILTER (WHERE time_log_created_utc IS NULL)::BIGINT AS failures FROM stg_item_logs
+UNION ALL
+SELECT 'stg_item_logs' AS relation, 'not_null' AS check_type, 'payload_json' AS column_name, count(*) FILTER (WHERE NOT coalesce(json_valid(payload_raw), false))::BIGINT AS failures FROM stg_item_logs
+UNION ALL
+SELECT 'stg_promos' AS relation, 'not_null' AS check_type, 'item_key' AS column_name, count(*) FILTER (WHERE item_key IS NULL)::BIGINT AS failures FROM stg_promos
+UNION ALL
+SELECT 'stg_promos' AS relation, 'not_null' AS check_type, 'promo_start_date' AS column_name, count(*) FILTER (WHERE promo_start_date IS NULL)::BIGINT AS failures FROM stg_promos
+UNION ALL
+SELECT 'stg_promos' AS relation, 'not_null' AS check_type, 'promo_end_date' AS column_name, count(*) FILTER (WHERE promo_end_date IS NULL)::BIGINT AS failures FROM stg_promos
+UNION ALL
+SELECT 'stg_promos' AS relation, 'not_null' AS check_type, 'promo_type' AS column_name, count(*) FILTER (WHERE promo_type IS NULL)::BIGINT AS failures FROM stg_promos
+UNION ALL
+SELECT 'stg_promos' AS relation, 'not_null' AS check_type, 'discount_percentage' AS column_name, count(*) FILTER (WHERE discount_percentage IS NULL)::BIGINT AS failures FROM stg_promos
+UNION ALL
+SELECT 'stg_purchase_logs' AS relation, 'not_null' AS check_type, 'purchase_key' AS column_name, count(*) FILTER (WHERE purchase_key IS NULL)::BIGINT AS failures FROM stg_purchase_logs
+UNION ALL
+SELECT 'stg_purchase_logs' AS relation, 'not_null' AS check_type, 'customer_key' AS column_name, count(*) FILTER (WHERE customer_key IS NULL)::BIGINT AS failures FROM stg_purchase_logs
+UNION ALL
+SELECT 'stg_purchase_logs' AS relation, 'not_null' AS check_type, 'time_order_received_utc' AS column_name, count(*) FILTER (WHERE time_order_received_utc IS NULL)::BIGINT AS failures FROM stg_purchase_logs
+UNION ALL
+SELECT 'stg_purchase_logs' AS relation, 'not_null' AS check_type, 'total_basket_value' AS column_name, count(*) FILTER (WHERE total_basket_value IS NULL)::BIGINT AS failures FROM stg_purchase_logs
+UNION ALL
+SELECT 'stg_purchase_logs' AS relation, 'not_null' AS check_type, 'item_basket_json' AS column_name, count(*) FILTER (WHERE NOT coalesce(json_valid(item_basket_description_raw), false))::BIGINT AS failures FROM stg_purchase_logs
+UNION ALL
+SELECT 'int_purchase_items' AS relation, 'not_null' AS check_type, 'purchase_item_key' AS column_name, count(*) FILTER (WHERE purchase_item_key IS NULL)::BIGINT AS failures FROM int_purchase_items
+UNION ALL
+SELECT 'int_purchase_items' AS relation, 'not_null' AS check_type, 'purchase_key' AS column_name, count(*) FILTER (WHERE purchase_key IS NULL)::BIGINT AS failures FROM int_purchase_items
+UNION ALL
+SELECT 'int_purchase_items' AS relation, 'not_null' AS check_type, 'item_key' AS column_name, count(*) FILTER (WHERE item_key IS NULL)::BIGINT AS failures FROM int_purchase_items
+UNION ALL
+SELECT 'int_purchase_items' AS relation, 'not_null' AS check_type, 'item_count' AS column_name, count(*) FILTER (WHERE item_count IS NULL)::BIGINT AS failures FROM int_purchase_items
+UNION ALL
+SELECT 'int_item_versions' AS relation, 'not_null' AS check_type, 'item_version_key' AS column_name, count(*) FILTER (WHERE item_version_key IS NULL)::BIGINT AS failures FROM int_item_versions
+UNION ALL
+SELECT 'int_item_versions' AS relation, 'not_null' AS check_type, 'item_key' AS column_name, count(*) FILTER (WHERE item_key IS NULL)::BIGINT AS failures FROM int_item_versions
+UNION ALL
+SELECT 'int_item_versions' AS relation, 'not_null' AS check_type, 'valid_from_utc' AS column_name, count(*) FILTER (WHERE valid_from_utc IS NULL)::BIGINT AS failures FROM int_item_versions
+UNION ALL
+SELECT 'int_item_versions' AS relation, 'not_null' AS check_type, 'is_current' AS column_name, count(*) FILTER (WHERE is_current IS NULL)::BIGINT AS failures FROM int_item_versions
+UNION ALL
+SELECT 'int_purchase_items_enriched' AS relation, 'not_null' AS check_type, 'purchase_item_key' AS column_name, count(*) FILTER (WHERE purchase_item_key IS NULL)::BIGINT AS failures FROM int_purchase_items_enriched
+UNION ALL
+SELECT 'int_purchase_items_enriched' AS relation, 'not_null' AS check_type, 'item_version_key' AS column_name, count(*) FILTER (WHERE item_version_key IS NULL)::BIGINT AS failures FROM int_purchase_items_enriched
+UNION ALL
+SELECT 'int_purchase_items_enriched' AS relation, 'not_null' AS check_type, 'item_count' AS column_name, count(*) FILTER (WHERE item_count IS NULL)::BIGINT AS failures FROM int_purchase_items_enriched
+UNION ALL
+SELECT 'int_purchases_classified' AS relation, 'not_null' AS check_type, 'purchase_key' AS column_name, count(*) FILTER (WHERE purchase_key IS NULL)::BIGINT AS failures FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified' AS relation, 'not_null' AS check_type, 'customer_key' AS column_name, count(*) FILTER (WHERE customer_key IS NULL)::BIGINT AS failures FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified' AS relation, 'not_null' AS check_type, 'time_order_received_utc' AS column_name, count(*) FILTER (WHERE time_order_received_utc IS NULL)::BIGINT AS failures FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified' AS relation, 'not_null' AS check_type, 'is_in_rapid_repeat_group' AS column_name, count(*) FILTER (WHERE is_in_rapid_repeat_group IS NULL)::BIGINT AS failures FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified' AS relation, 'not_null' AS check_type, 'is_rapid_repeat_candidate' AS column_name, count(*) FILTER (WHERE is_rapid_repeat_candidate IS NULL)::BIGINT AS failures FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified' AS relation, 'not_null' AS check_type, 'rapid_repeat_sequence_number' AS column_name, count(*) FILTER (WHERE rapid_repeat_sequence_number IS NULL)::BIGINT AS failures FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified' AS relation, 'not_null' AS check_type, 'rapid_repeat_group_size' AS column_name, count(*) FILTER (WHERE rapid_repeat_group_size IS NULL)::BIGINT AS failures FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified' AS relation, 'not_null' AS check_type, 'customer_purchase_number_in_period' AS column_name, count(*) FILTER (WHERE customer_purchase_number_in_period IS NULL)::BIGINT AS failures FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified' AS relation, 'not_null' AS check_type, 'is_first_observed_purchase_in_period' AS column_name, count(*) FILTER (WHERE is_first_observed_purchase_in_period IS NULL)::BIGINT AS failures FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified' AS relation, 'not_null' AS check_type, 'is_repeat_purchase_in_period' AS column_name, count(*) FILTER (WHERE is_repeat_purchase_in_period IS NULL)::BIGINT AS failures FROM int_purchases_classified
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'purchase_key' AS column_name, count(*) FILTER (WHERE purchase_key IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'customer_key' AS column_name, count(*) FILTER (WHERE customer_key IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'time_order_received_utc' AS column_name, count(*) FILTER (WHERE time_order_received_utc IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'order_date' AS column_name, count(*) FILTER (WHERE order_date IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'order_month' AS column_name, count(*) FILTER (WHERE order_month IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'customer_purchase_number_in_period' AS column_name, count(*) FILTER (WHERE customer_purchase_number_in_period IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'is_first_observed_purchase_in_period' AS column_name, count(*) FILTER (WHERE is_first_observed_purchase_in_period IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'is_repeat_purchase_in_period' AS column_name, count(*) FILTER (WHERE is_repeat_purchase_in_period IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'delivery_distance_line_meters' AS column_name, count(*) FILTER (WHERE delivery_distance_line_meters IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'delivery_distance_line_km' AS column_name, count(*) FILTER (WHERE delivery_distance_line_km IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'merchandise_revenue' AS column_name, count(*) FILTER (WHERE merchandise_revenue IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'service_fee_revenue' AS column_name, count(*) FILTER (WHERE service_fee_revenue IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'gross_order_revenue' AS column_name, count(*) FILTER (WHERE gross_order_revenue IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'courier_cost' AS column_name, count(*) FILTER (WHERE courier_cost IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'revenue_less_courier_cost' AS column_name, count(*) FILTER (WHERE revenue_less_courier_cost IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'is_in_rapid_repeat_group' AS column_name, count(*) FILTER (WHERE is_in_rapid_repeat_group IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'is_rapid_repeat_candidate' AS column_name, count(*) FILTER (WHERE is_rapid_repeat_candidate IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'rapid_repeat_sequence_number' AS column_name, count(*) FILTER (WHERE rapid_repeat_sequence_number IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases' AS relation, 'not_null' AS check_type, 'rapid_repeat_group_size' AS column_name, count(*) FILTER (WHERE rapid_repeat_group_size IS NULL)::BIGINT AS failures FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'purchase_item_key' AS column_name, count(*) FILTER (WHERE purchase_item_key IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'purchase_key' AS column_name, count(*) FILTER (WHERE purchase_key IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'customer_key' AS column_name, count(*) FILTER (WHERE customer_key IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'time_order_received_utc' AS column_name, count(*) FILTER (WHERE time_order_received_utc IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'order_date' AS column_name, count(*) FILTER (WHERE order_date IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'order_month' AS column_name, count(*) FILTER (WHERE order_month IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'customer_purchase_number_in_period' AS column_name, count(*) FILTER (WHERE customer_purchase_number_in_period IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'is_first_observed_purchase_in_period' AS column_name, count(*) FILTER (WHERE is_first_observed_purchase_in_period IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'is_repeat_purchase_in_period' AS column_name, count(*) FILTER (WHERE is_repeat_purchase_in_period IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'basket_position' AS column_name, count(*) FILTER (WHERE basket_position IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'item_key' AS column_name, count(*) FILTER (WHERE item_key IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'item_count' AS column_name, count(*) FILTER (WHERE item_count IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'is_on_promotion' AS column_name, count(*) FILTER (WHERE is_on_promotion IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'has_price' AS column_name, count(*) FILTER (WHERE has_price IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'is_in_rapid_repeat_group' AS column_name, count(*) FILTER (WHERE is_in_rapid_repeat_group IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'is_rapid_repeat_candidate' AS column_name, count(*) FILTER (WHERE is_rapid_repeat_candidate IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'rapid_repeat_sequence_number' AS column_name, count(*) FILTER (WHERE rapid_repeat_sequence_number IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items' AS relation, 'not_null' AS check_type, 'rapid_repeat_group_size' AS column_name, count(*) FILTER (WHERE rapid_repeat_group_size IS NULL)::BIGINT AS failures FROM fct_purchase_items
+UNION ALL
+SELECT 'dim_item_versions' AS relation, 'not_null' AS check_type, 'item_version_key' AS column_name, count(*) FILTER (WHERE item_version_key IS NULL)::BIGINT AS failures FROM dim_item_versions
+UNION ALL
+SELECT 'dim_item_versions' AS relation, 'not_null' AS check_type, 'item_key' AS column_name, count(*) FILTER (WHERE item_key IS NULL)::BIGINT AS failures FROM dim_item_versions
+UNION ALL
+SELECT 'dim_item_versions' AS relation, 'not_null' AS check_type, 'item_version_number' AS column_name, count(*) FILTER (WHERE item_version_number IS NULL)::BIGINT AS failures FROM dim_item_versions
+UNION ALL
+SELECT 'dim_item_versions' AS relation, 'not_null' AS check_type, 'valid_from_utc' AS column_name, count(*) FILTER (WHERE valid_from_utc IS NULL)::BIGINT AS failures FROM dim_item_versions
+UNION ALL
+SELECT 'dim_item_versions' AS relation, 'not_null' AS check_type, 'is_current' AS column_name, count(*) FILTER (WHERE is_current IS NULL)::BIGINT AS failures FROM dim_item_versions
+UNION ALL
+SELECT 'stg_item_logs', 'unique', 'log_item_id', (SELECT count(*) FROM (SELECT log_item_id FROM stg_item_logs WHERE log_item_id IS NOT NULL GROUP BY log_item_id HAVING count(*) > 1))::BIGINT
+UNION ALL
+SELECT 'stg_purchase_logs', 'unique', 'purchase_key', (SELECT count(*) FROM (SELECT purchase_key FROM stg_purchase_logs WHERE purchase_key IS NOT NULL GROUP BY purchase_key HAVING count(*) > 1))::BIGINT
+UNION ALL
+SELECT 'int_purchase_items', 'unique', 'purchase_item_key', (SELECT count(*) FROM (SELECT purchase_item_key FROM int_purchase_items WHERE purchase_item_key IS NOT NULL GROUP BY purchase_item_key HAVING count(*) > 1))::BIGINT
+UNION ALL
+SELECT 'int_item_versions', 'unique', 'item_version_key', (SELECT count(*) FROM (SELECT item_version_key FROM int_item_versions WHERE item_version_key IS NOT NULL GROUP BY item_version_key HAVING count(*) > 1))::BIGINT
+UNION ALL
+SELECT 'int_purchase_items_enriched', 'unique', 'purchase_item_key', (SELECT count(*) FROM (SELECT purchase_item_key FROM int_purchase_items_enriched WHERE purchase_item_key IS NOT NULL GROUP BY purchase_item_key HAVING count(*) > 1))::BIGINT
+UNION ALL
+SELECT 'int_purchases_classified', 'unique', 'purchase_key', (SELECT count(*) FROM (SELECT purchase_key FROM int_purchases_classified WHERE purchase_key IS NOT NULL GROUP BY purchase_key HAVING count(*) > 1))::BIGINT
+UNION ALL
+SELECT 'fct_purchases', 'unique', 'purchase_key', (SELECT count(*) FROM (SELECT purchase_key FROM fct_purchases WHERE purchase_key IS NOT NULL GROUP BY purchase_key HAVING count(*) > 1))::BIGINT
+UNION ALL
+SELECT 'fct_purchase_items', 'unique', 'purchase_item_key', (SELECT count(*) FROM (SELECT purchase_item_key FROM fct_purchase_items WHERE purchase_item_key IS NOT NULL GROUP BY purchase_item_key HAVING count(*) > 1))::BIGINT
+UNION ALL
+SELECT 'dim_item_versions', 'unique', 'item_version_key', (SELECT count(*) FROM (SELECT item_version_key FROM dim_item_versions WHERE item_version_key IS NOT NULL GROUP BY item_version_key HAVING count(*) > 1))::BIGINT
+UNION ALL
+SELECT 'int_item_versions', 'accepted_values', 'currency', count(DISTINCT currency) FILTER (WHERE currency IS NOT NULL AND currency NOT IN ('EUR'))::BIGINT FROM int_item_versions
+UNION ALL
+SELECT 'int_purchases_classified', 'accepted_values', 'is_in_rapid_repeat_group', count(DISTINCT is_in_rapid_repeat_group) FILTER (WHERE is_in_rapid_repeat_group IS NOT NULL AND is_in_rapid_repeat_group NOT IN (true, false))::BIGINT FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified', 'accepted_values', 'is_rapid_repeat_candidate', count(DISTINCT is_rapid_repeat_candidate) FILTER (WHERE is_rapid_repeat_candidate IS NOT NULL AND is_rapid_repeat_candidate NOT IN (true, false))::BIGINT FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified', 'accepted_values', 'is_first_observed_purchase_in_period', count(DISTINCT is_first_observed_purchase_in_period) FILTER (WHERE is_first_observed_purchase_in_period IS NOT NULL AND is_first_observed_purchase_in_period NOT IN (true, false))::BIGINT FROM int_purchases_classified
+UNION ALL
+SELECT 'int_purchases_classified', 'accepted_values', 'is_repeat_purchase_in_period', count(DISTINCT is_repeat_purchase_in_period) FILTER (WHERE is_repeat_purchase_in_period IS NOT NULL AND is_repeat_purchase_in_period NOT IN (true, false))::BIGINT FROM int_purchases_classified
+UNION ALL
+SELECT 'fct_purchases', 'accepted_values', 'is_first_observed_purchase_in_period', count(DISTINCT is_first_observed_purchase_in_period) FILTER (WHERE is_first_observed_purchase_in_period IS NOT NULL AND is_first_observed_purchase_in_period NOT IN (true, false))::BIGINT FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases', 'accepted_values', 'is_repeat_purchase_in_period', count(DISTINCT is_repeat_purchase_in_period) FILTER (WHERE is_repeat_purchase_in_period IS NOT NULL AND is_repeat_purchase_in_period NOT IN (true, false))::BIGINT FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases', 'accepted_values', 'is_in_rapid_repeat_group', count(DISTINCT is_in_rapid_repeat_group) FILTER (WHERE is_in_rapid_repeat_group IS NOT NULL AND is_in_rapid_repeat_group NOT IN (true, false))::BIGINT FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchases', 'accepted_values', 'is_rapid_repeat_candidate', count(DISTINCT is_rapid_repeat_candidate) FILTER (WHERE is_rapid_repeat_candidate IS NOT NULL AND is_rapid_repeat_candidate NOT IN (true, false))::BIGINT FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchase_items', 'accepted_values', 'is_first_observed_purchase_in_period', count(DISTINCT is_first_observed_purchase_in_period) FILTER (WHERE is_first_observed_purchase_in_period IS NOT NULL AND is_first_observed_purchase_in_period NOT IN (true, false))::BIGINT FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items', 'accepted_values', 'is_repeat_purchase_in_period', count(DISTINCT is_repeat_purchase_in_period) FILTER (WHERE is_repeat_purchase_in_period IS NOT NULL AND is_repeat_purchase_in_period NOT IN (true, false))::BIGINT FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items', 'accepted_values', 'is_on_promotion', count(DISTINCT is_on_promotion) FILTER (WHERE is_on_promotion IS NOT NULL AND is_on_promotion NOT IN (true, false))::BIGINT FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items', 'accepted_values', 'has_price', count(DISTINCT has_price) FILTER (WHERE has_price IS NOT NULL AND has_price NOT IN (true, false))::BIGINT FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items', 'accepted_values', 'is_in_rapid_repeat_group', count(DISTINCT is_in_rapid_repeat_group) FILTER (WHERE is_in_rapid_repeat_group IS NOT NULL AND is_in_rapid_repeat_group NOT IN (true, false))::BIGINT FROM fct_purchase_items
+UNION ALL
+SELECT 'fct_purchase_items', 'accepted_values', 'is_rapid_repeat_candidate', count(DISTINCT is_rapid_repeat_candidate) FILTER (WHERE is_rapid_repeat_candidate IS NOT NULL AND is_rapid_repeat_candidate NOT IN (true, false))::BIGINT FROM fct_purchase_items
+UNION ALL
+SELECT 'dim_item_versions', 'accepted_values', 'is_current', count(DISTINCT is_current) FILTER (WHERE is_current IS NOT NULL AND is_current NOT IN (true, false))::BIGINT FROM dim_item_versions
+UNION ALL
+SELECT 'int_purchase_items', 'relationships', 'purchase_key', count(*)::BIGINT FROM int_purchase_items x WHERE x.purchase_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_purchase_logs y WHERE y.purchase_key = x.purchase_key)
+UNION ALL
+SELECT 'int_purchase_items', 'relationships', 'item_key', count(*)::BIGINT FROM int_purchase_items x WHERE x.item_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM int_item_versions y WHERE y.item_key = x.item_key)
+UNION ALL
+SELECT 'int_purchase_items_enriched', 'relationships', 'purchase_item_key', count(*)::BIGINT FROM int_purchase_items_enriched x WHERE x.purchase_item_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM int_purchase_items y WHERE y.purchase_item_key = x.purchase_item_key)
+UNION ALL
+SELECT 'fct_purchase_items', 'relationships', 'purchase_key', count(*)::BIGINT FROM fct_purchase_items x WHERE x.purchase_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM fct_purchases y WHERE y.purchase_key = x.purchase_key)
+UNION ALL
+SELECT 'fct_purchases', 'period_bounds', 'order_date', count(*) FILTER (WHERE order_date < DATE '2023-01-01' OR order_date >= DATE '2024-01-01')::BIGINT FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchase_items', 'period_bounds', 'order_date', count(*) FILTER (WHERE order_date < DATE '2023-01-01' OR order_date >= DATE '2024-01-01')::BIGINT FROM fct_purchase_items
+UNION ALL
+SELECT 'stg_item_logs', 'positive_prices', 'product_base_price', count(*) FILTER (WHERE product_base_price IS NULL OR product_base_price <= 0)::BIGINT FROM stg_item_logs
+UNION ALL
+SELECT 'fct_purchases', 'reconciliation', NULL::VARCHAR, count(*)::BIGINT FROM fct_purchases p JOIN (SELECT purchase_key, sum(calculated_line_value_after_discount) AS s FROM fct_purchase_items GROUP BY purchase_key) l ON p.purchase_key = l.purchase_key WHERE abs(p.merchandise_revenue - l.s) > 0.0001

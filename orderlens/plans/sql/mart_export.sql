@@ -1,0 +1,9 @@
+SELECT 'fct_purchases' AS dataset, 'csv_gzip' AS format, count(*)::BIGINT AS row_count FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchase_items' AS dataset, 'csv_gzip' AS format, count(*)::BIGINT AS row_count FROM fct_purchase_items
+UNION ALL
+SELECT 'dim_item_versions' AS dataset, 'csv_gzip' AS format, count(*)::BIGINT AS row_count FROM dim_item_versions
+UNION ALL
+SELECT 'fct_purchases' AS dataset, 'csv' AS format, count(*)::BIGINT AS row_count FROM fct_purchases
+UNION ALL
+SELECT 'fct_purchase_items' AS dataset, 'csv' AS format, count(*)::BIGINT AS row_count FROM fct_purchase_items

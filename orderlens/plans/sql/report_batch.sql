@@ -1,0 +1,447 @@
+SELECT 'purchase_overview' AS report, (SELECT count(*) FROM (
+SELECT count(*)::BIGINT AS purchases,
+       count(DISTINCT customer_key)::BIGINT AS customers,
+       sign(sum(merchandise_revenue)) * ((abs(CAST((sum(merchandise_revenue)) * 10000 AS HUGEINT)) + 50) // 100) / 100.0 AS merchandise_revenue,
+       sign(sum(service_fee_revenue)) * ((abs(CAST((sum(service_fee_revenue)) * 100 AS HUGEINT)) + 0) // 1) / 100.0 AS service_fee_revenue,
+       sign(sum(gross_order_revenue)) * ((abs(CAST((sum(gross_order_revenue)) * 10000 AS HUGEINT)) + 50) // 100) / 100.0 AS gross_order_revenue,
+       sign(sum(courier_cost)) * ((abs(CAST((sum(courier_cost)) * 100 AS HUGEINT)) + 0) // 1) / 100.0 AS courier_cost,
+       CASE WHEN (count(merchandise_revenue)) > 0 THEN sign(sum(merchandise_revenue)) * ((2 * abs(CAST((sum(merchandise_revenue)) * 10000 AS HUGEINT)) * 100 + (count(merchandise_revenue)) * 10000) // (2 * (count(merchandise_revenue)) * 10000)) / 100.0 END AS avg_basket_value,
+       CASE WHEN (count(delivery_distance_line_km)) > 0 THEN sign(sum(delivery_distance_line_km)) * ((2 * abs(CAST((sum(delivery_distance_line_km)) * 1000000 AS HUGEINT)) * 100 + (count(delivery_distance_line_km)) * 1000000) // (2 * (count(delivery_distance_line_km)) * 1000000)) / 100.0 END AS avg_delivery_distance_km,
+       count(*) FILTER (WHERE is_first_observed_purchase_in_period)::BIGINT AS first_observed_purchases,
+       count(*) FILTER (WHERE is_repeat_purchase_in_period)::BIGINT AS repeat_purchases,
+       count(*) FILTER (WHERE is_rapid_repeat_candidate)::BIGINT AS rapid_repeat_candidates,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE is_rapid_repeat_candidate)) * ((2 * abs(count(*) FILTER (WHERE is_rapid_repeat_candidate)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS rapid_repeat_candidate_share_pct
+FROM fct_purchases
+))::BIGINT AS row_count, 'purchases,customers,merchandise_revenue,service_fee_revenue,gross_order_revenue,courier_cost,avg_basket_value,avg_delivery_distance_km,first_observed_purchases,repeat_purchases,rapid_repeat_candidates,rapid_repeat_candidate_share_pct' AS columns
+UNION ALL
+SELECT 'item_overview' AS report, (SELECT count(*) FROM (
+SELECT count(*)::BIGINT AS purchase_item_rows,
+       sum(item_count)::BIGINT AS units,
+       count(DISTINCT item_key)::BIGINT AS distinct_items,
+       count(DISTINCT item_category)::BIGINT AS distinct_categories,
+       count(DISTINCT purchase_key)::BIGINT AS purchases,
+       sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)::BIGINT AS promo_units,
+       CASE WHEN (sum(item_count)) > 0 THEN sign(sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)) * ((2 * abs(sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)) * 10000 + (sum(item_count))) // (2 * (sum(item_count)))) / 100.0 END AS promo_unit_share_pct,
+       count(*) FILTER (WHERE has_price)::BIGINT AS rows_with_price,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE has_price)) * ((2 * abs(count(*) FILTER (WHERE has_price)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS price_row_coverage_pct
+FROM fct_purchase_items
+))::BIGINT AS row_count, 'purchase_item_rows,units,distinct_items,distinct_categories,purchases,promo_units,promo_unit_share_pct,rows_with_price,price_row_coverage_pct' AS columns
+UNION ALL
+SELECT 'monthly_overview' AS report, (SELECT count(*) FROM (
+SELECT order_month,
+       count(*)::BIGINT AS purchases,
+       count(DISTINCT customer_key)::BIGINT AS active_customers,
+       count(*) FILTER (WHERE is_first_observed_purchase_in_period)::BIGINT AS first_observed_purchases,
+       sign(sum(merchandise_revenue)) * ((abs(CAST((sum(merchandise_revenue)) * 10000 AS HUGEINT)) + 50) // 100) / 100.0 AS merchandise_revenue,
+       sign(sum(service_fee_revenue)) * ((abs(CAST((sum(service_fee_revenue)) * 100 AS HUGEINT)) + 0) // 1) / 100.0 AS service_fee_revenue,
+       sign(sum(courier_cost)) * ((abs(CAST((sum(courier_cost)) * 100 AS HUGEINT)) + 0) // 1) / 100.0 AS courier_cost,
+       CASE WHEN (count(merchandise_revenue)) > 0 THEN sign(sum(merchandise_revenue)) * ((2 * abs(CAST((sum(merchandise_revenue)) * 10000 AS HUGEINT)) * 100 + (count(merchandise_revenue)) * 10000) // (2 * (count(merchandise_revenue)) * 10000)) / 100.0 END AS avg_basket_value,
+       CASE WHEN (count(delivery_distance_line_km)) > 0 THEN sign(sum(delivery_distance_line_km)) * ((2 * abs(CAST((sum(delivery_distance_line_km)) * 1000000 AS HUGEINT)) * 100 + (count(delivery_distance_line_km)) * 1000000) // (2 * (count(delivery_distance_line_km)) * 1000000)) / 100.0 END AS avg_delivery_distance_km,
+       count(*) FILTER (WHERE is_rapid_repeat_candidate)::BIGINT AS rapid_repeat_candidates,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE is_rapid_repeat_candidate)) * ((2 * abs(count(*) FILTER (WHERE is_rapid_repeat_candidate)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS rapid_repeat_candidate_share_pct
+FROM fct_purchases
+GROUP BY order_month
+ORDER BY order_month
+))::BIGINT AS row_count, 'order_month,purchases,active_customers,first_observed_purchases,merchandise_revenue,service_fee_revenue,courier_cost,avg_basket_value,avg_delivery_distance_km,rapid_repeat_candidates,rapid_repeat_candidate_share_pct' AS columns
+UNION ALL
+SELECT 'category_summary' AS report, (SELECT count(*) FROM (
+SELECT coalesce(item_category, 'Unknown') AS item_category,
+       sum(item_count)::BIGINT AS units,
+       count(DISTINCT purchase_key)::BIGINT AS purchases,
+       count(DISTINCT customer_key)::BIGINT AS customers,
+       CASE WHEN (count(DISTINCT purchase_key)) > 0 THEN sign(sum(item_count)) * ((2 * abs(sum(item_count)) * 100 + (count(DISTINCT purchase_key))) // (2 * (count(DISTINCT purchase_key)))) / 100.0 END AS units_per_purchase,
+       sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)::BIGINT AS promo_units,
+       CASE WHEN (sum(item_count)) > 0 THEN sign(sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)) * ((2 * abs(sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)) * 10000 + (sum(item_count))) // (2 * (sum(item_count)))) / 100.0 END AS promo_unit_share_pct,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE has_price)) * ((2 * abs(count(*) FILTER (WHERE has_price)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS price_row_coverage_pct
+FROM fct_purchase_items
+GROUP BY 1
+ORDER BY units DESC NULLS FIRST, item_category
+))::BIGINT AS row_count, 'item_category,units,purchases,customers,units_per_purchase,promo_units,promo_unit_share_pct,price_row_coverage_pct' AS columns
+UNION ALL
+SELECT 'category_growth' AS report, (SELECT count(*) FROM (
+WITH labelled AS (
+    SELECT f.*, coalesce(c.item_category, 'Unknown') AS current_category, quarter(f.order_date) AS q
+    FROM fct_purchase_items f LEFT JOIN current_items c ON f.item_key = c.item_key
+    WHERE quarter(f.order_date) IN (1, 4)
+),
+per_quarter AS (
+    SELECT current_category, q, sum(item_count) AS units, count(DISTINCT purchase_key) AS purchases,
+           count(DISTINCT customer_key) AS customers, sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END) AS promo_units
+    FROM labelled GROUP BY current_category, q
+),
+wide AS (
+    SELECT current_category AS item_category,
+           max(CASE WHEN q = 1 THEN units END)::BIGINT AS q1_units,
+           max(CASE WHEN q = 4 THEN units END)::BIGINT AS q4_units,
+           max(CASE WHEN q = 1 THEN purchases END)::BIGINT AS q1_purchases,
+           max(CASE WHEN q = 4 THEN purchases END)::BIGINT AS q4_purchases,
+           max(CASE WHEN q = 1 THEN customers END)::BIGINT AS q1_customers,
+           max(CASE WHEN q = 4 THEN customers END)::BIGINT AS q4_customers,
+           max(CASE WHEN q = 1 THEN promo_units END)::BIGINT AS q1_promo_units,
+           max(CASE WHEN q = 4 THEN promo_units END)::BIGINT AS q4_promo_units
+    FROM per_quarter GROUP BY current_category
+)
+SELECT item_category,
+       q1_units,
+       q4_units,
+       q1_purchases,
+       q4_purchases,
+       q1_customers,
+       q4_customers,
+       q1_promo_units,
+       q4_promo_units,
+       q4_units - q1_units AS units_absolute_change,
+       CASE WHEN (q1_units) > 0 THEN sign(q4_units - q1_units) * ((2 * abs(q4_units - q1_units) * 10000 + (q1_units)) // (2 * (q1_units))) / 100.0 END AS units_change_pct,
+       q4_purchases - q1_purchases AS purchases_absolute_change,
+       CASE WHEN (q1_purchases) > 0 THEN sign(q4_purchases - q1_purchases) * ((2 * abs(q4_purchases - q1_purchases) * 10000 + (q1_purchases)) // (2 * (q1_purchases))) / 100.0 END AS purchases_change_pct,
+       q4_customers - q1_customers AS customers_absolute_change,
+       CASE WHEN (q1_customers) > 0 THEN sign(q4_customers - q1_customers) * ((2 * abs(q4_customers - q1_customers) * 10000 + (q1_customers)) // (2 * (q1_customers))) / 100.0 END AS customers_change_pct,
+       CASE WHEN (q1_purchases) > 0 THEN sign(q1_units) * ((2 * abs(q1_units) * 100 + (q1_purchases)) // (2 * (q1_purchases))) / 100.0 END AS q1_units_per_purchase,
+       CASE WHEN (q4_purchases) > 0 THEN sign(q4_units) * ((2 * abs(q4_units) * 100 + (q4_purchases)) // (2 * (q4_purchases))) / 100.0 END AS q4_units_per_purchase,
+       CASE WHEN (q1_units) > 0 THEN sign(q1_promo_units) * ((2 * abs(q1_promo_units) * 10000 + (q1_units)) // (2 * (q1_units))) / 100.0 END AS q1_promo_unit_share_pct,
+       CASE WHEN (q4_units) > 0 THEN sign(q4_promo_units) * ((2 * abs(q4_promo_units) * 10000 + (q4_units)) // (2 * (q4_units))) / 100.0 END AS q4_promo_unit_share_pct
+FROM wide
+ORDER BY q4_units DESC NULLS FIRST, item_category
+))::BIGINT AS row_count, 'item_category,q1_units,q4_units,q1_purchases,q4_purchases,q1_customers,q4_customers,q1_promo_units,q4_promo_units,units_absolute_change,units_change_pct,purchases_absolute_change,purchases_change_pct,customers_absolute_change,customers_change_pct,q1_units_per_purchase,q4_units_per_purchase,q1_promo_unit_share_pct,q4_promo_unit_share_pct' AS columns
+UNION ALL
+SELECT 'star_products' AS report, (SELECT count(*) FROM (
+WITH per_item AS (
+    SELECT item_key, sum(item_count) AS units, count(DISTINCT purchase_key) AS purchases,
+           count(DISTINCT customer_key) AS customers,
+           CASE WHEN (count(DISTINCT purchase_key)) > 0 THEN sign(sum(item_count)) * ((2 * abs(sum(item_count)) * 100 + (count(DISTINCT purchase_key))) // (2 * (count(DISTINCT purchase_key)))) / 100.0 END AS units_per_purchase,
+           sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END) AS promo_units,
+           CASE WHEN (sum(item_count)) > 0 THEN sign(sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)) * ((2 * abs(sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)) * 10000 + (sum(item_count))) // (2 * (sum(item_count)))) / 100.0 END AS promo_unit_share_pct,
+           CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE has_price)) * ((2 * abs(count(*) FILTER (WHERE has_price)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS price_row_coverage_pct
+    FROM fct_purchase_items GROUP BY item_key
+)
+SELECT p.item_key, c.item_name AS current_item_name, c.item_category AS current_item_category,
+       p.units::BIGINT AS units, p.purchases::BIGINT AS purchases, p.customers::BIGINT AS customers,
+       p.units_per_purchase, p.promo_units::BIGINT AS promo_units, p.promo_unit_share_pct, p.price_row_coverage_pct
+FROM per_item p LEFT JOIN current_items c ON p.item_key = c.item_key
+ORDER BY units DESC NULLS FIRST, item_key
+))::BIGINT AS row_count, 'item_key,current_item_name,current_item_category,units,purchases,customers,units_per_purchase,promo_units,promo_unit_share_pct,price_row_coverage_pct' AS columns
+UNION ALL
+SELECT 'product_growth_drivers' AS report, (SELECT count(*) FROM (
+WITH per_quarter AS (
+    SELECT coalesce(item_category, 'Unknown') AS historical_item_category, item_key, quarter(order_date) AS q,
+           max(item_name) AS item_name, sum(item_count) AS units, count(DISTINCT purchase_key) AS purchases,
+           count(DISTINCT customer_key) AS customers
+    FROM fct_purchase_items WHERE quarter(order_date) IN (1, 4)
+    GROUP BY 1, 2, 3
+),
+wide AS (
+    SELECT historical_item_category, item_key, max(item_name) AS item_name,
+           max(CASE WHEN q = 1 THEN units END)::BIGINT AS q1_units,
+           max(CASE WHEN q = 4 THEN units END)::BIGINT AS q4_units,
+           max(CASE WHEN q = 1 THEN purchases END)::BIGINT AS q1_purchases,
+           max(CASE WHEN q = 4 THEN purchases END)::BIGINT AS q4_purchases,
+           max(CASE WHEN q = 1 THEN customers END)::BIGINT AS q1_customers,
+           max(CASE WHEN q = 4 THEN customers END)::BIGINT AS q4_customers
+    FROM per_quarter GROUP BY 1, 2
+)
+SELECT *, coalesce(q4_units, 0) - coalesce(q1_units, 0) AS units_absolute_change,
+       CASE WHEN (q1_units) > 0 THEN sign(coalesce(q4_units, 0) - coalesce(q1_units, 0)) * ((2 * abs(coalesce(q4_units, 0) - coalesce(q1_units, 0)) * 10000 + (q1_units)) // (2 * (q1_units))) / 100.0 END AS units_change_pct
+FROM wide
+ORDER BY abs(units_absolute_change) DESC, historical_item_category, item_key NULLS FIRST
+LIMIT 200
+))::BIGINT AS row_count, 'historical_item_category,item_key,item_name,q1_units,q4_units,q1_purchases,q4_purchases,q1_customers,q4_customers,units_absolute_change,units_change_pct' AS columns
+UNION ALL
+SELECT 'product_pairs' AS report, (SELECT count(*) FROM (
+WITH b AS (
+    SELECT DISTINCT purchase_key, item_key FROM fct_purchase_items WHERE item_key IS NOT NULL 
+),
+n_items AS (SELECT item_key, count(*) AS n FROM b GROUP BY item_key),
+total AS (SELECT count(*) AS n FROM fct_purchases ),
+pairs AS (
+    SELECT x.item_key AS item_a_key, y.item_key AS item_b_key, count(*) AS pair_purchases
+    FROM b x JOIN b y ON x.purchase_key = y.purchase_key AND x.item_key < y.item_key
+    GROUP BY 1, 2 HAVING count(*) >= 20
+),
+metrics AS (
+    SELECT p.item_a_key, p.item_b_key, p.pair_purchases::BIGINT AS pair_purchases,
+           na.n::BIGINT AS item_a_purchases, nb.n::BIGINT AS item_b_purchases,
+           CASE WHEN (t.n) > 0 THEN sign(p.pair_purchases) * ((2 * abs(p.pair_purchases) * 100000 + (t.n)) // (2 * (t.n))) / 1000.0 END AS support_pct,
+           CASE WHEN (na.n) > 0 THEN sign(p.pair_purchases) * ((2 * abs(p.pair_purchases) * 10000 + (na.n)) // (2 * (na.n))) / 100.0 END AS confidence_a_to_b_pct,
+           CASE WHEN (nb.n) > 0 THEN sign(p.pair_purchases) * ((2 * abs(p.pair_purchases) * 10000 + (nb.n)) // (2 * (nb.n))) / 100.0 END AS confidence_b_to_a_pct,
+           CASE WHEN (CAST(na.n AS HUGEINT) * nb.n) > 0 THEN sign(CAST(p.pair_purchases AS HUGEINT) * t.n) * ((2 * abs(CAST(p.pair_purchases AS HUGEINT) * t.n) * 1000 + (CAST(na.n AS HUGEINT) * nb.n)) // (2 * (CAST(na.n AS HUGEINT) * nb.n))) / 1000.0 END AS lift
+    FROM pairs p JOIN n_items na ON p.item_a_key = na.item_key JOIN n_items nb ON p.item_b_key = nb.item_key
+    CROSS JOIN total t
+    ORDER BY pair_purchases DESC, lift DESC, item_a_key, item_b_key
+    LIMIT 100
+)
+SELECT m.item_a_key, ca.item_name AS item_a_name, ca.item_category AS item_a_category,
+       m.item_b_key, cb.item_name AS item_b_name, cb.item_category AS item_b_category,
+       m.pair_purchases, m.item_a_purchases, m.item_b_purchases, m.support_pct, m.confidence_a_to_b_pct,
+       m.confidence_b_to_a_pct, m.lift
+FROM metrics m LEFT JOIN current_items ca ON m.item_a_key = ca.item_key
+LEFT JOIN current_items cb ON m.item_b_key = cb.item_key
+ORDER BY m.pair_purchases DESC, m.lift DESC, m.item_a_key, m.item_b_key
+))::BIGINT AS row_count, 'item_a_key,item_a_name,item_a_category,item_b_key,item_b_name,item_b_category,pair_purchases,item_a_purchases,item_b_purchases,support_pct,confidence_a_to_b_pct,confidence_b_to_a_pct,lift' AS columns
+UNION ALL
+SELECT 'product_pairs_clean' AS report, (SELECT count(*) FROM (
+WITH b AS (
+    SELECT DISTINCT purchase_key, item_key FROM fct_purchase_items WHERE item_key IS NOT NULL AND NOT is_rapid_repeat_candidate
+),
+n_items AS (SELECT item_key, count(*) AS n FROM b GROUP BY item_key),
+total AS (SELECT count(*) AS n FROM fct_purchases WHERE NOT is_rapid_repeat_candidate),
+pairs AS (
+    SELECT x.item_key AS item_a_key, y.item_key AS item_b_key, count(*) AS pair_purchases
+    FROM b x JOIN b y ON x.purchase_key = y.purchase_key AND x.item_key < y.item_key
+    GROUP BY 1, 2 HAVING count(*) >= 20
+),
+metrics AS (
+    SELECT p.item_a_key, p.item_b_key, p.pair_purchases::BIGINT AS pair_purchases,
+           na.n::BIGINT AS item_a_purchases, nb.n::BIGINT AS item_b_purchases,
+           CASE WHEN (t.n) > 0 THEN sign(p.pair_purchases) * ((2 * abs(p.pair_purchases) * 100000 + (t.n)) // (2 * (t.n))) / 1000.0 END AS support_pct,
+           CASE WHEN (na.n) > 0 THEN sign(p.pair_purchases) * ((2 * abs(p.pair_purchases) * 10000 + (na.n)) // (2 * (na.n))) / 100.0 END AS confidence_a_to_b_pct,
+           CASE WHEN (nb.n) > 0 THEN sign(p.pair_purchases) * ((2 * abs(p.pair_purchases) * 10000 + (nb.n)) // (2 * (nb.n))) / 100.0 END AS confidence_b_to_a_pct,
+           CASE WHEN (CAST(na.n AS HUGEINT) * nb.n) > 0 THEN sign(CAST(p.pair_purchases AS HUGEINT) * t.n) * ((2 * abs(CAST(p.pair_purchases AS HUGEINT) * t.n) * 1000 + (CAST(na.n AS HUGEINT) * nb.n)) // (2 * (CAST(na.n AS HUGEINT) * nb.n))) / 1000.0 END AS lift
+    FROM pairs p JOIN n_items na ON p.item_a_key = na.item_key JOIN n_items nb ON p.item_b_key = nb.item_key
+    CROSS JOIN total t
+    ORDER BY pair_purchases DESC, lift DESC, item_a_key, item_b_key
+    LIMIT 100
+)
+SELECT m.item_a_key, ca.item_name AS item_a_name, m.item_b_key, cb.item_name AS item_b_name,
+       m.pair_purchases, m.support_pct, m.lift
+FROM metrics m LEFT JOIN current_items ca ON m.item_a_key = ca.item_key
+LEFT JOIN current_items cb ON m.item_b_key = cb.item_key
+ORDER BY m.pair_purchases DESC, m.lift DESC, m.item_a_key, m.item_b_key
+))::BIGINT AS row_count, 'item_a_key,item_a_name,item_b_key,item_b_name,pair_purchases,support_pct,lift' AS columns
+UNION ALL
+SELECT 'category_monthly' AS report, (SELECT count(*) FROM (
+SELECT order_month, coalesce(item_category, 'Unknown') AS item_category,
+       sum(item_count)::BIGINT AS units, count(DISTINCT purchase_key)::BIGINT AS purchases,
+       count(DISTINCT customer_key)::BIGINT AS customers, sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)::BIGINT AS promo_units,
+       CASE WHEN (sum(item_count)) > 0 THEN sign(sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)) * ((2 * abs(sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END)) * 10000 + (sum(item_count))) // (2 * (sum(item_count)))) / 100.0 END AS promo_unit_share_pct
+FROM fct_purchase_items GROUP BY 1, 2
+ORDER BY order_month, units DESC NULLS FIRST, item_category
+))::BIGINT AS row_count, 'order_month,item_category,units,purchases,customers,promo_units,promo_unit_share_pct' AS columns
+UNION ALL
+SELECT 'category_by_weekday' AS report, (SELECT count(*) FROM (
+SELECT isodow(order_date)::INTEGER AS weekday_number, strftime(order_date, '%a') AS weekday_name,
+       coalesce(item_category, 'Unknown') AS item_category,
+       sum(item_count)::BIGINT AS units, count(DISTINCT purchase_key)::BIGINT AS purchases,
+       count(DISTINCT customer_key)::BIGINT AS customers
+FROM fct_purchase_items GROUP BY 1, 2, 3
+ORDER BY weekday_number, units DESC NULLS FIRST, item_category
+))::BIGINT AS row_count, 'weekday_number,weekday_name,item_category,units,purchases,customers' AS columns
+UNION ALL
+SELECT 'category_by_hour' AS report, (SELECT count(*) FROM (
+SELECT hour(time_order_received_utc)::INTEGER AS order_hour, coalesce(item_category, 'Unknown') AS item_category,
+       sum(item_count)::BIGINT AS units, count(DISTINCT purchase_key)::BIGINT AS purchases,
+       count(DISTINCT customer_key)::BIGINT AS customers
+FROM fct_purchase_items GROUP BY 1, 2
+ORDER BY order_hour, units DESC NULLS FIRST, item_category
+))::BIGINT AS row_count, 'order_hour,item_category,units,purchases,customers' AS columns
+UNION ALL
+SELECT 'first_promo_summary' AS report, (SELECT count(*) FROM (
+WITH customers AS (
+    SELECT customer_key,
+           max(CASE WHEN is_first_observed_purchase_in_period THEN purchase_key END) AS first_purchase_key,
+           max(CASE WHEN is_first_observed_purchase_in_period THEN order_date END) AS first_purchase_date,
+           max(CASE WHEN customer_purchase_number_in_period = 2 THEN order_date END) AS second_purchase_date,
+           count(*) AS total_purchases
+    FROM fct_purchases WHERE customer_key IS NOT NULL GROUP BY customer_key
+),
+first_baskets AS (
+    SELECT customer_key, bool_or(is_on_promotion) AS first_has_promo, bool_or(NOT is_on_promotion) AS first_has_nonpromo
+    FROM fct_purchase_items WHERE is_first_observed_purchase_in_period AND customer_key IS NOT NULL
+    GROUP BY customer_key
+),
+cohort AS (
+    SELECT c.*, f.first_has_promo, f.first_has_nonpromo,
+           coalesce(c.first_purchase_date <= DATE '2023-12-01', false) AS eligible,
+           coalesce(c.first_purchase_date <= DATE '2023-12-01'
+                    AND c.second_purchase_date <= c.first_purchase_date + INTERVAL 30 DAY, false) AS returned,
+           date_diff('day', c.first_purchase_date, c.second_purchase_date) AS days_to_second
+    FROM customers c JOIN first_baskets f ON c.customer_key = f.customer_key
+)
+SELECT CASE WHEN first_has_promo THEN 'promo_on_first_purchase' ELSE 'no_promo_on_first_purchase' END
+           AS first_purchase_segment,
+       count(*)::BIGINT AS customers,
+       count(*) FILTER (WHERE eligible)::BIGINT AS eligible_30d_customers,
+       count(*) FILTER (WHERE returned)::BIGINT AS returned_within_30d_customers,
+       CASE WHEN (count(*) FILTER (WHERE eligible)) > 0 THEN sign(count(*) FILTER (WHERE returned)) * ((2 * abs(count(*) FILTER (WHERE returned)) * 10000 + (count(*) FILTER (WHERE eligible))) // (2 * (count(*) FILTER (WHERE eligible)))) / 100.0 END AS return_30d_rate_pct,
+       count(*) FILTER (WHERE second_purchase_date IS NOT NULL)::BIGINT AS returned_by_year_end_customers,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE second_purchase_date IS NOT NULL)) * ((2 * abs(count(*) FILTER (WHERE second_purchase_date IS NOT NULL)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS returned_by_year_end_pct,
+       CASE WHEN (count(*)) > 0 THEN sign(sum(total_purchases)) * ((2 * abs(sum(total_purchases)) * 100 + (count(*))) // (2 * (count(*)))) / 100.0 END AS avg_total_purchases_in_2023,
+       CASE WHEN (count(days_to_second)) > 0 THEN sign(sum(days_to_second)) * ((2 * abs(sum(days_to_second)) * 100 + (count(days_to_second))) // (2 * (count(days_to_second)))) / 100.0 END AS avg_days_to_second_purchase
+FROM cohort GROUP BY 1 ORDER BY 1
+))::BIGINT AS row_count, 'first_purchase_segment,customers,eligible_30d_customers,returned_within_30d_customers,return_30d_rate_pct,returned_by_year_end_customers,returned_by_year_end_pct,avg_total_purchases_in_2023,avg_days_to_second_purchase' AS columns
+UNION ALL
+SELECT 'first_promo_monthly' AS report, (SELECT count(*) FROM (
+WITH customers AS (
+    SELECT customer_key,
+           max(CASE WHEN is_first_observed_purchase_in_period THEN purchase_key END) AS first_purchase_key,
+           max(CASE WHEN is_first_observed_purchase_in_period THEN order_date END) AS first_purchase_date,
+           max(CASE WHEN customer_purchase_number_in_period = 2 THEN order_date END) AS second_purchase_date,
+           count(*) AS total_purchases
+    FROM fct_purchases WHERE customer_key IS NOT NULL GROUP BY customer_key
+),
+first_baskets AS (
+    SELECT customer_key, bool_or(is_on_promotion) AS first_has_promo, bool_or(NOT is_on_promotion) AS first_has_nonpromo
+    FROM fct_purchase_items WHERE is_first_observed_purchase_in_period AND customer_key IS NOT NULL
+    GROUP BY customer_key
+),
+cohort AS (
+    SELECT c.*, f.first_has_promo, f.first_has_nonpromo,
+           coalesce(c.first_purchase_date <= DATE '2023-12-01', false) AS eligible,
+           coalesce(c.first_purchase_date <= DATE '2023-12-01'
+                    AND c.second_purchase_date <= c.first_purchase_date + INTERVAL 30 DAY, false) AS returned,
+           date_diff('day', c.first_purchase_date, c.second_purchase_date) AS days_to_second
+    FROM customers c JOIN first_baskets f ON c.customer_key = f.customer_key
+)
+SELECT CAST(date_trunc('month', first_purchase_date) AS DATE) AS first_purchase_month,
+       count(*)::BIGINT AS first_observed_customers,
+       count(*) FILTER (WHERE first_has_promo)::BIGINT AS first_observed_with_promo,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE first_has_promo)) * ((2 * abs(count(*) FILTER (WHERE first_has_promo)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS first_purchase_promo_share_pct,
+       count(*) FILTER (WHERE eligible)::BIGINT AS eligible_30d_customers,
+       count(*) FILTER (WHERE returned)::BIGINT AS returned_within_30d,
+       CASE WHEN (count(*) FILTER (WHERE eligible)) > 0 THEN sign(count(*) FILTER (WHERE returned)) * ((2 * abs(count(*) FILTER (WHERE returned)) * 10000 + (count(*) FILTER (WHERE eligible))) // (2 * (count(*) FILTER (WHERE eligible)))) / 100.0 END AS return_30d_rate_pct
+FROM cohort GROUP BY 1 ORDER BY 1
+))::BIGINT AS row_count, 'first_purchase_month,first_observed_customers,first_observed_with_promo,first_purchase_promo_share_pct,eligible_30d_customers,returned_within_30d,return_30d_rate_pct' AS columns
+UNION ALL
+SELECT 'first_promo_products' AS report, (SELECT count(*) FROM (
+WITH second AS (
+    SELECT customer_key, max(CASE WHEN customer_purchase_number_in_period = 2 THEN order_date END) AS s
+    FROM fct_purchases WHERE customer_key IS NOT NULL GROUP BY customer_key
+),
+rows AS (
+    SELECT f.*, s.s,
+           CASE WHEN f.order_date <= DATE '2023-12-01' THEN f.customer_key END AS eligible_customer,
+           CASE WHEN f.order_date <= DATE '2023-12-01' AND s.s <= f.order_date + INTERVAL 30 DAY
+                THEN f.customer_key END AS returned_customer
+    FROM fct_purchase_items f LEFT JOIN second s ON f.customer_key = s.customer_key
+    WHERE f.is_first_observed_purchase_in_period AND f.is_on_promotion AND f.customer_key IS NOT NULL
+)
+, per_item AS (
+    SELECT item_key, count(DISTINCT customer_key) AS customers, sum(item_count) AS units,
+           count(DISTINCT eligible_customer) AS eligible, count(DISTINCT returned_customer) AS returned
+    FROM rows GROUP BY item_key HAVING count(DISTINCT customer_key) >= 5
+)
+SELECT p.item_key, c.item_name AS current_item_name, c.item_category AS current_item_category,
+       p.customers::BIGINT AS first_observed_customers_buying_promo_item,
+       p.units::BIGINT AS promo_units_on_first_purchases, p.eligible::BIGINT AS eligible_30d_customers,
+       p.returned::BIGINT AS returned_within_30d_customers, CASE WHEN (p.eligible) > 0 THEN sign(p.returned) * ((2 * abs(p.returned) * 10000 + (p.eligible)) // (2 * (p.eligible))) / 100.0 END AS return_30d_rate_pct
+FROM per_item p LEFT JOIN current_items c ON p.item_key = c.item_key
+ORDER BY first_observed_customers_buying_promo_item DESC, item_key
+))::BIGINT AS row_count, 'item_key,current_item_name,current_item_category,first_observed_customers_buying_promo_item,promo_units_on_first_purchases,eligible_30d_customers,returned_within_30d_customers,return_30d_rate_pct' AS columns
+UNION ALL
+SELECT 'first_promo_types' AS report, (SELECT count(*) FROM (
+WITH second AS (
+    SELECT customer_key, max(CASE WHEN customer_purchase_number_in_period = 2 THEN order_date END) AS s
+    FROM fct_purchases WHERE customer_key IS NOT NULL GROUP BY customer_key
+),
+rows AS (
+    SELECT f.*, s.s,
+           CASE WHEN f.order_date <= DATE '2023-12-01' THEN f.customer_key END AS eligible_customer,
+           CASE WHEN f.order_date <= DATE '2023-12-01' AND s.s <= f.order_date + INTERVAL 30 DAY
+                THEN f.customer_key END AS returned_customer
+    FROM fct_purchase_items f LEFT JOIN second s ON f.customer_key = s.customer_key
+    WHERE f.is_first_observed_purchase_in_period AND f.is_on_promotion AND f.customer_key IS NOT NULL
+)
+SELECT coalesce(promo_type, 'Unknown') AS promo_type, count(DISTINCT customer_key)::BIGINT AS first_observed_customers,
+       sum(item_count)::BIGINT AS promo_units_on_first_purchases,
+       count(DISTINCT eligible_customer)::BIGINT AS eligible_30d_customers,
+       count(DISTINCT returned_customer)::BIGINT AS returned_within_30d_customers
+FROM rows GROUP BY 1 ORDER BY first_observed_customers DESC, promo_type
+))::BIGINT AS row_count, 'promo_type,first_observed_customers,promo_units_on_first_purchases,eligible_30d_customers,returned_within_30d_customers' AS columns
+UNION ALL
+SELECT 'promo_first_followup' AS report, (SELECT count(*) FROM (
+WITH per_customer AS (
+    SELECT customer_key,
+           bool_or(is_first_observed_purchase_in_period AND is_on_promotion) AS first_promo,
+           bool_or(is_first_observed_purchase_in_period AND NOT is_on_promotion) AS first_nonpromo,
+           bool_or(NOT is_first_observed_purchase_in_period) AS has_later,
+           bool_or(NOT is_first_observed_purchase_in_period AND NOT is_on_promotion) AS later_nonpromo,
+           sum(item_count) AS units_all,
+           sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END) AS promo_units_all,
+           sum(CASE WHEN NOT is_first_observed_purchase_in_period THEN item_count END) AS units_after,
+           sum(CASE WHEN NOT is_first_observed_purchase_in_period AND is_on_promotion THEN item_count
+                    WHEN NOT is_first_observed_purchase_in_period THEN 0 END) AS promo_units_after
+    FROM fct_purchase_items WHERE customer_key IS NOT NULL GROUP BY customer_key
+)
+SELECT count(*)::BIGINT AS promo_first_customers,
+       count(*) FILTER (WHERE first_nonpromo)::BIGINT AS mixed_first_basket_customers,
+       count(*) FILTER (WHERE has_later)::BIGINT AS repeat_customers,
+       count(*) FILTER (WHERE has_later AND later_nonpromo)::BIGINT AS repeat_customers_buying_nonpromo,
+       count(*) FILTER (WHERE has_later AND NOT later_nonpromo)::BIGINT AS repeat_customers_only_promo_after_first,
+       CASE WHEN (sum(units_all)) > 0 THEN sign(sum(promo_units_all)) * ((2 * abs(sum(promo_units_all)) * 10000 + (sum(units_all))) // (2 * (sum(units_all)))) / 100.0 END AS promo_unit_share_all_2023_pct,
+       CASE WHEN (sum(units_after)) > 0 THEN sign(sum(promo_units_after)) * ((2 * abs(sum(promo_units_after)) * 10000 + (sum(units_after))) // (2 * (sum(units_after)))) / 100.0 END AS promo_unit_share_after_first_pct
+FROM per_customer WHERE first_promo
+HAVING count(*) > 0
+))::BIGINT AS row_count, 'promo_first_customers,mixed_first_basket_customers,repeat_customers,repeat_customers_buying_nonpromo,repeat_customers_only_promo_after_first,promo_unit_share_all_2023_pct,promo_unit_share_after_first_pct' AS columns
+UNION ALL
+SELECT 'sensitivity_overall' AS report, (SELECT count(*) FROM (
+WITH p AS (
+    SELECT 'all_purchases' AS scenario, count(*) AS purchases, count(DISTINCT customer_key) AS customers,
+           sum(merchandise_revenue) AS rev, count(merchandise_revenue) AS rev_n FROM fct_purchases
+    UNION ALL
+    SELECT 'exclude_rapid_repeat_candidates', count(*), count(DISTINCT customer_key), sum(merchandise_revenue),
+           count(merchandise_revenue) FROM fct_purchases WHERE NOT is_rapid_repeat_candidate
+),
+i AS (
+    SELECT 'all_purchases' AS scenario, sum(item_count) AS units FROM fct_purchase_items
+    UNION ALL
+    SELECT 'exclude_rapid_repeat_candidates', sum(item_count) FROM fct_purchase_items WHERE NOT is_rapid_repeat_candidate
+)
+SELECT p.scenario, p.purchases::BIGINT AS purchases, p.customers::BIGINT AS customers,
+       sign(p.rev) * ((abs(CAST((p.rev) * 10000 AS HUGEINT)) + 50) // 100) / 100.0 AS merchandise_revenue, CASE WHEN (p.rev_n) > 0 THEN sign(p.rev) * ((2 * abs(CAST((p.rev) * 10000 AS HUGEINT)) * 100 + (p.rev_n) * 10000) // (2 * (p.rev_n) * 10000)) / 100.0 END AS avg_basket_value,
+       i.units::BIGINT AS units
+FROM p JOIN i ON p.scenario = i.scenario ORDER BY p.scenario
+))::BIGINT AS row_count, 'scenario,purchases,customers,merchandise_revenue,avg_basket_value,units' AS columns
+UNION ALL
+SELECT 'sensitivity_category' AS report, (SELECT count(*) FROM (
+WITH allrows AS (
+    SELECT coalesce(item_category, 'Unknown') AS item_category, sum(item_count) AS all_units,
+           count(DISTINCT purchase_key) AS all_purchases
+    FROM fct_purchase_items GROUP BY 1
+),
+clean AS (
+    SELECT coalesce(item_category, 'Unknown') AS item_category, sum(item_count) AS clean_units,
+           count(DISTINCT purchase_key) AS clean_purchases
+    FROM fct_purchase_items WHERE NOT is_rapid_repeat_candidate GROUP BY 1
+)
+SELECT a.item_category, a.all_units::BIGINT AS all_units, c.clean_units::BIGINT AS clean_units,
+       (a.all_units - c.clean_units)::BIGINT AS candidate_units,
+       CASE WHEN (a.all_units) > 0 THEN sign(a.all_units - c.clean_units) * ((2 * abs(a.all_units - c.clean_units) * 10000 + (a.all_units)) // (2 * (a.all_units))) / 100.0 END AS candidate_unit_share_pct,
+       a.all_purchases::BIGINT AS all_purchases, c.clean_purchases::BIGINT AS clean_purchases,
+       (a.all_purchases - c.clean_purchases)::BIGINT AS candidate_purchases
+FROM allrows a JOIN clean c ON a.item_category = c.item_category
+ORDER BY all_units DESC NULLS FIRST, item_category
+))::BIGINT AS row_count, 'item_category,all_units,clean_units,candidate_units,candidate_unit_share_pct,all_purchases,clean_purchases,candidate_purchases' AS columns
+UNION ALL
+SELECT 'sensitivity_product' AS report, (SELECT count(*) FROM (
+WITH allrows AS (
+    SELECT item_key, max(item_name) AS item_name, sum(item_count) AS all_units
+    FROM fct_purchase_items GROUP BY 1
+),
+clean AS (
+    SELECT item_key, sum(item_count) AS clean_units, count(*) AS clean_rows
+    FROM fct_purchase_items WHERE NOT is_rapid_repeat_candidate GROUP BY 1
+)
+SELECT a.item_key, a.item_name, a.all_units::BIGINT AS all_units, c.clean_units::BIGINT AS clean_units,
+       (a.all_units - c.clean_units)::BIGINT AS candidate_units,
+       CASE WHEN (a.all_units) > 0 THEN sign(a.all_units - c.clean_units) * ((2 * abs(a.all_units - c.clean_units) * 10000 + (a.all_units)) // (2 * (a.all_units))) / 100.0 END AS candidate_unit_share_pct
+FROM allrows a JOIN clean c ON a.item_key IS NOT DISTINCT FROM c.item_key
+ORDER BY all_units DESC NULLS LAST, item_key NULLS FIRST
+LIMIT 100
+))::BIGINT AS row_count, 'item_key,item_name,all_units,clean_units,candidate_units,candidate_unit_share_pct' AS columns
+UNION ALL
+SELECT 'price_coverage_category' AS report, (SELECT count(*) FROM (
+SELECT coalesce(item_category, 'Unknown') AS item_category, count(*)::BIGINT AS purchase_item_rows,
+       count(*) FILTER (WHERE has_price)::BIGINT AS rows_with_price,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE has_price)) * ((2 * abs(count(*) FILTER (WHERE has_price)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS price_row_coverage_pct,
+       sum(item_count)::BIGINT AS units, sum(CASE WHEN has_price THEN item_count ELSE 0 END)::BIGINT AS units_with_price,
+       CASE WHEN (sum(item_count)) > 0 THEN sign(sum(CASE WHEN has_price THEN item_count ELSE 0 END)) * ((2 * abs(sum(CASE WHEN has_price THEN item_count ELSE 0 END)) * 10000 + (sum(item_count))) // (2 * (sum(item_count)))) / 100.0 END AS price_unit_coverage_pct
+FROM fct_purchase_items GROUP BY 1
+ORDER BY units DESC NULLS FIRST, item_category
+))::BIGINT AS row_count, 'item_category,purchase_item_rows,rows_with_price,price_row_coverage_pct,units,units_with_price,price_unit_coverage_pct' AS columns
+UNION ALL
+SELECT 'price_coverage_products' AS report, (SELECT count(*) FROM (
+SELECT item_key, max(item_name) AS item_name, sum(item_count)::BIGINT AS units, count(*)::BIGINT AS purchase_item_rows,
+       count(*) FILTER (WHERE has_price)::BIGINT AS rows_with_price, CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE has_price)) * ((2 * abs(count(*) FILTER (WHERE has_price)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS price_row_coverage_pct
+FROM fct_purchase_items GROUP BY 1
+ORDER BY units DESC NULLS LAST, item_key NULLS FIRST
+LIMIT 100
+))::BIGINT AS row_count, 'item_key,item_name,units,purchase_item_rows,rows_with_price,price_row_coverage_pct' AS columns

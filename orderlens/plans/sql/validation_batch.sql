@@ -1,0 +1,81 @@
+SELECT 'stable_category_growth' AS query_name, (SELECT count(*) FROM (
+WITH labelled AS (
+    SELECT f.*, coalesce(c.item_category, 'Unknown') AS current_category, quarter(f.order_date) AS q
+    FROM fct_purchase_items f LEFT JOIN current_items c ON f.item_key = c.item_key
+    WHERE quarter(f.order_date) IN (1, 4)
+),
+per_quarter AS (
+    SELECT current_category, q, sum(item_count) AS units, count(DISTINCT purchase_key) AS purchases,
+           count(DISTINCT customer_key) AS customers, sum(CASE WHEN is_on_promotion THEN item_count ELSE 0 END) AS promo_units
+    FROM labelled GROUP BY current_category, q
+),
+wide AS (
+    SELECT current_category AS item_category,
+           max(CASE WHEN q = 1 THEN units END)::BIGINT AS q1_units,
+           max(CASE WHEN q = 4 THEN units END)::BIGINT AS q4_units,
+           max(CASE WHEN q = 1 THEN purchases END)::BIGINT AS q1_purchases,
+           max(CASE WHEN q = 4 THEN purchases END)::BIGINT AS q4_purchases,
+           max(CASE WHEN q = 1 THEN customers END)::BIGINT AS q1_customers,
+           max(CASE WHEN q = 4 THEN customers END)::BIGINT AS q4_customers,
+           max(CASE WHEN q = 1 THEN promo_units END)::BIGINT AS q1_promo_units,
+           max(CASE WHEN q = 4 THEN promo_units END)::BIGINT AS q4_promo_units
+    FROM per_quarter GROUP BY current_category
+)
+SELECT item_category,
+       q1_units,
+       q4_units,
+       q1_purchases,
+       q4_purchases,
+       q1_customers,
+       q4_customers,
+       q1_promo_units,
+       q4_promo_units,
+       q4_units - q1_units AS units_absolute_change,
+       CASE WHEN (q1_units) > 0 THEN sign(q4_units - q1_units) * ((2 * abs(q4_units - q1_units) * 10000 + (q1_units)) // (2 * (q1_units))) / 100.0 END AS units_change_pct,
+       CASE WHEN (q1_units) > 0 THEN sign(q1_promo_units) * ((2 * abs(q1_promo_units) * 10000 + (q1_units)) // (2 * (q1_units))) / 100.0 END AS q1_promo_unit_share_pct,
+       CASE WHEN (q4_units) > 0 THEN sign(q4_promo_units) * ((2 * abs(q4_promo_units) * 10000 + (q4_units)) // (2 * (q4_units))) / 100.0 END AS q4_promo_unit_share_pct
+FROM wide
+ORDER BY q4_units DESC NULLS FIRST, item_category
+))::BIGINT AS row_count, 'item_category,q1_units,q4_units,q1_purchases,q4_purchases,q1_customers,q4_customers,q1_promo_units,q4_promo_units,units_absolute_change,units_change_pct,q1_promo_unit_share_pct,q4_promo_unit_share_pct' AS columns
+UNION ALL
+SELECT 'stable_product_growth' AS query_name, (SELECT count(*) FROM (
+WITH per_item AS (
+    SELECT item_key,
+           coalesce(sum(CASE WHEN quarter(order_date) = 1 THEN item_count ELSE 0 END), 0)::BIGINT AS q1_units,
+           coalesce(sum(CASE WHEN quarter(order_date) = 4 THEN item_count ELSE 0 END), 0)::BIGINT AS q4_units
+    FROM fct_purchase_items WHERE quarter(order_date) IN (1, 4) GROUP BY item_key
+)
+SELECT p.item_key, c.item_name, c.item_category AS current_item_category, p.q1_units, p.q4_units,
+       p.q4_units - p.q1_units AS units_absolute_change
+FROM per_item p LEFT JOIN current_items c ON p.item_key = c.item_key
+ORDER BY abs(units_absolute_change) DESC, item_key NULLS FIRST
+))::BIGINT AS row_count, 'item_key,item_name,current_item_category,q1_units,q4_units,units_absolute_change' AS columns
+UNION ALL
+SELECT 'prior_history_split' AS query_name, (SELECT count(*) FROM (
+WITH seen AS (
+    SELECT DISTINCT customer_key FROM stg_purchase_logs
+    WHERE time_order_received_utc < TIMESTAMP '2023-01-01 00:00:00' AND customer_key IS NOT NULL
+),
+promo_first AS (
+    SELECT DISTINCT purchase_key FROM fct_purchase_items
+    WHERE is_first_observed_purchase_in_period AND is_on_promotion
+),
+firsts AS (
+    SELECT CASE WHEN s.customer_key IS NOT NULL THEN 'observed_in_available_2022_history'
+                ELSE 'not_observed_in_available_2022_history' END AS prior_history_status,
+           pf.purchase_key IS NOT NULL AS has_promo
+    FROM fct_purchases f LEFT JOIN seen s ON f.customer_key = s.customer_key
+    LEFT JOIN promo_first pf ON f.purchase_key = pf.purchase_key
+    WHERE f.is_first_observed_purchase_in_period
+)
+SELECT prior_history_status, count(*)::BIGINT AS customers,
+       count(*) FILTER (WHERE has_promo)::BIGINT AS customers_with_promo_first_2023_purchase,
+       CASE WHEN (count(*)) > 0 THEN sign(count(*) FILTER (WHERE has_promo)) * ((2 * abs(count(*) FILTER (WHERE has_promo)) * 10000 + (count(*))) // (2 * (count(*)))) / 100.0 END AS promo_share_pct
+FROM firsts GROUP BY 1 ORDER BY 1
+))::BIGINT AS row_count, 'prior_history_status,customers,customers_with_promo_first_2023_purchase,promo_share_pct' AS columns
+UNION ALL
+SELECT 'prior_history_extent' AS query_name, (SELECT count(*) FROM (
+SELECT count(*)::BIGINT AS purchases, count(DISTINCT customer_key)::BIGINT AS customers,
+       min(time_order_received_utc) AS first_timestamp, max(time_order_received_utc) AS last_timestamp
+FROM stg_purchase_logs WHERE time_order_received_utc < TIMESTAMP '2023-01-01 00:00:00'
+))::BIGINT AS row_count, 'purchases,customers,first_timestamp,last_timestamp' AS columns
