@@ -373,3 +373,8 @@ def published_relations(spark: SparkSession, base_dir: str) -> DataFrame:
     names = publish_views(relations(spark, base_dir))
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names))
+
+
+def hot_item_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: share of baskets holding the month's most frequent item."""
+    return diagnostics.hot_item_share(relations(spark, base_dir).fct_purchase_items)
