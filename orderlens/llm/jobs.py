@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe
+from orderlens.llm import bpe, mixing, simhash
 from orderlens.session import configure
 
 
@@ -28,3 +28,20 @@ def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest document id of its near-copy group."""
+    return simhash.near_copies(table(spark, base_dir, "documents"), shingle=3, distance=2)
+
+
+def source_weights(names: list) -> list[int]:
+    """Weights 5, 2, 1, repeating in the order of the sources."""
+    return [(5, 2, 1)[i % 3] for i in range(len(names))]
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document the weighted mix of sources takes."""
+    mixed = mixing.mix(table(spark, base_dir, "documents"), "array(source)", source_weights, repeats=3)
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"))
