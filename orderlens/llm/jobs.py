@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, mixing, simhash
+from orderlens.llm import bpe, mixing, simhash, toxicity
 from orderlens.session import configure
 
 
@@ -30,6 +30,29 @@ def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+# Labelled texts the toxicity model is trained on, at most; more change little.
+TOXICITY_EXAMPLES = 8_000
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """Train on labelled documents, leaving out those held out for measuring."""
+    learned = labels.where(~held_out())
+    return toxicity.train(toxicity.labelled_sample(docs, learned, "toxic", TOXICITY_EXAMPLES))
+
+
+def held_out():
+    """One document in five, by a checksum of its id, is never trained on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    docs = table(spark, base_dir, "documents")
+    model = toxicity_model(docs, table(spark, base_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest document id of its near-copy group."""
     return simhash.near_copies(table(spark, base_dir, "documents"), shingle=3, distance=2)
