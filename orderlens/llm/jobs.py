@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, mixing, simhash, toxicity
+from orderlens.llm import bpe, mixing, pii, simhash, toxicity
 from orderlens.session import configure
 
 
@@ -68,3 +68,18 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     mixed = mixing.mix(table(spark, base_dir, "documents"), "array(source)", source_weights, repeats=3)
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _listed(spans: str):
+    """Spans as kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spans of personal data in every document: counts and digest of those in a
+    strict format, and the list of all found."""
+    docs = table(spark, base_dir, "documents")
+    found = pii.find(docs, pii.train(docs))
+    count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(_listed("strict"), 256).alias("base_sha256"),
+                        _listed("spans").alias("spans"))
