@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, mixing, pii, simhash, toxicity
+from orderlens.llm import bpe, mixing, pii, quality, simhash, toxicity
 from orderlens.session import configure
 
 
@@ -83,3 +83,18 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(_listed("strict"), 256).alias("base_sha256"),
                         _listed("spans").alias("spans"))
+
+
+# Labelled texts the quality rules are learned from, at most.
+QUALITY_EXAMPLES = 10_000
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics of every document and whether fixed limits and learned rules keep it."""
+    docs = table(spark, base_dir, "documents")
+    labelled = toxicity.labelled_sample(docs, table(spark, base_dir, "labels"), "quality", QUALITY_EXAMPLES)
+    rules = quality.learn(quality.with_statistics(labelled, key="label").withColumnRenamed("label", "good"))
+    counted = quality.with_statistics(docs)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return counted.select("doc_id", *quality.STATISTICS, failed.alias("base_failed"),
+                          (~failed & quality.verdict(rules)).alias("kept"))
