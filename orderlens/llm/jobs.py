@@ -4,12 +4,13 @@ session and the folder holding the tables as Parquet."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, mixing, pii, quality, simhash, toxicity
-from orderlens.session import configure
+from orderlens.llm import bpe, mixing, pii, quality, simhash, token_files, toxicity
+from orderlens.session import checkpoint_dir, configure
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -98,3 +99,11 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return counted.select("doc_id", *quality.STATISTICS, failed.alias("base_failed"),
                           (~failed & quality.verdict(rules)).alias("kept"))
+
+
+def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every document's token ids to compressed files, and describe what reading them back gives."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    token_files.write_tokens(table(spark, base_dir, "documents"), tokenizer_file(), folder, end=1)
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
