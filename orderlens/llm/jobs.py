@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, mixing, pii, quality, simhash, token_files, toxicity
+from orderlens.llm import bpe, mixing, pii, quality, simhash, token_files, toxicity, unigram
 from orderlens.session import checkpoint_dir, configure
 
 
@@ -107,3 +107,9 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
     token_files.write_tokens(table(spark, base_dir, "documents"), tokenizer_file(), folder, end=1)
     return token_files.read_tokens(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    pieces = unigram.read_pieces(tokenizer_file("piece_bpe_32k.model"))
+    return unigram.count_tokens(table(spark, base_dir, "documents"), pieces)
