@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, mixing, pii, quality, simhash, token_files, toxicity, unigram
+from orderlens.llm import bpe, mixing, neighbours, pii, quality, simhash, token_files, toxicity, unigram
 from orderlens.session import checkpoint_dir, configure
 
 
@@ -113,3 +113,8 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     pieces = unigram.read_pieces(tokenizer_file("piece_bpe_32k.model"))
     return unigram.count_tokens(table(spark, base_dir, "documents"), pieces)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(table(spark, base_dir, "embeddings"), "vec_id % 20 = 0", most=20)
