@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, mixing, neighbours, pii, quality, simhash, token_files, toxicity, unigram
+from orderlens.llm import bpe, chat, mixing, neighbours, pii, quality, simhash, token_files, toxicity, unigram
 from orderlens.session import checkpoint_dir, configure
 
 
@@ -118,3 +118,12 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbours.nearest(table(spark, base_dir, "embeddings"), "vec_id % 20 = 0", most=20)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Pack conversations into sequences with shared turns, and describe each as read back from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return chat.read_back(chat.pack(turns, ranks), ranks).select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(chat.transcript("turns"), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"))
