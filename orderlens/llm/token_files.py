@@ -161,12 +161,15 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end: int = 1
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer = spark.sparkContext.broadcast(file.read())
+        vocabulary = file.read()
+    tokenizer = spark.sparkContext.broadcast(vocabulary)
+    # Until they are coded, ids take the fewest bytes that hold every one.
+    kind = np.dtype("<u2" if Tokenizer.from_str(vocabulary).get_vocab_size() <= 1 << 16 else "<u4")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             ids = library_ids(tokenizer.value, batch.column("text"), end)
-            small = ids.flatten().to_numpy().astype("<u4")
+            small = ids.flatten().to_numpy().astype(kind)
             yield pa.record_batch({"key": batch.column("key"), "ids": pa.array(
                 [small[a:b].tobytes() for a, b in zip(ids.offsets.to_numpy()[:-1], ids.offsets.to_numpy()[1:])], pa.binary())})
 
@@ -179,7 +182,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end: int = 1
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(total))
             found[:len(total)] += total
             total = found
         used = np.flatnonzero(total)
@@ -196,25 +199,26 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end: int = 1
             for k, ids in zip(batch.column("key").to_pylist(), batch.column("ids").to_pylist()):
                 keys.append(k)
                 texts.append(ids)
-                held += len(ids) // 4
+                held += len(ids) // kind.itemsize
                 if held >= BATCH_IDS:
-                    made = _blocks(shard, done, first, keys, texts, table.value)
+                    made = _blocks(shard, done, first, keys, texts, kind, table.value)
                     yield made
                     done, first, keys, texts, held = done + made.num_rows, first + held, [], [], 0
         if texts:
-            yield _blocks(shard, done, first, keys, texts, table.value)
+            yield _blocks(shard, done, first, keys, texts, kind, table.value)
 
     (tokens.repartitionByRange("key").sortWithinPartitions("key", "ids").mapInArrow(code, BLOCKS)
      .write.option("compression", "none").parquet(f"{folder}/blocks"))
 
 
-def _blocks(shard: int, done: int, first: int, keys: list, texts: list[bytes], table: Frequencies) -> pa.RecordBatch:
-    counts = np.array([len(t) // 4 for t in texts])
+def _blocks(shard: int, done: int, first: int, keys: list, texts: list[bytes], kind: np.dtype,
+            table: Frequencies) -> pa.RecordBatch:
+    counts = np.array([len(t) // kind.itemsize for t in texts])
     starts = offsets(counts)
     # A block ends with the document in which it reaches its size.
     number = starts[:-1] // BLOCK_IDS
     cuts = np.append(np.flatnonzero(np.diff(number, prepend=-1)), len(texts))
-    data = pack(Ragged(np.frombuffer(b"".join(texts), "<u4").astype(np.int32), starts[cuts]), table)
+    data = pack(Ragged(np.frombuffer(b"".join(texts), kind).astype(np.int32), starts[cuts]), table)
     lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
     n = len(data)
     return pa.record_batch({
