@@ -147,8 +147,10 @@ def nearest(vectors: DataFrame, queries: str, most: int = 20, trees: int = 3, re
             .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
 
     chance = lambda n: F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, n / total)
-    sample = np.array([r.vector for r in rows.where(chance(SAMPLE)).orderBy("id").select("vector").collect()])
-    forest = spark.sparkContext.broadcast(grow(sample.reshape(-1, width), total, trees, seed))
+    drawn = rows.where(chance(SAMPLE)).orderBy("id").select("id", "vector").collect()
+    sample = np.array([r.vector for r in drawn]).reshape(-1, width)
+    forest = spark.sparkContext.broadcast(grow(sample, total, trees, seed))
+    known = spark.sparkContext.broadcast(([[r.id] for r in drawn], sample))
     asking = rows.where("asks")
     some = asking.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(TRIALS).collect()
     trial = (np.array([r.id for r in some]), np.array([r.vector for r in some]).reshape(-1, width))
@@ -180,15 +182,25 @@ def nearest(vectors: DataFrame, queries: str, most: int = 20, trees: int = 3, re
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                found = [forest.value.search(m, reach) for m in forest.value.margins(_matrix(part.column("vector"), width))]
-                yield part.append_column("asked", pa.array(
+                own = _matrix(part.column("vector"), width)
+                found = [forest.value.search(m, reach) for m in forest.value.margins(own)]
+                # The sample's nearest are answers already; what is farther than all of them need not be kept.
+                near = [list(zip(ids.tolist(), score.tolist())) for ids, score, _, _ in _best(
+                    (part.column("id").to_numpy(), own), known.value, most)]
+                floor = [n[-1][1] if len(n) == most else -np.inf for n in near]
+                yield part.append_column("floor", pa.array(floor, pa.float64())).append_column("near", pa.array(
+                    [[{"id": i, "score": s} for i, s in n] for n in near],
+                    pa.list_(pa.struct([("id", pa.int64()), ("score", pa.float64())])))).append_column("asked", pa.array(
                     [[{"tree": t, "leaf": n} for t, n in f] for f in found],
                     pa.list_(pa.struct([("tree", pa.int32()), ("leaf", pa.int64())]))))
 
     placed = (held.mapInArrow(place, "vector array<double>, ids array<bigint>, leaves array<bigint>")
               .select("vector", "ids", F.posexplode("leaves").alias("tree", "leaf")))
-    asked = (asking.select("id", "vector").mapInArrow(ask, "id bigint, vector array<double>, asked array<struct<tree: int, leaf: bigint>>")
-             .select("id", "vector", F.explode("asked").alias("a")).select("id", "vector", "a.tree", "a.leaf"))
+    answers = asking.select("id", "vector").mapInArrow(
+        ask, "id bigint, vector array<double>, floor double, near array<struct<id: bigint, score: double>>, "
+             "asked array<struct<tree: int, leaf: bigint>>").checkpoint()
+    asked = answers.select("id", "vector", "floor", F.explode("asked").alias("a")).select("id", "vector", "floor", "a.tree", "a.leaf")
+    sampled = answers.select(F.col("id").alias("query_id"), F.inline("near"))
     # A full leaf is ranked in parts: some of its rows with some of its queries.
     parts = lambda df, name: df.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias(name))
     cuts = F.broadcast(parts(placed, "row_parts").join(parts(asked, "query_parts"), ["tree", "leaf"]).checkpoint())
@@ -197,12 +209,14 @@ def nearest(vectors: DataFrame, queries: str, most: int = 20, trees: int = 3, re
     placed = placed.join(cuts, ["tree", "leaf"]).select(
         "tree", "leaf", deal(F.col("ids")[0], "row_parts").alias("r"), every("query_parts").alias("q"), "ids", "vector")
     asked = asked.join(cuts, ["tree", "leaf"]).select(
-        "tree", "leaf", every("row_parts").alias("r"), deal(F.col("id"), "query_parts").alias("q"), "id", "vector")
+        "tree", "leaf", every("row_parts").alias("r"), deal(F.col("id"), "query_parts").alias("q"), "id", "vector", "floor")
 
     def rank(rows: pa.Table, asking: pa.Table) -> pa.Table:
-        found = [(np.full(len(ids), asking.column("id")[i].as_py()), ids, score) for ids, score, _, i in _best(
-            (asking.column("id").to_numpy(), _matrix(asking.column("vector"), width)),
-            (rows.column("ids").to_pylist(), _matrix(rows.column("vector"), width)), most)]
+        queries, floor, found = asking.column("id").to_numpy(), asking.column("floor").to_numpy(), []
+        for ids, score, _, i in _best((queries, _matrix(asking.column("vector"), width)),
+                                      (rows.column("ids").to_pylist(), _matrix(rows.column("vector"), width)), most):
+            n = int((score >= floor[i]).sum())  # scores fall
+            found.append((np.full(n, queries[i]), ids[:n], score[:n]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0)] * 3
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
@@ -210,4 +224,4 @@ def nearest(vectors: DataFrame, queries: str, most: int = 20, trees: int = 3, re
     keys = ["tree", "leaf", "r", "q"]
     found = (placed.groupBy(keys).cogroup(asked.groupBy(keys))
              .applyInArrow(rank, "query_id bigint, id bigint, score double"))
-    return top(found.distinct()).select("query_id", "rank", F.col("id").alias(key), "score")
+    return top(found.union(sampled).distinct()).select("query_id", "rank", F.col("id").alias(key), "score")
