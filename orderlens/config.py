@@ -27,29 +27,8 @@ class Params:
     growth_driver_limit: int = 200
     top_limit: int = 100
     reconciliation_tolerance: Decimal = Decimal("0.0001")
-    # Dimension-sized inputs (item versions, promotions) are broadcast only when
-    # a row count taken before the join is at most this bound; otherwise the
-    # join shuffles and adaptive execution splits skewed partitions.
-    broadcast_max_rows: int = 250_000
-    # A customer with more than max(hot_group_rows, rows / max_hot_keys)
-    # purchases in the period is "hot": its sequences are scanned in time
-    # buckets instead of one window partition.  At most max_hot_keys customers
-    # can qualify, which bounds the broadcast hot-key list, and no other
-    # customer's window holds more rows than the threshold.
-    hot_group_rows: int = 1_000_000
-    max_hot_keys: int = 100_000
-    # Width of the time buckets used for hot customers (a date_trunc unit).
-    hot_bucket: str = "hour"
 
     @property
     def return_cutoff(self) -> dt.date:
         """Last first-purchase date whose whole return window lies in the period."""
         return self.period_end - dt.timedelta(days=1 + self.return_window_days)
-
-    @property
-    def period_start_ts(self) -> dt.datetime:
-        return dt.datetime.combine(self.period_start, dt.time())
-
-    @property
-    def period_end_ts(self) -> dt.datetime:
-        return dt.datetime.combine(self.period_end, dt.time())

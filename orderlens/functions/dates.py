@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,9 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def calendar_days_between(earlier: Column, later: Column) -> Column:
     """Calendar-date difference: 23:59 to 00:01 the next day is one day."""
     return F.datediff(F.to_date(later), F.to_date(earlier)).cast("bigint")
+
+
+def wall_clock(when: dt.date) -> Column:
+    """A date or time as a timestamp without zone.  It is written as text, since
+    a Python datetime would be read in the zone the Python process runs in."""
+    return F.lit(when.isoformat(sep=" ") if isinstance(when, dt.datetime) else when.isoformat()).cast("timestamp_ntz")

@@ -5,11 +5,13 @@ Parquet) and returning a lazy DataFrame."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.config import Params
-from orderlens.plans import batches, checks, diagnostics, profiling, reports, validation
+from orderlens.plans import batches, checks, diagnostics, profiling, reports, retention, validation
+from orderlens.plans.dedup import build_deduplicated_facts
 from orderlens.plans.relations import Relations, publish_views
 from orderlens.session import checkpoint_dir, configure
 from orderlens.sinks.files import new_run_id
@@ -237,7 +239,8 @@ def check_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.check_summary(relations(spark, base_dir))
+    """Failures per declared check, kept as a table and returned from it."""
+    return _kept(spark, checks.check_summary(relations(spark, base_dir)), "check_summary")
 
 
 # --- profiling and diagnostics --------------------------------------------------
@@ -247,7 +250,8 @@ def raw_source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def malformed_json_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.malformed_json_quarantine(relations(spark, base_dir).raw)
+    """Raw rows with missing or unparseable JSON, set aside in a table and returned from it."""
+    return _kept(spark, profiling.malformed_json_quarantine(relations(spark, base_dir).raw), "quarantine")
 
 
 def item_log_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,6 +297,10 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/orderlens-runs"
 
 
+def _kept(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    return batches.stored(df, f"{output_root(spark)}/{name}/{new_run_id()}")
+
+
 def mart_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build, check and publish the marts; one manifest row per relation."""
     r = relations(spark, base_dir)
@@ -323,22 +331,24 @@ def mart_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- incremental and streaming ----------------------------------------------------
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/streams/{name}/{new_run_id()}"
+def _stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
+    """One folder per input folder and job, so that the next call goes on where the last one stopped."""
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/streams/{name}/{source}"
 
 
 def stream_purchase_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the raw purchase log into the staged purchase table (latest version per key)."""
-    return ingest_purchases(spark, base_dir, "purchase_logs.parquet", _stream_root(spark, "purchase_ingest"))
+    return ingest_purchases(spark, base_dir, "purchase_logs.parquet", _stream_root(spark, base_dir, "purchase_ingest"))
 
 
 def stream_item_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the raw item log into the staged item table (conflicting copies resolved)."""
-    return ingest_item_logs(spark, base_dir, "item_logs.parquet", _stream_root(spark, "item_log_ingest"))
+    return ingest_item_logs(spark, base_dir, "item_logs.parquet", _stream_root(spark, base_dir, "item_log_ingest"))
 
 
 def _follow(spark: SparkSession, base_dir: str, name: str, **kwargs) -> IncrementalPurchases:
-    root = _stream_root(spark, name)
+    root = _stream_root(spark, base_dir, name)
     engine = IncrementalPurchases(spark, f"{root}/state", **kwargs)
     engine.follow(base_dir, "purchase_logs.parquet", f"{root}/checkpoint")
     return engine
@@ -378,3 +388,14 @@ def published_relations(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_item_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: share of baskets holding the month's most frequent item."""
     return diagnostics.hot_item_share(relations(spark, base_dir).fct_purchase_items)
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers by month of first purchase, followed through the period."""
+    r = relations(spark, base_dir)
+    return retention.cohort_retention(r.fct_purchases, r.params)
+
+
+def rapid_repeat_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A second pair of facts without rapid-repeat candidates; returns the purchase fact."""
+    return build_deduplicated_facts(relations(spark, base_dir), f"{output_root(spark)}/dedup/{new_run_id()}")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.dates import wall_clock
+
 
 def scd2_versions(df: DataFrame, key: str, ts: str, tiebreak: str,
                   first_valid_from: dt.datetime = dt.datetime(1900, 1, 1)) -> DataFrame:
@@ -24,6 +26,6 @@ def scd2_versions(df: DataFrame, key: str, ts: str, tiebreak: str,
             .withColumn("valid_to_utc", F.lead(ts).over(w))
             .withColumn("valid_from_utc",
                         F.when(F.col("item_version_number") == 1,
-                               F.lit(first_valid_from).cast("timestamp_ntz"))
+                               wall_clock(first_valid_from))
                         .otherwise(F.col(ts)))
             .withColumn("is_current", F.col("valid_to_utc").isNull()))

@@ -15,102 +15,18 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import calendar_days_between, seconds_between
 
 
-def flag_rapid_repeats(df: DataFrame, group_cols: Sequence[str], ts: str, tiebreak: str,
-                       gap_seconds: int) -> DataFrame:
-    """Chain rows of a match group into runs separated by gaps over ``gap_seconds``.
-
-    Adds the previous row of the group (key, time), the gap in whole seconds,
-    each row's place in its run and the run's size.  A run starts at a row with
-    no predecessor or a gap above the threshold, so runs can last longer than
-    the threshold when repeats chain.  Rows are flagged, never removed.
-
-    All columns come from one ordering of the group: the run start of a row is
-    the latest start at or before it, and its run ends before the next start.
-    """
-    order = [F.col(ts), F.col(tiebreak)]
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    whole = Window.partitionBy(*group_cols)
-    rn, start, start_rn, next_start = "__rn", "__run_start", "__start_rn", "__next_start"
-    out = (df
-           .withColumn("previous_matching_purchase_key", F.lag(tiebreak).over(w))
-           .withColumn("previous_matching_purchase_time_utc", F.lag(ts).over(w))
-           .withColumn("seconds_since_matching_purchase",
-                       seconds_between(F.col("previous_matching_purchase_time_utc"), F.col(ts)))
-           .withColumn(rn, F.row_number().over(w))
-           .withColumn(start, F.col("previous_matching_purchase_time_utc").isNull()
-                       | (F.col("seconds_since_matching_purchase") > gap_seconds)))
-    out = (out
-           .withColumn(start_rn, F.max(F.when(F.col(start), F.col(rn))).over(upto))
-           .withColumn(next_start, F.coalesce(F.min(F.when(F.col(start), F.col(rn))).over(after),
-                                              F.count(F.lit(1)).over(whole) + 1)))
-    return (out
-            .withColumn("rapid_repeat_sequence_number", (F.col(rn) - F.col(start_rn) + 1).cast("bigint"))
-            .withColumn("rapid_repeat_group_size", (F.col(next_start) - F.col(start_rn)).cast("bigint"))
-            .withColumn("is_in_rapid_repeat_group", F.col("rapid_repeat_group_size") > 1)
-            .withColumn("is_rapid_repeat_candidate", F.col("rapid_repeat_sequence_number") > 1)
-            .drop(rn, start, start_rn, next_start))
-
-
-def number_customer_purchases(df: DataFrame, customer: str, ts: str, tiebreak: str) -> DataFrame:
-    """Per customer in ``(ts, tiebreak)`` order: purchase number, previous
-    purchase time, first/repeat flags and calendar days since the previous
-    purchase.  Rapid repeats count as purchases."""
-    w = Window.partitionBy(customer).orderBy(F.col(ts), F.col(tiebreak))
-    return (df
-            .withColumn("customer_purchase_number_in_period", F.row_number().over(w).cast("bigint"))
-            .withColumn("previous_customer_purchase_time_utc", F.lag(ts).over(w))
-            .withColumn("is_first_observed_purchase_in_period",
-                        F.col("customer_purchase_number_in_period") == 1)
-            .withColumn("is_repeat_purchase_in_period", F.col("customer_purchase_number_in_period") > 1)
-            .withColumn("days_since_previous_purchase",
-                        calendar_days_between(F.col("previous_customer_purchase_time_utc"), F.col(ts))))
-
-
-# --- skew-safe sequences ----------------------------------------------------------
-#
-# A window partitioned by customer sends all of one customer's rows to one
-# task.  When a single account (or one repeated order) holds a large share of
-# all rows, that task dominates the job.  Groups above a row threshold are
-# therefore routed to a two-level scan: windows run per (group, time bucket),
-# and what a bucket needs from earlier or later buckets of its group (row
-# offsets, the last row before it, the nearest run start) is computed on the
-# bucket level -- at most one row per group and bucket -- and joined back.
-# Results are identical to the single-window form.
-
-BUCKET = "__bucket"
-
-
-def hot_group_keys(source: DataFrame, key: str, min_hot_rows: int, max_hot_keys: int) -> DataFrame:
-    """Keys of ``source`` with more than ``max(min_hot_rows, total /
-    max_hot_keys)`` rows.
+# All of one customer's rows in one window partition would put a large account
+# in one task.  Every sequence is therefore scanned per calendar day: windows run
+# per group and day, and what a day needs from the days around it (how many rows
+# came before, the last of them, the nearest run start) is worked out with one row
+# per group and day and joined back.  A group has at most as many such rows as the
+# period has days.
 
-    At most ``max_hot_keys`` keys can qualify, so the result has a proven size
-    bound and may be broadcast; group sizes come from a partially aggregated
-    count, so a huge group is combined map-side before the shuffle.  Passing a
-    superset of the sequenced rows (for example the raw log, before
-    deduplication) only routes more groups to the bucketed scan, which gives
-    the same results.
-    """
-    total = source.select(F.count(F.lit(1))).scalar()
-    threshold = F.greatest(F.lit(min_hot_rows), F.ceil(total / F.lit(max_hot_keys)))
-    return (source.groupBy(F.col(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") > threshold).select("__hot_key"))
-
-
-def split_hot_groups(rows: DataFrame, key: str, hot_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into (cold, hot) by membership of ``key`` (NULL-safe) in
-    the bounded ``hot_keys`` list, which is broadcast."""
-    marked = hot_keys.select("__hot_key", F.lit(True).alias("__hot"))
-    flagged = rows.join(F.broadcast(marked), rows[key].eqNullSafe(marked["__hot_key"]), "left") \
-        .drop("__hot_key")
-    return (flagged.where(F.col("__hot").isNull()).drop("__hot"),
-            flagged.where(F.col("__hot")).drop("__hot"))
+BUCKET = "__day"
 
 
-def _with_bucket(df: DataFrame, ts: str, bucket: str) -> DataFrame:
-    return df.withColumn(BUCKET, F.date_trunc(bucket, F.col(ts)).cast("timestamp_ntz"))
+def _with_bucket(df: DataFrame, ts: str) -> DataFrame:
+    return df.withColumn(BUCKET, F.to_date(ts))
 
 
 def _join_bucket_stats(rows: DataFrame, stats: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -125,12 +41,11 @@ def _bucket_keys(group_cols: Sequence[str]) -> list:
     return [F.col(c).alias(f"__s{i}") for i, c in enumerate(group_cols)] + [F.col(BUCKET).alias("__s_bucket")]
 
 
-def number_customer_purchases_bucketed(df: DataFrame, customer: str, ts: str, tiebreak: str,
-                                       bucket: str = "hour") -> DataFrame:
-    """:func:`number_customer_purchases` for very large customers, scanned in
-    time buckets: local numbering per (customer, bucket) plus the number of
-    the customer's rows in earlier buckets."""
-    df = _with_bucket(df, ts, bucket)
+def number_customer_purchases(df: DataFrame, customer: str, ts: str, tiebreak: str) -> DataFrame:
+    """Per customer in ``(ts, tiebreak)`` order: purchase number, previous
+    purchase time, first/repeat flags and calendar days since the previous
+    purchase.  Rapid repeats count as purchases."""
+    df = _with_bucket(df, ts)
     local_w = Window.partitionBy(customer, BUCKET).orderBy(F.col(ts), F.col(tiebreak))
     local = (df.withColumn("__lrn", F.row_number().over(local_w))
              .withColumn("__lprev", F.lag(ts).over(local_w)))
@@ -152,59 +67,77 @@ def number_customer_purchases_bucketed(df: DataFrame, customer: str, ts: str, ti
             .drop(BUCKET, "__lrn", "__lprev", "__n", "__last_ts", "__offset", "__prev_last_ts"))
 
 
-def flag_rapid_repeats_bucketed(df: DataFrame, group_cols: Sequence[str], ts: str, tiebreak: str,
-                                gap_seconds: int, bucket: str = "hour") -> DataFrame:
-    """:func:`flag_rapid_repeats` for very large match groups, scanned in
-    time buckets.
+def with_neighbours(df: DataFrame, group_cols: Sequence[str], ts: str, tiebreak: str) -> DataFrame:
+    """Number the rows of each match group and add the row before (key, time) and
+    the time of the row after, whichever days they are on; expects the day column."""
+    s_group = [f"__s{i}" for i in range(len(group_cols))]
+    order = [F.col(ts), F.col(tiebreak)]
+    day = Window.partitionBy(*group_cols, BUCKET).orderBy(*order)
+    local = (df.withColumn("__lrn", F.row_number().over(day))
+             .withColumn("__lprev", F.lag(F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k"))).over(day))
+             .withColumn("__lnext_ts", F.lead(ts).over(day)))
+    days = Window.partitionBy(*s_group).orderBy("__s_bucket")
+    stats = (df.groupBy(*_bucket_keys(group_cols))
+             .agg(F.count(F.lit(1)).alias("__n"), F.min(ts).alias("__first"),
+                  F.max(F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k"))).alias("__last"))
+             .withColumn("__offset", F.coalesce(F.sum("__n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("__prev_last", F.lag("__last").over(days))
+             .withColumn("__next_first", F.lead("__first").over(days))
+             .drop("__n", "__first", "__last"))
+    prev = F.when(F.col("__lrn") == 1, F.col("__prev_last")).otherwise(F.col("__lprev"))
+    return (_join_bucket_stats(local, stats, group_cols)
+            .withColumn("__rn", F.col("__offset") + F.col("__lrn"))
+            .withColumn("previous_matching_purchase_key", prev["k"])
+            .withColumn("previous_matching_purchase_time_utc", prev["t"])
+            .withColumn("next_matching_purchase_time_utc", F.coalesce("__lnext_ts", "__next_first"))
+            .withColumn("seconds_since_matching_purchase",
+                        seconds_between(F.col("previous_matching_purchase_time_utc"), F.col(ts)))
+            .drop("__lrn", "__lprev", "__lnext_ts", "__offset", "__prev_last", "__next_first"))
+
+
+def flag_rapid_repeats(df: DataFrame, group_cols: Sequence[str], ts: str, tiebreak: str,
+                       gap_seconds: int) -> DataFrame:
+    """Chain rows of a match group into runs separated by gaps over ``gap_seconds``.
+
+    Adds the neighbouring rows of the group, the gap to the one before in whole
+    seconds, each row's place in its run, the run's size and its first row's key.  A run starts at a
+    row with no predecessor or a gap above the threshold, so runs can last longer
+    than the threshold when repeats chain.  Rows are flagged, never removed.
 
-    Pass 1 numbers rows and finds each row's predecessor (the last row of the
-    nearest earlier bucket for a bucket's first row).  Pass 2 finds, for each
-    row, the latest run start at or before it and the next run start after it,
-    carrying them across buckets on the bucket level.
+    A run reaches from the latest start at or before a row to the row before the
+    next start.  The latter is found reading backwards, so that a group takes one
+    step per row either way.
     """
-    df = _with_bucket(df, ts, bucket)
-    parts = list(group_cols) + [BUCKET]
-    order = [F.col(ts), F.col(tiebreak)]
-    local_w = Window.partitionBy(*parts).orderBy(*order)
-    local = (df.withColumn("__lrn", F.row_number().over(local_w))
-             .withColumn("__lprev_key", F.lag(tiebreak).over(local_w))
-             .withColumn("__lprev_ts", F.lag(ts).over(local_w)))
     s_group = [f"__s{i}" for i in range(len(group_cols))]
-    bw = Window.partitionBy(*s_group).orderBy("__s_bucket")
-    stats = (df.groupBy(*_bucket_keys(group_cols))
-             .agg(F.count(F.lit(1)).alias("__n"), F.max(F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k")))
-                  .alias("__last"))
-             .withColumn("__offset", F.coalesce(F.sum("__n").over(bw.rowsBetween(Window.unboundedPreceding, -1)),
-                                                F.lit(0)))
-             .withColumn("__prev_last", F.lag("__last").over(bw))
-             .withColumn("__total", F.sum("__n").over(Window.partitionBy(*s_group)))
-             .drop("__n", "__last"))
-    j = _join_bucket_stats(local, stats, group_cols)
-    first_in_bucket = F.col("__lrn") == 1
-    j = (j.withColumn("__rn", F.col("__offset") + F.col("__lrn"))
-         .withColumn("previous_matching_purchase_key",
-                     F.when(first_in_bucket, F.col("__prev_last.k")).otherwise(F.col("__lprev_key")))
-         .withColumn("previous_matching_purchase_time_utc",
-                     F.when(first_in_bucket, F.col("__prev_last.t")).otherwise(F.col("__lprev_ts")))
-         .withColumn("seconds_since_matching_purchase",
-                     seconds_between(F.col("previous_matching_purchase_time_utc"), F.col(ts)))
-         .withColumn("__start", F.col("previous_matching_purchase_time_utc").isNull()
-                     | (F.col("seconds_since_matching_purchase") > gap_seconds))
-         .drop("__lrn", "__lprev_key", "__lprev_ts", "__offset", "__prev_last"))
-    start_rn = F.when(F.col("__start"), F.col("__rn"))
-    j = (j.withColumn("__lstart", F.max(start_rn).over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
-         .withColumn("__lnext", F.min(start_rn).over(local_w.rowsBetween(1, Window.unboundedFollowing))))
-    stats2 = (j.groupBy(*_bucket_keys(group_cols))
-              .agg(F.max(start_rn).alias("__bmax"), F.min(start_rn).alias("__bmin"), F.max("__total").alias("__gt"))
-              .withColumn("__carry_start", F.max("__bmax").over(bw.rowsBetween(Window.unboundedPreceding, -1)))
-              .withColumn("__carry_next", F.min("__bmin").over(bw.rowsBetween(1, Window.unboundedFollowing)))
-              .drop("__bmax", "__bmin"))
-    j = _join_bucket_stats(j, stats2, group_cols)
-    first = F.coalesce(F.col("__lstart"), F.col("__carry_start"))
-    nxt = F.coalesce(F.col("__lnext"), F.col("__carry_next"), F.col("__gt") + 1)
-    return (j.withColumn("rapid_repeat_sequence_number", (F.col("__rn") - first + 1).cast("bigint"))
-            .withColumn("rapid_repeat_group_size", (nxt - first).cast("bigint"))
+    order = [F.col(ts), F.col(tiebreak)]
+    before = Window.unboundedPreceding
+    j = with_neighbours(_with_bucket(df, ts), group_cols, ts, tiebreak)
+    is_start = (F.col("previous_matching_purchase_time_utc").isNull()
+                | (F.col("seconds_since_matching_purchase") > gap_seconds))
+    is_end = F.col("next_matching_purchase_time_utc").isNull() | (
+        seconds_between(F.col(ts), F.col("next_matching_purchase_time_utc")) > gap_seconds)
+    day = Window.partitionBy(*group_cols, BUCKET)
+    j = (j.withColumn("__start", F.when(is_start, F.struct(F.col("__rn").alias("n"), F.col(tiebreak).alias("k")))).withColumn("__end", F.when(is_end, F.col("__rn")))
+         .withColumn("__lstart", F.max("__start").over(day.orderBy(*order).rowsBetween(before, 0)))
+         .withColumn("__lend", F.min("__end").over(day.orderBy(*[c.desc() for c in order]).rowsBetween(before, 0))))
+    days = Window.partitionBy(*s_group)
+    stats = (j.groupBy(*_bucket_keys(group_cols)).agg(F.max("__start").alias("__bmax"), F.min("__end").alias("__bmin"))
+             .withColumn("__earlier", F.max("__bmax").over(days.orderBy("__s_bucket").rowsBetween(before, -1)))
+             .withColumn("__later", F.min("__bmin").over(days.orderBy(F.desc("__s_bucket")).rowsBetween(before, -1)))
+             .drop("__bmax", "__bmin"))
+    first, last = F.coalesce("__lstart", "__earlier"), F.coalesce("__lend", "__later")
+    return (_join_bucket_stats(j, stats, group_cols)
+            .withColumn("rapid_repeat_sequence_number", (F.col("__rn") - first["n"] + 1).cast("bigint"))
+            .withColumn("rapid_repeat_group_size", (last - first["n"] + 1).cast("bigint"))
+            .withColumn("rapid_repeat_first_purchase_key", first["k"])
             .withColumn("is_in_rapid_repeat_group", F.col("rapid_repeat_group_size") > 1)
             .withColumn("is_rapid_repeat_candidate", F.col("rapid_repeat_sequence_number") > 1)
-            .drop(BUCKET, "__rn", "__start", "__lstart", "__lnext", "__total", "__gt", "__carry_start",
-                  "__carry_next"))
+            .drop(BUCKET, "__rn", "__start", "__end", "__lstart", "__lend", "__earlier", "__later",
+                  "next_matching_purchase_time_utc"))
+
+
+def matching_gaps(df: DataFrame, group_cols: Sequence[str], ts: str, tiebreak: str) -> DataFrame:
+    """Whole seconds to the match group's row before (``__gap``) and after (``__next_gap``)."""
+    return with_neighbours(_with_bucket(df, ts), group_cols, ts, tiebreak).select(
+        F.col("seconds_since_matching_purchase").alias("__gap"),
+        seconds_between(F.col(ts), F.col("next_matching_purchase_time_utc")).alias("__next_gap"))

@@ -1,8 +1,12 @@
-"""Point-in-time and interval joins against dimension-sized tables.
-
-Both joins keep the key equality as a top-level conjunct, so Spark plans a hash
-or sort-merge join on the key and evaluates the time range as a residual
-condition; no cartesian product is formed.
+"""Joins of skewed facts against tables keyed by item: point in time, interval and plain.
+
+A popular item is on a large share of all lines, so a join on the item key alone
+would put those lines in one task.  Every join here also matches on a part
+number: a fact gets one from a hash of its own columns, and the other side
+holds each row once per part.  Two such joins in a row need one shuffle.  The
+key equality stays a top-level condition and a time range is checked on the
+pairs it gives, so no cartesian product is formed; Spark still broadcasts the
+other side where it measures it as small.
 """
 
 from __future__ import annotations
@@ -10,17 +14,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Tasks over which the facts of one key are spread.
+PARTS = 16
 
-def broadcast_if_bounded(df: DataFrame, row_bound: int, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when ``row_bound`` -- a proven upper bound on
-    its row count, such as the row count of the source it is derived from by
-    filtering and deduplication -- is at most ``max_rows``.
 
-    Above the bound the join shuffles on its key and adaptive execution splits
-    skewed partitions of the large side (or still broadcasts at run time if
-    the measured size turns out small).
-    """
-    return F.broadcast(df) if row_bound <= max_rows else df
+def with_part(facts: DataFrame, *spread_by: str) -> DataFrame:
+    """Number each fact's part in ``__part``."""
+    return facts.withColumn("__part", F.pmod(F.xxhash64(*spread_by), F.lit(PARTS)).cast("int"))
+
+
+def _in_every_part(df: DataFrame) -> DataFrame:
+    return df.withColumn("__in_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
+def join_by_part(facts: DataFrame, other: DataFrame, key: str, other_key: str, how: str = "left",
+                 also: Column | None = None) -> DataFrame:
+    """Join facts numbered by :func:`with_part` on ``key``; the part stays, the other key goes."""
+    other = _in_every_part(other)
+    cond = (facts[key] == other[other_key]) & (facts["__part"] == other["__in_part"])
+    joined = facts.join(other, cond if also is None else cond & also, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(other_key, "__in_part")
 
 
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, ts: Column,
@@ -31,10 +44,8 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, ts: Column,
     ``versions`` must name its key column ``__v_key``; facts without a
     matching version keep NULLs.
     """
-    v = versions
-    cond = ((facts[key] == v["__v_key"]) & (v[valid_from] <= ts)
-            & (v[valid_to].isNull() | (ts < v[valid_to])))
-    return facts.join(v, cond, "left").drop("__v_key")
+    in_force = (F.col(valid_from) <= ts) & (F.col(valid_to).isNull() | (ts < F.col(valid_to)))
+    return join_by_part(facts, versions, key, "__v_key", also=in_force)
 
 
 def join_intervals(facts: DataFrame, intervals: DataFrame, key: str, day: Column,
@@ -43,6 +54,4 @@ def join_intervals(facts: DataFrame, intervals: DataFrame, key: str, day: Column
     ``start <= day < end``.  A NULL end never matches; overlapping intervals
     repeat the fact.  ``intervals`` must name its key column ``__i_key``.
     """
-    iv = intervals
-    cond = (facts[key] == iv["__i_key"]) & (iv[start] <= day) & (day < iv[end])
-    return facts.join(iv, cond, "left").drop("__i_key")
+    return join_by_part(facts, intervals, key, "__i_key", also=(F.col(start) <= day) & (day < F.col(end)))

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -22,7 +21,6 @@ from orderlens.config import Params
 from orderlens.plans import checks, reports, validation
 from orderlens.plans.marts import DIM_ITEM_VERSIONS_COLUMNS, FCT_PURCHASE_ITEMS_COLUMNS, FCT_PURCHASES_COLUMNS
 from orderlens.plans.relations import RELATION_NAMES, Relations
-from orderlens.session import checkpoint_dir
 from orderlens.sinks.files import new_run_id, read_csv, write_csv, write_json
 from orderlens.sources.raw import RawTables
 
@@ -52,15 +50,18 @@ class MartRun:
         return f"{self.path}/{name}"
 
 
-def _checkpointed(rel: Relations) -> Relations:
-    """Cut lineage after the two expensive shared steps (staged purchases and
-    classified purchases) with reliable checkpoints in the cluster's shared
-    checkpoint folder, so each is computed once however many relations,
-    checks and counts reuse it, and a lost executor does not recompute them."""
-    stg = rel.stg_purchase_logs.checkpoint()
-    rel = rel.replace(stg_purchase_logs=stg)
-    classified = rel.int_purchases_classified.checkpoint()
-    return rel.replace(stg_purchase_logs=stg, int_purchases_classified=classified)
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new folder and read it back, so that what follows
+    reads only the columns it needs and nothing is computed twice."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _with_shared_steps(rel: Relations, folder: str) -> Relations:
+    """Store the two expensive steps that many relations and checks reuse."""
+    rel = rel.replace(stg_purchase_logs=stored(rel.stg_purchase_logs, f"{folder}/stg_purchase_logs"))
+    return rel.replace(stg_purchase_logs=rel.stg_purchase_logs, int_purchases_classified=stored(
+        rel.int_purchases_classified, f"{folder}/int_purchases_classified"))
 
 
 def read_mart(spark: SparkSession, run: MartRun, name: str) -> DataFrame:
@@ -80,28 +81,23 @@ def build_marts(spark: SparkSession, raw: RawTables, output_root: str,
     order month), run every declared check, keep its summary, and publish the
     run.  Returns the manifest (one row per relation: row count and failing
     checks), the relation graph over the stored marts, and the run."""
-    checkpoint_dir(spark)
     run = MartRun(output_root, new_run_id())
-    rel = _checkpointed(Relations(raw, params))
+    rel = _with_shared_steps(Relations(raw, params), f"{run.path}/_steps")
     for name, cols in MART_COLUMNS.items():
         writer = rel.relation(name).select(*cols).write.mode("errorifexists")
         if name in PARTITIONED:
             writer = writer.partitionBy(PARTITIONED[name])
         writer.parquet(run.mart_path(name))
-    stored = stored_relations(spark, rel, run)
-    # The all-date basket lines feed the row counts and eight checks; keep
-    # them for the duration of the checks instead of re-deriving them.
-    lines = stored.int_purchase_items.persist(StorageLevel.MEMORY_AND_DISK)
-    enriched = stored.int_purchase_items_enriched.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = stored.replace(stg_purchase_logs=stored.stg_purchase_logs,
-                            int_purchases_classified=stored.int_purchases_classified,
-                            int_purchase_items=lines, int_purchase_items_enriched=enriched,
-                            **{name: stored.relation(name) for name in MART_COLUMNS})
-    # Row counts first: this also fills the cache of the basket lines, which
-    # the checks then read instead of computing them side by side.
-    counts = spark.createDataFrame([(name, stored.relation(name).count()) for name in RELATION_NAMES],
+    built = stored_relations(spark, rel, run)
+    # The all-date basket lines feed the row counts and eight checks.
+    lines = stored(built.int_purchase_items, f"{run.path}/_steps/int_purchase_items")
+    shared = {**{name: built.relation(name) for name in ("stg_purchase_logs", "int_purchases_classified", *MART_COLUMNS)},
+              "int_purchase_items": lines}
+    enriched = stored(rel.replace(**shared).int_purchase_items_enriched, f"{run.path}/_steps/int_purchase_items_enriched")
+    built = rel.replace(**shared, int_purchase_items_enriched=enriched)
+    counts = spark.createDataFrame([(name, built.relation(name).count()) for name in RELATION_NAMES],
                                    "relation string, row_count bigint")
-    checks.check_summary(stored).write.mode("errorifexists").parquet(f"{run.path}/check_summary")
+    checks.check_summary(built).write.mode("errorifexists").parquet(f"{run.path}/check_summary")
     summary = spark.read.parquet(f"{run.path}/check_summary")
     failing = (summary.where(F.col("failures") > 0).groupBy("relation")
                .agg(F.count(F.lit(1)).alias("failing_checks")))
@@ -109,8 +105,6 @@ def build_marts(spark: SparkSession, raw: RawTables, output_root: str,
                 .select("relation", "row_count",
                         F.coalesce("failing_checks", F.lit(0)).cast("bigint").alias("failing_checks")))
     manifest.coalesce(1).write.mode("errorifexists").json(f"{run.path}/_manifest")
-    lines.unpersist()
-    enriched.unpersist()
     published = spark.read.schema(MANIFEST_SCHEMA).json(f"{run.path}/_manifest")
     return published, stored_relations(spark, rel, run), run
 
@@ -130,23 +124,23 @@ def latest_run(spark: SparkSession, output_root: str) -> MartRun:
 
 def report_builders(rel: Relations) -> dict[str, Callable[[], DataFrame]]:
     """The 22 analysis reports over a relation graph, by name."""
-    P, I, C, p = rel.fct_purchases, rel.fct_purchase_items, rel.current_items, rel.params
+    P, I, p = rel.fct_purchases, rel.fct_purchase_items, rel.params
     return {
         "purchase_overview": lambda: reports.purchase_overview(P),
         "item_overview": lambda: reports.item_overview(I),
         "monthly_overview": lambda: reports.monthly_overview(P),
         "category_summary": lambda: reports.category_summary(I),
-        "category_growth": lambda: reports.category_growth(I, C, p),
-        "star_products": lambda: reports.star_products(I, C, p),
+        "category_growth": lambda: reports.category_growth(I, rel.current_items, p),
+        "star_products": lambda: reports.star_products(I, rel.current_items, p),
         "product_growth_drivers": lambda: reports.product_growth_drivers(I, p),
-        "product_pairs": lambda: reports.product_pairs(I, P, C, p),
-        "product_pairs_clean": lambda: reports.product_pairs_clean(I, P, C, p),
+        "product_pairs": lambda: reports.product_pairs(I, P, rel.current_items, p),
+        "product_pairs_clean": lambda: reports.product_pairs_clean(I, P, rel.current_items, p),
         "category_monthly": lambda: reports.category_monthly(I),
         "category_by_weekday": lambda: reports.category_by_weekday(I),
         "category_by_hour": lambda: reports.category_by_hour(I),
         "first_promo_summary": lambda: reports.first_promo_summary(P, I, p),
         "first_promo_monthly": lambda: reports.first_promo_monthly(P, I, p),
-        "first_promo_products": lambda: reports.first_promo_products(P, I, C, p),
+        "first_promo_products": lambda: reports.first_promo_products(P, I, rel.current_items, p),
         "first_promo_types": lambda: reports.first_promo_types(P, I, p),
         "promo_first_followup": lambda: reports.promo_first_followup(I),
         "sensitivity_overall": lambda: reports.sensitivity_overall(P, I),
@@ -172,26 +166,44 @@ def validation_builders(rel: Relations) -> dict[str, Callable[[], DataFrame]]:
 BATCH_SCHEMA_FIELDS = [StructField("row_count", LongType()), StructField("columns", StringType())]
 
 
+REPORT_LOG_SCHEMA = "report string, status string, row_count bigint, error string"
+
+
 def run_reports(spark: SparkSession, rel: Relations, out_dir: str) -> DataFrame:
-    """Write every report as CSV with a header and as JSON records; a report
-    that fails is recorded with a NULL row count and the others still run.
-    Returns the manifest (report, row_count, columns), also written as JSON."""
-    entries = []
+    """Write every report as CSV with a header and as JSON records.
+
+    A report is computed once, and before any of it is written, so one that
+    fails leaves nothing behind; the others still run.  Returns the manifest
+    (report, row_count, columns; NULLs for a failed report), also written as
+    JSON.  Next to it ``_log`` keeps each report's status and error text.
+    """
+    entries, log = [], []
     for name, build in report_builders(rel).items():
+        df = None
         try:
-            df = build()
+            df = build().persist()
+            count = df.count()
             write_csv(df, f"{out_dir}/{name}/csv")
             write_json(df, f"{out_dir}/{name}/json")
-            count = read_csv(spark, f"{out_dir}/{name}/csv", df.schema).count()
             entries.append((name, count, ",".join(df.columns)))
-        except Exception:  # a failed report is recorded, the batch goes on
+            log.append((name, "ok", count, None))
+        except Exception as error:  # recorded, and the batch goes on
             entries.append((name, None, None))
+            log.append((name, "failed", None, str(error).strip() or type(error).__name__))
+        if df is not None:
+            df.unpersist()
     schema = StructType([StructField("report", StringType()), *BATCH_SCHEMA_FIELDS])
     manifest = spark.createDataFrame(entries, schema)
+    stored(spark.createDataFrame(log, REPORT_LOG_SCHEMA).coalesce(1), f"{out_dir}/_log")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/_manifest")
     return spark.read.schema(schema).json(f"{out_dir}/_manifest")
 
 
+def read_report_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Status, row count and error of every report of a batch."""
+    return spark.read.schema(REPORT_LOG_SCHEMA).parquet(f"{out_dir}/_log")
+
+
 def run_validation(spark: SparkSession, rel: Relations, out_dir: str) -> DataFrame:
     """Evaluate the four validation queries, stopping at the first failure
     before anything is written; then write each as JSON and the manifest."""

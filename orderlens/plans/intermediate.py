@@ -7,19 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import Params
+from orderlens.functions.dates import wall_clock
 from orderlens.functions.jsontext import json_signature, parse_json_text
 from orderlens.functions.keys import surrogate_key
 from orderlens.operators.basket import merged_basket_entries
 from orderlens.operators.history import scd2_versions
-from orderlens.operators.sequence import (
-    flag_rapid_repeats,
-    flag_rapid_repeats_bucketed,
-    number_customer_purchases,
-    hot_group_keys,
-    number_customer_purchases_bucketed,
-    split_hot_groups,
-)
-from orderlens.operators.temporal import join_as_of, join_intervals
+from orderlens.operators.sequence import flag_rapid_repeats, number_customer_purchases
+from orderlens.operators.temporal import join_as_of, join_intervals, with_part
 
 MATCH_COLUMNS = ["customer_key", "total_basket_value", "service_fee", "courier_base_fee",
                  "delivery_distance_line_meters", "__basket_signature"]
@@ -68,9 +62,7 @@ def enrich_purchase_items(items: DataFrame, versions: DataFrame, promos: DataFra
     """Attach the item version and every promotion in force at purchase time,
     and price the line exactly (rounded half away from zero to 4 places).
 
-    ``versions`` and ``promos`` are dimension-sized; the caller marks them for
-    broadcast when their size is proven small, so the item-skewed lines are
-    never shuffled by item key.
+    The lines of one item are spread over several tasks for both joins.
     """
     v = versions.select(
         F.col("item_key").alias("__v_key"), "valid_from_utc", "valid_to_utc", "item_version_key",
@@ -79,7 +71,7 @@ def enrich_purchase_items(items: DataFrame, versions: DataFrame, promos: DataFra
     p = promos.select(F.col("item_key").alias("__i_key"), "promo_start_date", "promo_end_date",
                       "promo_type", "discount_percentage")
     ts = F.col("time_order_received_utc")
-    lines = join_as_of(items, v, "item_key", ts)
+    lines = join_as_of(with_part(items, "purchase_item_key"), v, "item_key", ts)
     lines = join_intervals(lines, p, "item_key", F.to_date(ts), "promo_start_date", "promo_end_date")
     before = F.col("unit_base_price") * F.col("item_count").cast("decimal(20,0)")
     keep = F.lit(1) - F.coalesce(F.col("discount_percentage"), F.lit(0).cast("decimal(5,2)")) / F.lit(100)
@@ -106,38 +98,21 @@ CLASSIFIED_COLUMNS = [
 
 def in_period(df: DataFrame, ts: str, params: Params) -> DataFrame:
     """Rows with ``start <= ts < end`` (half-open analysis period)."""
-    return df.where((F.col(ts) >= F.lit(params.period_start_ts).cast("timestamp_ntz"))
-                    & (F.col(ts) < F.lit(params.period_end_ts).cast("timestamp_ntz")))
+    return df.where((F.col(ts) >= wall_clock(params.period_start))
+                    & (F.col(ts) < wall_clock(params.period_end)))
 
 
 def classify_purchases(stg_purchases: DataFrame, params: Params = Params(),
-                       gap_seconds: int | None = None, hot_source: DataFrame | None = None) -> DataFrame:
-    """Period purchases with rapid-repeat flags and each customer's sequence.
+                       gap_seconds: int | None = None, also: tuple[str, ...] = ()) -> DataFrame:
+    """Period purchases with rapid-repeat flags and each customer's sequence;
+    ``also`` names further columns of :func:`flag_rapid_repeats` to keep.
 
     The period filter runs after staging (so superseded versions never leak in)
     and before the windows (so sequences restart at the period start).
-
-    Customers are split by size.  For ordinary customers the customer window
-    runs first and the match-group window (whose key contains the customer)
-    reuses its shuffle.  Very large customers are scanned in time buckets, so
-    no single task holds one account's whole history; both routes give the
-    same result.  Hot customers are counted on ``hot_source`` (a superset of
-    the rows, such as the raw log's customer column, cheap to scan); the
-    bucketed branch is planned only when there is one.
     """
     gap = params.repeat_gap_seconds if gap_seconds is None else gap_seconds
     rows = in_period(stg_purchases, "time_order_received_utc", params).withColumn(
         "__basket_signature", json_signature(parse_json_text(F.col("item_basket_description_raw"))))
     ts, key = "time_order_received_utc", "purchase_key"
-    source = rows if hot_source is None else hot_source.select("customer_key")
-    hot_keys = hot_group_keys(source, "customer_key", params.hot_group_rows, params.max_hot_keys)
-    if hot_keys.isEmpty():
-        cold = flag_rapid_repeats(number_customer_purchases(rows, "customer_key", ts, key),
-                                  MATCH_COLUMNS, ts, key, gap)
-        return cold.select(*CLASSIFIED_COLUMNS)
-    cold, hot = split_hot_groups(rows, "customer_key", hot_keys)
-    cold = flag_rapid_repeats(number_customer_purchases(cold, "customer_key", ts, key), MATCH_COLUMNS, ts, key, gap)
-    hot = flag_rapid_repeats_bucketed(
-        number_customer_purchases_bucketed(hot, "customer_key", ts, key, params.hot_bucket),
-        MATCH_COLUMNS, ts, key, gap, params.hot_bucket)
-    return cold.select(*CLASSIFIED_COLUMNS).unionByName(hot.select(*CLASSIFIED_COLUMNS))
+    numbered = number_customer_purchases(rows, "customer_key", ts, key)
+    return flag_rapid_repeats(numbered, MATCH_COLUMNS, ts, key, gap).select(*CLASSIFIED_COLUMNS, *also)

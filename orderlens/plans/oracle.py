@@ -1,28 +1,24 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return.
+"""Reference SQL (DuckDB dialect) stating what reports and checks return.
 
-``sql/relations.sql`` restates the relation chain as common table
-expressions over the raw tables; each other ``sql/<query>.sql`` is the final
-statement of one query over those relations.  The statements are independent
-restatements used to test the Spark plans, not part of them.
+Each ``sql/<query>.sql`` states one query over the raw tables and the library's
+relations, under their own names.  The statements are used to test the Spark
+plans and are not part of them.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).resolve().parent / "sql"
+RELATION = re.compile(r"\b(?:stg|int|fct|dim)_[a-z_]+|\bcurrent_items\b")
 
 
-def _compose(relations: str, body: str) -> str:
-    body = body.strip()
-    if body[:4].upper() == "WITH":
-        return f"WITH {relations.strip()},\n{body[4:].lstrip()}"
-    return f"WITH {relations.strip()}\n{body}"
+def reference_sql() -> dict[str, str]:
+    """The statement of each query that has one."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
 
-def reference_sql() -> dict[str, str]:
-    """Full DuckDB statements per query name, over views named
-    ``purchase_logs``, ``item_logs`` and ``promos``."""
-    relations = (SQL_DIR / "relations.sql").read_text()
-    return {p.stem: _compose(relations, p.read_text())
-            for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != "relations"}
+def raw_table_sql() -> dict[str, str]:
+    """The statements that read only the raw tables."""
+    return {name: sql for name, sql in reference_sql().items() if not RELATION.search(sql)}

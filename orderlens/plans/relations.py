@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from orderlens.config import Params
 from orderlens.plans import intermediate, marts, staging
-from orderlens.operators.temporal import broadcast_if_bounded
 from orderlens.sources.raw import RawTables
 
 
@@ -23,20 +22,6 @@ class Relations:
         self.raw = raw
         self.params = params
 
-    @cached_property
-    def item_log_rows(self) -> int:
-        """Row count of the raw item log: an upper bound on every item
-        dimension derived from it (staged snapshots, versions, current items)."""
-        return self.raw.item_logs.count()
-
-    @cached_property
-    def promo_rows(self) -> int:
-        """Row count of the raw promotions: the size of the staged promotions."""
-        return self.raw.promos.count()
-
-    def _item_dimension(self, df: DataFrame) -> DataFrame:
-        return broadcast_if_bounded(df, self.item_log_rows, self.params.broadcast_max_rows)
-
     @cached_property
     def stg_purchase_logs(self) -> DataFrame:
         return staging.stage_purchases(self.raw.purchase_logs)
@@ -59,13 +44,12 @@ class Relations:
 
     @cached_property
     def int_purchase_items_enriched(self) -> DataFrame:
-        return intermediate.enrich_purchase_items(self.int_purchase_items, self._item_dimension(self.int_item_versions),
-                                                  self._promotions(), self.params)
+        return intermediate.enrich_purchase_items(self.int_purchase_items, self.int_item_versions,
+                                                  self.stg_promos, self.params)
 
     @cached_property
     def int_purchases_classified(self) -> DataFrame:
-        return intermediate.classify_purchases(self.stg_purchase_logs, self.params,
-                                               hot_source=self.raw.purchase_logs)
+        return intermediate.classify_purchases(self.stg_purchase_logs, self.params)
 
     @cached_property
     def fct_purchases(self) -> DataFrame:
@@ -75,8 +59,8 @@ class Relations:
     def fct_purchase_items(self) -> DataFrame:
         lines = intermediate.purchase_items(self.int_purchases_classified,
                                             carry=tuple(marts.PURCHASE_FLAG_COLUMNS))
-        enriched = intermediate.enrich_purchase_items(lines, self._item_dimension(self.int_item_versions),
-                                                      self._promotions(), self.params)
+        enriched = intermediate.enrich_purchase_items(lines, self.int_item_versions,
+                                                      self.stg_promos, self.params)
         return marts.purchase_items_fact(enriched)
 
     @cached_property
@@ -85,11 +69,8 @@ class Relations:
 
     @cached_property
     def current_items(self) -> DataFrame:
-        """Current item rows, marked for broadcast when the item log is small."""
-        return self._item_dimension(marts.current_items(self.dim_item_versions))
-
-    def _promotions(self) -> DataFrame:
-        return broadcast_if_bounded(self.stg_promos, self.promo_rows, self.params.broadcast_max_rows)
+        """Current item rows."""
+        return marts.current_items(self.dim_item_versions)
 
     def relation(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -2,8 +2,9 @@
 
 Inputs are the purchase fact ``purchases``, the purchase-item fact ``items``
 and ``current``, the current rows of the item dimension.  Every report is a
-grouped aggregate with map-side partial aggregation; labels are attached after
-aggregating, through joins against the (item-sized) current-item table.
+grouped aggregate with map-side partial aggregation.  Labels of items are
+attached after aggregating; only the comparison by current category needs them
+on every line, and spreads a popular item's lines for it.
 Ratios are exact and rounded half away from zero; see
 :mod:`orderlens.functions.numeric`.
 """
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from orderlens.config import Params
 from orderlens.functions.numeric import as_decimal, mean, percent, ratio, rounded
-from orderlens.operators.basket import basket_sets, item_basket_counts, pair_counts
+from orderlens.operators.basket import basket_sets, item_basket_counts, keep_items, pair_counts
 from orderlens.operators.cohort import customer_summary, returned_within
 from orderlens.operators.compare import change_pct, pivot_periods
+from orderlens.operators.temporal import join_by_part, with_part
 from orderlens.operators.metrics import (
     category_label,
     demand,
@@ -31,8 +33,7 @@ from orderlens.operators.metrics import (
 
 
 def _labels(current: DataFrame, **renames: str) -> DataFrame:
-    """Current name/category per item key, renamed.  ``current`` carries a
-    broadcast mark when the item dimension is proven small."""
+    """Current name/category per item key, renamed."""
     cols = [F.col("item_key").alias("__label_key")]
     cols += [F.col(src).alias(dst) for dst, src in renames.items()]
     return current.select(*cols)
@@ -133,7 +134,8 @@ CATEGORY_GROWTH_COLUMNS = [
 
 def category_growth(items: DataFrame, current: DataFrame, params: Params = Params()) -> DataFrame:
     """Q1 against Q4 demand per *current* category label."""
-    rows = with_current_labels(quarter_rows(items, params), current, params, __current_category="item_category")
+    rows = join_by_part(with_part(quarter_rows(items, params), "purchase_key"),
+                        _labels(current, __current_category="item_category"), "item_key", "__label_key")
     per_quarter = (rows.groupBy(F.coalesce(F.col("__current_category"), F.lit("Unknown")).alias("item_category"),
                                 "__quarter")
                    .agg(*demand(), units_where(F.col("is_on_promotion")).alias("promo_units")))
@@ -193,13 +195,13 @@ def _pair_metrics(items: DataFrame, purchases: DataFrame, params: Params) -> Dat
     """Frequent pairs with counts, support, confidences and lift.
 
     Each basket's item set is built once; item counts and pair counts are
-    both derived from it with partial aggregation.  The item-count table is
-    derived from the facts, so its size is checked at run time by adaptive
-    execution (broadcast when small, skew-split sort-merge join otherwise).
+    both derived from it with partial aggregation.  An item in fewer baskets
+    than a pair must have cannot be in one, so it leaves before pairing.
     """
     baskets = basket_sets(items)
     n_items = item_basket_counts(baskets)
-    pairs = pair_counts(baskets).where(F.col("pair_purchases") >= params.min_pair_purchases)
+    frequent = n_items.where(F.col("item_purchases") >= params.min_pair_purchases)
+    pairs = pair_counts(keep_items(baskets, frequent)).where(F.col("pair_purchases") >= params.min_pair_purchases)
     total = purchases.select(F.count(F.lit(1))).scalar()
     a = n_items.select(F.col("item_key").alias("item_a_key"), F.col("item_purchases").alias("item_a_purchases"))
     b = n_items.select(F.col("item_key").alias("item_b_key"), F.col("item_purchases").alias("item_b_purchases"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import Params
+from orderlens.functions.dates import wall_clock
 from orderlens.functions.numeric import percent
 from orderlens.plans.reports import quarter_rows, with_current_labels, category_growth
 
@@ -39,7 +40,7 @@ def stable_product_growth(items: DataFrame, current: DataFrame, params: Params =
 
 def before_period(stg_purchases: DataFrame, params: Params) -> DataFrame:
     return stg_purchases.where(F.col("time_order_received_utc")
-                               < F.lit(params.period_start_ts).cast("timestamp_ntz"))
+                               < wall_clock(params.period_start))
 
 
 def prior_history_split(purchases: DataFrame, items: DataFrame, stg_purchases: DataFrame,

@@ -32,8 +32,10 @@ class ChangeLog:
         try:
             commits = (self.spark.read.option("basePath", f"{self.root}/{kind}")
                        .json(f"{self.root}/{kind}/batch=*/attempt=*"))
-        except AnalysisException:
-            return {}
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # nothing applied yet
+                return {}
+            raise
         if "batch" not in commits.columns:
             return {}
         rows = commits.groupBy("batch").agg(F.min("attempt").alias("attempt")).collect()

@@ -108,24 +108,20 @@ class IncrementalPurchases:
     # with a version on an affected day), so shuffles grow with what the batch
     # touches, not with the history.
 
-    def _small(self, df: DataFrame, rows: int) -> DataFrame:
-        return F.broadcast(df) if rows <= self.params.broadcast_max_rows else df
-
     def apply(self, batch_rows: DataFrame, batch_id: int) -> bool:
         """Merge one batch of raw purchase rows; False if it was applied before."""
         if batch_id in self.log.committed():
             return False
         new = latest_purchase_versions(batch_rows.select(*[f.name for f in PURCHASE_LOGS_SCHEMA.fields]))
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        size = new.count()
         history = self.log.read("purchases", PURCHASE_LOGS_SCHEMA).drop("batch")
-        keys = self._small(new.select("purchase_key"), size)
+        keys = new.select("purchase_key")
         previous = latest_purchase_versions(history.join(keys, "purchase_key", "left_semi"))
         frames = {"purchases": new}
         if self.keep_classified:
-            frames.update(self._classified_changes(history, previous, new, size))
+            frames.update(self._classified_changes(history, previous, new))
         if self.keep_daily:
-            frames["daily"] = self._daily_changes(history, previous, new, size)
+            frames["daily"] = self._daily_changes(history, previous, new)
         written = self.log.write(frames, batch_id)
         new.unpersist()
         return written
@@ -136,10 +132,8 @@ class IncrementalPurchases:
                     .unionByName(new.join(key_set, "purchase_key", "left_semi")))
         return latest_purchase_versions(versions)
 
-    def _classified_changes(self, history: DataFrame, previous: DataFrame, new: DataFrame,
-                            size: int) -> dict[str, DataFrame]:
-        affected = self._small(previous.select("customer_key").unionByName(new.select("customer_key")).distinct(),
-                               2 * size)
+    def _classified_changes(self, history: DataFrame, previous: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
+        affected = previous.select("customer_key").unionByName(new.select("customer_key")).distinct()
 
         def owned_by_affected(df: DataFrame) -> DataFrame:
             return df.join(affected, df["customer_key"].eqNullSafe(affected["customer_key"]), "left_semi")
@@ -154,11 +148,11 @@ class IncrementalPurchases:
                                                                         "purchase_key", "left_anti")
         return {"classified": rows, "classified_tombstones": tombstones}
 
-    def _daily_changes(self, history: DataFrame, previous: DataFrame, new: DataFrame, size: int) -> DataFrame:
+    def _daily_changes(self, history: DataFrame, previous: DataFrame, new: DataFrame) -> DataFrame:
         def day(df: DataFrame) -> DataFrame:
             return df.select(F.to_date("time_order_received_utc").alias("order_date"))
 
-        days = self._small(day(previous).unionByName(day(new)).distinct(), 2 * size)
+        days = day(previous).unionByName(day(new)).distinct()
 
         def on_days(df: DataFrame) -> DataFrame:
             return df.join(days, F.to_date(df["time_order_received_utc"]) == days["order_date"], "left_semi")
@@ -200,15 +194,15 @@ class IncrementalPurchases:
     # --- driving it from a file stream -------------------------------------------
 
     def follow(self, folder: str, file_glob: str, checkpoint: str, max_files: int | None = None,
-               compact_every: int | None = None) -> None:
+               compact_every: int = 16) -> None:
         """Apply every available file of ``folder``/``file_glob`` as micro-batches
-        of a stream whose progress is checkpointed in ``checkpoint``; with
-        ``compact_every``, snapshot the state after every that many batches."""
+        of a stream whose progress is checkpointed in ``checkpoint``, and
+        snapshot the state after every ``compact_every`` batches."""
         stream = file_stream(self.spark, folder, file_glob, PURCHASE_LOGS_SCHEMA, max_files)
 
         def on_batch(df: DataFrame, batch_id: int) -> None:
             self.apply(df, batch_id)
-            if compact_every and (batch_id + 1) % compact_every == 0:
+            if (batch_id + 1) % compact_every == 0:
                 self.compact()
 
         query = (stream.writeStream.foreachBatch(on_batch)

@@ -10,10 +10,11 @@ import duckdb
 from pyspark.sql import DataFrame
 
 
-def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(files: dict[str, str], sql: str) -> tuple[list[str], list[tuple]]:
+    """Run a statement over views of Parquet files, given by view name."""
     con = duckdb.connect()
-    for name in ("purchase_logs", "item_logs", "promos"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
+    for name, path in files.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -47,10 +48,10 @@ def _sort_key(row):
     return tuple((v is None, str(v[1]) if isinstance(v, tuple) else str(v)) for v in row)
 
 
-def assert_same_rows(spark_df: DataFrame, base_dir: str, sql: str, ordered: bool = False) -> int:
+def assert_same_rows(spark_df: DataFrame, files: dict[str, str], sql: str, ordered: bool = False) -> int:
     """Assert the Spark frame and the DuckDB statement return the same columns
     (names and order) and the same multiset of rows; return the row count."""
-    cols, expected = duckdb_rows(base_dir, sql)
+    cols, expected = duckdb_rows(files, sql)
     assert spark_df.columns == cols, f"columns differ:\n spark {spark_df.columns}\n duck  {cols}"
     actual = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     expected = [tuple(_norm(v) for v in r) for r in expected]

@@ -1,36 +1,75 @@
-"""Rapid-repeat runs and customer sequences: the time-bucketed scan used for
-very large customers equals the single-window scan, and the edge rules hold."""
+"""Rapid-repeat runs and customer sequences: the day-wise scan gives what walking
+through the rows gives, and the edge rules hold."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 
 from orderlens.config import Params
 from orderlens.plans.relations import Relations
 from orderlens.sources.raw import load_raw
-from tests.rows import basket, purchase, raw_tables
-
-ALL_COLD = Params(hot_group_rows=10**12)
-
-
-def _rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=str)
-
-
-@pytest.mark.parametrize("bucket", ["hour", "minute"])
-def test_bucketed_scan_equals_single_window(spark, odd_dir, bucket):
-    raw = load_raw(spark, odd_dir)
-    expected = _rows(Relations(raw, ALL_COLD).int_purchases_classified)
-    all_hot = Params(hot_group_rows=0, max_hot_keys=10**9, hot_bucket=bucket)
-    assert _rows(Relations(raw, all_hot).int_purchases_classified) == expected
-
-
-def test_mixed_split_equals_single_window(spark, sf_medium):
-    raw = load_raw(spark, sf_medium)
-    expected = _rows(Relations(raw, ALL_COLD).int_purchases_classified)
-    # Customers with more than 200 period purchases take the bucketed route.
-    mixed = Params(hot_group_rows=200, max_hot_keys=10**9, hot_bucket="minute")
-    assert _rows(Relations(raw, mixed).int_purchases_classified) == expected
+from tests.rows import basket, purchase, raw_tables, ts
+
+def plain_flags(rows, gap=300):
+    """Runs and customer numbers by walking through each group's rows in order."""
+    second = lambda t: t.replace(microsecond=0)
+    out = {}
+    for keys, walk in ((lambda r: r["customer_key"], "customer"), (lambda r: tuple(r[c] for c in MATCH), "match")):
+        groups = {}
+        for r in sorted(rows, key=lambda r: (r["time_order_received_utc"], r["purchase_key"])):
+            groups.setdefault(keys(r), []).append(r)
+        for group in groups.values():
+            run = []
+            for i, r in enumerate(group):
+                mine = out.setdefault(r["purchase_key"], {})
+                prev = group[i - 1] if i else None
+                if walk == "customer":
+                    mine["number"] = i + 1
+                    mine["previous"] = prev and prev["time_order_received_utc"]
+                    continue
+                since = prev and (second(r["time_order_received_utc"]) - second(prev["time_order_received_utc"])).total_seconds()
+                run = run + [r] if prev and since <= gap else [r]
+                mine.update(since=since, matched=prev and prev["purchase_key"], place=len(run))
+                for other in run:
+                    out[other["purchase_key"]]["size"] = len(run)
+    return out
+
+
+MATCH = ["customer_key", "total_basket_value", "service_fee", "courier_base_fee", "delivery_distance_line_meters",
+         "item_basket_description_raw"]
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "long_runs"])
+def test_sequences_equal_walking_through_the_rows(spark, request, folder):
+    if folder == "long_runs":
+        # Repeats every 4 minutes over several days, with two breaks; another order in between.
+        b = basket(("i1", 1))
+        start = ts("2023-03-01 22:00:00")
+        times = [start + dt.timedelta(minutes=4 * i + (30 if i > 500 else 0) + (9 if i > 900 else 0)) for i in range(1300)]
+        raw = raw_tables(spark, purchases=[purchase(f"p{i:04d}", "c1" if i % 2 else None, str(t), b) for i, t in enumerate(times)]
+                         + [purchase(f"q{i:04d}", "c1", str(t), b) for i, t in enumerate(times)])
+    else:
+        raw = load_raw(spark, request.getfixturevalue(folder))
+    rows = [r.asDict() for r in Relations(raw).int_purchases_classified.collect()]
+    if folder == "odd_dir":  # the match compares baskets by content, so rows with other layouts are left to other tests
+        rows = [{**r, "item_basket_description_raw": signature(r["item_basket_description_raw"])} for r in rows]
+    expected = plain_flags(rows)
+    for r in rows:
+        want = expected[r["purchase_key"]]
+        assert (r["customer_purchase_number_in_period"], r["previous_customer_purchase_time_utc"]) == (want["number"], want["previous"])
+        assert (r["seconds_since_matching_purchase"], r["previous_matching_purchase_key"]) == (want["since"], want["matched"])
+        assert (r["rapid_repeat_sequence_number"], r["rapid_repeat_group_size"]) == (want["place"], want["size"]), r
+
+
+def signature(text):
+    """Basket text without its layout; text that does not parse matches as no basket."""
+    try:
+        return str([(e.get("item_key"), e.get("item_count")) for e in json.loads(text)])
+    except (TypeError, ValueError):
+        return None
 
 
 def _classified(spark, purchases, params=Params()):
@@ -38,12 +77,11 @@ def _classified(spark, purchases, params=Params()):
     return {r["purchase_key"]: r for r in rel.int_purchases_classified.collect()}
 
 
-@pytest.mark.parametrize("params", [ALL_COLD, Params(hot_group_rows=0, max_hot_keys=10**9, hot_bucket="minute")])
-def test_runs_chain_and_break_after_the_gap(spark, params):
+def test_runs_chain_and_break_after_the_gap(spark):
     b = basket(("i1", 1))
     rows = [purchase("p0", "c1", "2023-03-01 10:00:00", b), purchase("p1", "c1", "2023-03-01 10:05:00", b),
             purchase("p2", "c1", "2023-03-01 10:10:00", b), purchase("p3", "c1", "2023-03-01 10:25:01", b)]
-    out = _classified(spark, rows, params)
+    out = _classified(spark, rows)
     assert [out[k]["rapid_repeat_group_size"] for k in ("p0", "p1", "p2", "p3")] == [3, 3, 3, 1]
     assert [out[k]["rapid_repeat_sequence_number"] for k in ("p0", "p1", "p2", "p3")] == [1, 2, 3, 1]
     assert [out[k]["is_rapid_repeat_candidate"] for k in ("p0", "p1", "p2", "p3")] == [False, True, True, False]
