@@ -22,8 +22,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from orderlens.config import Params
 from orderlens.operators.basket import add_counts, merged_basket_entries
 from orderlens.functions.jsontext import parse_json_text
-from orderlens.plans.intermediate import CLASSIFIED_COLUMNS, classify_purchases
+from orderlens.plans.intermediate import CLASSIFIED_COLUMNS, classify_purchases, in_period
 from orderlens.plans.marts import FCT_PURCHASES_COLUMNS, purchases_fact
+from orderlens.session import checkpoint_dir
 from orderlens.sources.raw import PURCHASE_LOGS_SCHEMA
 from orderlens.streaming.changelog import ChangeLog
 from orderlens.streaming.ingest import file_stream, latest_purchase_versions, staged_purchase_columns
@@ -49,6 +50,7 @@ class IncrementalPurchases:
 
     def __init__(self, spark: SparkSession, root: str, params: Params = Params(),
                  keep_classified: bool = True, keep_daily: bool = False):
+        checkpoint_dir(spark)
         self.spark = spark
         self.log = ChangeLog(spark, root)
         self.params = params
@@ -140,12 +142,13 @@ class IncrementalPurchases:
 
         key_set = (owned_by_affected(history).select("purchase_key")
                    .unionByName(owned_by_affected(new).select("purchase_key")).distinct())
-        owned = owned_by_affected(self._resolved_for(history, new, key_set))
-        rows = classify_purchases(staged_purchase_columns(owned), self.params)
+        # Stored first: the sequences read these rows several times over.
+        owned = staged_purchase_columns(owned_by_affected(self._resolved_for(history, new, key_set))).checkpoint()
+        rows = classify_purchases(owned, self.params)
+        current = in_period(owned, "time_order_received_utc", self.params).select("purchase_key")
         tomb = self.log.read("classified_tombstones", TOMBSTONE_SCHEMA)
         old = self._latest("classified", self.classified_schema(), "purchase_key", tomb, key_set)
-        tombstones = owned_by_affected(old).select("purchase_key").join(rows.select("purchase_key"),
-                                                                        "purchase_key", "left_anti")
+        tombstones = owned_by_affected(old).select("purchase_key").join(current, "purchase_key", "left_anti")
         return {"classified": rows, "classified_tombstones": tombstones}
 
     def _daily_changes(self, history: DataFrame, previous: DataFrame, new: DataFrame) -> DataFrame:

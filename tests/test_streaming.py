@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlens import jobs
 from orderlens.plans.marts import FCT_PURCHASES_COLUMNS
 from orderlens.plans.relations import Relations
 from orderlens.sources.raw import load_raw
+from orderlens.streaming.changelog import ChangeLog
 from orderlens.streaming.incremental import IncrementalPurchases, daily_totals
 from orderlens.streaming.ingest import ingest_item_logs, ingest_purchases
 
@@ -78,3 +80,17 @@ def test_incremental_refresh_survives_restart_and_replay(spark, odd):
     assert not engine.apply(spark.read.parquet(parts[1]), 1)
     assert _rows(engine.fact()) == _rows(rel.fct_purchases.select(*FCT_PURCHASES_COLUMNS))
     assert _rows(engine.daily()) == _rows(daily_totals(rel.stg_purchase_logs))
+
+
+def test_next_call_of_a_stream_job_goes_on_where_the_last_stopped(spark, sf_small, tmp_path):
+    landing = tmp_path / "landing"
+    parts = _split(load_raw(spark, sf_small).purchase_logs, str(tmp_path / "split"), 2)
+    target = str(landing / "purchase_logs.parquet")
+    spark.read.parquet(parts[0]).coalesce(1).write.parquet(target)
+    first = jobs.stream_purchase_ingest(spark, str(landing)).count()
+    log = ChangeLog(spark, f"{jobs._stream_root(spark, str(landing), 'purchase_ingest')}/log")
+    assert jobs.stream_purchase_ingest(spark, str(landing)).count() == first and len(log.committed()) == 1
+    spark.read.parquet(parts[1]).coalesce(1).write.mode("append").parquet(target)
+    got = jobs.stream_purchase_ingest(spark, str(landing))
+    assert len(log.committed()) == 2
+    assert _rows(got) == _rows(Relations(load_raw(spark, str(landing))).stg_purchase_logs)
