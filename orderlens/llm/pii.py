@@ -31,6 +31,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Looser forms: any at sign or its spelling in brackets, and digits in groups.
 LOOSE_EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}+){0,4}")
 LOOSE_NUMBER = re.compile(r"(?<![0-9])\+?\(?[0-9]++(?:[\x20()./-]{1,3}+[0-9]++){0,15}")
+AT, DOT = re.compile(r"@|\(at\)|\[at\]"), re.compile(r"\.|\(dot\)|\[dot\]")
+DATE = re.compile(r"(?:[0-9]{1,2}[./-]){2}(?:1[5-9]|20)[0-9]{2}|(?:1[5-9]|20)[0-9]{2}(?:[./-][0-9]{1,2}){2}")
+# Words whose number is not a phone number.
+NAMED = re.compile(r"\b(?:version|isbn|order|invoice)[ :#]{0,3}(?:(?:no\.|number)[ :#]{0,3})?$", re.IGNORECASE)
 # Texts without any of these hold no candidate.
 TRACE = r"[0-9@]|\(at\)|\[at\]"
 
@@ -106,35 +110,86 @@ def describe(text: str, span: Span) -> list[float]:
         max(map(len, groups), default=0), min(map(len, groups), default=0), len(groups[-1]) if groups else 0,
         inside.startswith("+"), inside.count("("), inside.count("."), inside.count("-"), inside.count(" "),
         inside.count("/"), bool(digits) and luhn(digits), max((int(g[:9]) for g in groups), default=0) <= 255,
-        len(re.split(r"\.|\(dot\)|\[dot\]", inside)[-1]) if span.kind == "email" else 0,
+        len(DOT.split(inside)[-1]) if span.kind == "email" else 0,
+        len(DOT.split(AT.split(inside)[-1])) if span.kind == "email" else 0, bool(DATE.fullmatch(inside)),
         "@" in inside or "at" in inside.lower(), before.isalnum(), after.isalnum(), before in ("=", '"', "_", "#", "/"),
         bool(re.search(r"tel|phone|call|fax|mail|contact|card|address", around)),
         bool(re.search(r"version|token|password|key|isbn|order|no\.", around)),
     ]
 
 
+def _placed(text: str, span: Span, forms: list[str]) -> list[tuple[str, Span]]:
+    """The text around a span with each of the forms in its place."""
+    start = min(40, span.start)
+    return [(text[span.start - start:span.start] + form + text[span.end:span.end + 40],
+             Span(span.kind, start, start + len(form))) for form in forms]
+
+
 def rewritten(text: str, span: Span) -> list[tuple[str, Span]]:
     """The text with a strict span in other forms people write it in."""
     inside = text[span.start:span.end]
-    forms = {
-        "email": [inside.replace("@", " (at) "), inside.replace("@", "[at]").replace(".", "[dot]")],
-        "card": [re.sub(r"(.{4})(?=.)", r"\1.", digits_of(inside)), re.sub(r"(.{4})(?=.)", r"\1/", digits_of(inside))],
-        "phone": [re.sub(r"^\+[0-9]+[ .-]?", "", inside), re.sub(r"[ ()-]+", ".", inside).strip("+.")],
-    }.get(span.kind, [])
-    return [(text[max(0, span.start - 40):span.start] + form + text[span.end:span.end + 40],
-             Span(span.kind, min(40, span.start), min(40, span.start) + len(form))) for form in forms]
+    if span.kind == "email":
+        name, domain = inside.split("@", 1)
+        return _placed(text, span, [f"{name} (at) {domain}"] + [
+            f"{name}{gap}[at]{gap}{domain.replace('.', f'{gap}[dot]{gap}')}" for gap in ("", " ")])
+    if span.kind == "card":
+        return _placed(text, span, [re.sub(r"(.{4})(?=.)", rf"\1{mark}", digits_of(inside)) for mark in "./"])
+    if span.kind == "phone":
+        national = re.sub(r"^\+[0-9]+[ .-]?", "", inside)
+        forms = [national, *(re.sub(r"[ ().-]+", mark, national).strip(mark) for mark in ".- "),
+                 re.sub(r"[ ().-]+", ".", inside).strip("+.")]
+        return _placed(text, span, [f for f in dict.fromkeys(forms) if len(digits_of(f)) >= 7])
+    return []
+
+
+def resembling(text: str, span: Span) -> list[tuple[str, Span]]:
+    """The text with something that only looks like the strict span in its place: words
+    around an at sign, a list of numbers, a wrong check digit, a date or an order number."""
+    inside = text[span.start:span.end]
+    digits = digits_of(inside)
+    if span.kind == "email":
+        name, domain = inside.split("@", 1)
+        forms = [f"{name} {at} {domain.split('.')[0]} " for at in ("@", "(at)")]
+    elif span.kind == "ip":
+        forms = [inside.replace(".", ". ")]
+    elif span.kind == "card":
+        wrong = digits[:-1] + str((int(digits[-1]) + 1) % 10)
+        forms = [re.sub(r"(.{4})(?=.)", rf"\1{mark}", wrong) for mark in ("", " ", ".", "/")]
+    else:
+        year, month, day = 1950 + int(digits[-2:]), int(digits[-4:-2]) % 12 + 1, int(digits[-6:-4]) % 28 + 1
+        forms = [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{month}/{day}/{year}", f"order {digits}"]
+    return _placed(text, span, forms)
+
+
+def known_clean(text: str, span: Span) -> bool:
+    """Whether a candidate outside the strict spans is surely not personal data of its
+    kind.  One in a form that people write such data in is not: it may well be real."""
+    inside = text[span.start:span.end]
+    if span.kind == "email":
+        return not DOT.search(AT.split(inside)[-1])
+    part_of_word = re.match(r"\w", text[span.end:span.end + 1]) or re.match(r"\w", text[max(0, span.start - 1):span.start])
+    if part_of_word or span.kind == "ip":
+        return True
+    if span.kind == "card":
+        return not luhn(digits_of(inside))
+    return bool(DATE.fullmatch(inside) or NAMED.search(text[max(0, span.start - 24):span.start]))
 
 
 def examples(text: str) -> Iterator[tuple[list[float], int]]:
-    """Labelled candidates of a text: strict spans and their other forms are
-    personal data, other candidates are not."""
+    """Labelled candidates of a text: strict spans and their other forms are personal
+    data; what only resembles them and other candidates known to be clean are not.
+    The rest may be either and gets no label."""
     strict = strict_spans(text)
     for span in strict:
         yield describe(text, span), 1
         for other, place in rewritten(text, span):
             yield describe(other, place), 1
+        for other, place in resembling(text, span):
+            for near in candidates(other):
+                if near.start < place.end and place.start < near.end:
+                    yield describe(other, near), 0
     for span in candidates(text):
-        if not any(span.start < s.end and s.start < span.end for s in strict):
+        if not any(span.start < s.end and s.start < span.end for s in strict) and known_clean(text, span):
             yield describe(text, span), 0
 
 

@@ -70,6 +70,19 @@ def test_other_forms_are_found_and_clean_texts_left_alone(spark, detector):
         assert not r.strict and bool(r.spans) == (r.doc_id in hidden), r
 
 
+def test_other_forms_common_in_the_texts_learned_from(spark):
+    """Half of the phone numbers and addresses learned from are in a looser form."""
+    rng = random.Random(4)
+    digits = lambda k: "".join(rng.choices("0123456789", k=k))
+    loose = [(10_000 + i, f"Some words before {piece} and some after.") for i in range(200) for piece in (
+        f"call ({digits(3)}) 555-{digits(4)}", f"mail ann{i} (at) mail{i % 9}.example.com")]
+    loose = [(10_000 + i, text) for i, (_, text) in enumerate(loose)]
+    docs = spark.createDataFrame(list(invented(1600)) + loose, "doc_id long, text string")
+    got = {r.doc_id: [s.kind for s in r.spans] for r in pii.find(docs, pii.train(docs)).collect()}
+    assert all(got[i] == ["phone" if "call" in text else "email"] for i, text in loose)
+    assert not any(got[i] for i in range(1600) if i % 8 in (4, 5, 6, 7))
+
+
 def test_redaction(spark, detector):
     text = "Ask x.y@z.org or +49 (30) 1234567, é 10.0.0.1!"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "as it is")], "doc_id long, text string")
