@@ -30,11 +30,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Looser forms: any at sign or its spelling in brackets, and digits in groups.
 LOOSE_EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}+){0,4}")
-LOOSE_NUMBER = re.compile(r"(?<![0-9])\+?\(?[0-9]++(?:[\x20()./-]{1,3}+[0-9]++){0,15}")
+DIGITS, BETWEEN = re.compile(r"[0-9]++"), re.compile(r"[\x20()./-]{1,3}")
 AT, DOT = re.compile(r"@|\(at\)|\[at\]"), re.compile(r"\.|\(dot\)|\[dot\]")
 DATE = re.compile(r"(?:[0-9]{1,2}[./-]){2}(?:1[5-9]|20)[0-9]{2}|(?:1[5-9]|20)[0-9]{2}(?:[./-][0-9]{1,2}){2}")
 # Words whose number is not a phone number.
 NAMED = re.compile(r"\b(?:version|isbn|order|invoice)[ :#]{0,3}(?:(?:no\.|number)[ :#]{0,3})?$", re.IGNORECASE)
+WORD = re.compile(r"\w", re.ASCII)
 # Texts without any of these hold no candidate.
 TRACE = r"[0-9@]|\(at\)|\[at\]"
 
@@ -89,15 +90,34 @@ def digits_of(text: str) -> str:
 
 
 def candidates(text: str) -> list[Span]:
-    """Spans that may be personal data, overlaps included."""
+    """Spans that may be personal data, overlaps included: of numbers written side by
+    side, every stretch of whole groups with as many digits as a kind can have."""
     found = [Span("email", *m.span()) for m in LOOSE_EMAIL.finditer(text)]
-    for m in LOOSE_NUMBER.finditer(text):
-        n = len(digits_of(m[0]))
-        found += [Span(kind, *m.span()) for kind, least, most in (("ip", 4, 12), ("card", 12, 19), ("phone", 7, 15))
-                  if least <= n <= most and (kind != "ip" or m[0].count(".") == 3)]
+    groups = [m.span() for m in DIGITS.finditer(text)]
+    joined = [bool(BETWEEN.fullmatch(text, end, start)) for (_, end), (start, _) in zip(groups, groups[1:])] + [False]
+    for i, (start, _) in enumerate(groups):
+        start -= text[max(0, start - 1):start] == "("
+        start -= text[max(0, start - 1):start] == "+"
+        n = 0
+        for j in range(i, len(groups)):
+            end = groups[j][1]
+            n += end - groups[j][0]
+            if n > 19:
+                break
+            found += [Span(kind, start, end) for kind, least, most in (("ip", 4, 12), ("card", 12, 19), ("phone", 7, 15))
+                      if least <= n <= most and (kind != "ip" or text.count(".", start, end) == 3)]
+            if not joined[j]:
+                break
     return found
 
 
+def _beside(text: str, span: Span) -> tuple[int, int]:
+    """How many characters part a span from digits before and after it; 4 if more than 3."""
+    before, after = text[max(0, span.start - 4):span.start], text[span.end:span.end + 4]
+    return (next((i for i, c in enumerate(reversed(before)) if c in "0123456789"), 4),
+            next((i for i, c in enumerate(after) if c in "0123456789"), 4))
+
+
 def describe(text: str, span: Span) -> list[float]:
     """Format of a span and what stands around it."""
     inside = text[span.start:span.end]
@@ -110,6 +130,7 @@ def describe(text: str, span: Span) -> list[float]:
         max(map(len, groups), default=0), min(map(len, groups), default=0), len(groups[-1]) if groups else 0,
         inside.startswith("+"), inside.count("("), inside.count("."), inside.count("-"), inside.count(" "),
         inside.count("/"), bool(digits) and luhn(digits), max((int(g[:9]) for g in groups), default=0) <= 255,
+        inside.count("(") - inside.count(")"), *_beside(text, span),
         len(DOT.split(inside)[-1]) if span.kind == "email" else 0,
         len(DOT.split(AT.split(inside)[-1])) if span.kind == "email" else 0, bool(DATE.fullmatch(inside)),
         "@" in inside or "at" in inside.lower(), before.isalnum(), after.isalnum(), before in ("=", '"', "_", "#", "/"),
@@ -130,7 +151,7 @@ def rewritten(text: str, span: Span) -> list[tuple[str, Span]]:
     inside = text[span.start:span.end]
     if span.kind == "email":
         name, domain = inside.split("@", 1)
-        return _placed(text, span, [f"{name} (at) {domain}"] + [
+        return _placed(text, span, [f"{name} (at) {domain}", f"{name} (at) {'.'.join(domain.split('.')[-2:])}"] + [
             f"{name}{gap}[at]{gap}{domain.replace('.', f'{gap}[dot]{gap}')}" for gap in ("", " ")])
     if span.kind == "card":
         return _placed(text, span, [re.sub(r"(.{4})(?=.)", rf"\1{mark}", digits_of(inside)) for mark in "./"])
@@ -144,12 +165,12 @@ def rewritten(text: str, span: Span) -> list[tuple[str, Span]]:
 
 def resembling(text: str, span: Span) -> list[tuple[str, Span]]:
     """The text with something that only looks like the strict span in its place: words
-    around an at sign, a list of numbers, a wrong check digit, a date or an order number."""
+    around an at sign, a list of numbers, a wrong check digit, a date, an order number or a fraction."""
     inside = text[span.start:span.end]
     digits = digits_of(inside)
     if span.kind == "email":
         name, domain = inside.split("@", 1)
-        forms = [f"{name} {at} {domain.split('.')[0]} " for at in ("@", "(at)")]
+        forms = [f"{name} {at} {word} " for at in ("@", "(at)") for word in (domain.split(".")[0], domain.replace(".", ""))]
     elif span.kind == "ip":
         forms = [inside.replace(".", ". ")]
     elif span.kind == "card":
@@ -157,7 +178,8 @@ def resembling(text: str, span: Span) -> list[tuple[str, Span]]:
         forms = [re.sub(r"(.{4})(?=.)", rf"\1{mark}", wrong) for mark in ("", " ", ".", "/")]
     else:
         year, month, day = 1950 + int(digits[-2:]), int(digits[-4:-2]) % 12 + 1, int(digits[-6:-4]) % 28 + 1
-        forms = [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{month}/{day}/{year}", f"order {digits}"]
+        forms = [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{month}/{day}/{year}", f"order {digits}",
+                 f"{digits[0]}.{digits[1:]}"]
     return _placed(text, span, forms)
 
 
@@ -167,7 +189,7 @@ def known_clean(text: str, span: Span) -> bool:
     inside = text[span.start:span.end]
     if span.kind == "email":
         return not DOT.search(AT.split(inside)[-1])
-    part_of_word = re.match(r"\w", text[span.end:span.end + 1]) or re.match(r"\w", text[max(0, span.start - 1):span.start])
+    part_of_word = WORD.match(text, span.end) or WORD.match(text, max(0, span.start - 1), span.start)
     if part_of_word or span.kind == "ip":
         return True
     if span.kind == "card":
@@ -175,6 +197,18 @@ def known_clean(text: str, span: Span) -> bool:
     return bool(DATE.fullmatch(inside) or NAMED.search(text[max(0, span.start - 24):span.start]))
 
 
+def _twice(text: str, span: Span) -> Iterator[tuple[list[float], int]]:
+    """Labelled candidates where a number is followed by another like it: only the two
+    whole numbers are right, not their parts or what spans both."""
+    if span.kind == "email":
+        return
+    text = f"{text[:span.end]} {text[span.start:]}"
+    second = span.end + 1
+    right = {span, Span(span.kind, second, second + span.end - span.start)}
+    for near in right.union(c for c in candidates(text) if c.start < second + span.end - span.start and span.start < c.end):
+        yield describe(text, near), int(near in right)
+
+
 def examples(text: str) -> Iterator[tuple[list[float], int]]:
     """Labelled candidates of a text: strict spans and their other forms are personal
     data; what only resembles them and other candidates known to be clean are not.
@@ -184,18 +218,23 @@ def examples(text: str) -> Iterator[tuple[list[float], int]]:
         yield describe(text, span), 1
         for other, place in rewritten(text, span):
             yield describe(other, place), 1
+            yield from _twice(other, place)
         for other, place in resembling(text, span):
             for near in candidates(other):
                 if near.start < place.end and place.start < near.end:
                     yield describe(other, near), 0
+    taken = _marks(text, strict)
     for span in candidates(text):
-        if not any(span.start < s.end and s.start < span.end for s in strict) and known_clean(text, span):
+        if taken.find(1, span.start, span.end) < 0 and known_clean(text, span):
             yield describe(text, span), 0
 
 
-def boost(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3) -> list:
+def boost(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.3) -> list:
     """Fit trees to the slope of the logistic loss; each level splits all leaves alike."""
-    limits = [(f, v) for f in range(rows.shape[1]) for v in np.unique(np.quantile(rows[:, f], np.linspace(0, 1, 17)[:-1]))]
+    # Limits by share of the rows, and by share of the values, which also parts rare kinds.
+    shares = np.linspace(0, 1, 17)[:-1]
+    limits = [(f, v) for f in range(rows.shape[1]) for v in np.unique(np.concatenate([
+        np.quantile(values, shares, method="lower") for values in (rows[:, f], np.unique(rows[:, f]))]))]
     above = np.stack([rows[:, f] > v for f, v in limits])
     total, found = np.zeros(len(rows)), []
     for _ in range(trees):
@@ -258,16 +297,26 @@ def train(docs: DataFrame, most: int = 20_000, text: str = "text", key: str = "d
     return pickle.loads(model[0].model) if model else Detector([], dict.fromkeys(KINDS, 2.0))
 
 
+def _marks(text: str, spans: list[Span]) -> bytearray:
+    """A byte per character, 1 within the spans."""
+    marks = bytearray(len(text))
+    for span in spans:
+        marks[span.start:span.end] = b"\1" * (span.end - span.start)
+    return marks
+
+
 def find_spans(text: str, detector: Detector) -> tuple[list[Span], list[Span]]:
     """The strict spans, and all spans: those and the accepted candidates beside
     them, the surest first where candidates overlap."""
     strict = strict_spans(text)
-    loose = [c for c in candidates(text) if not any(c.start < s.end and s.start < c.end for s in strict)]
+    marks = _marks(text, strict)
+    loose = [c for c in candidates(text) if marks.find(1, c.start, c.end) < 0]
     taken = []
     if loose and detector.trees:
         scores = detector.score(np.array([describe(text, c) for c in loose], float))
         for score, span in sorted(zip(scores, loose), key=lambda x: (-x[0], x[1])):
-            if score >= detector.thresholds[span.kind] and not any(span.start < s.end and s.start < span.end for s in taken):
+            if score >= detector.thresholds[span.kind] and marks.find(1, span.start, span.end) < 0:
+                marks[span.start:span.end] = b"\1" * (span.end - span.start)
                 taken.append(span)
     return strict, sorted(strict + taken, key=lambda s: (s.start, KINDS.index(s.kind)))
 

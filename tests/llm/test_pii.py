@@ -83,6 +83,15 @@ def test_other_forms_common_in_the_texts_learned_from(spark):
     assert not any(got[i] for i in range(1600) if i % 8 in (4, 5, 6, 7))
 
 
+def test_numbers_side_by_side_are_found_one_by_one(detector):
+    for text, wanted in {
+        "paid by 4111/1111/1111/1111 12/26 today": [("card", "4111/1111/1111/1111")],
+        "call (212) 555-0187 (212) 555-0188 today": [("phone", "(212) 555-0187"), ("phone", "(212) 555-0188")],
+        "paid by 4111/1111/1111/1112 12/26 today": [],
+    }.items():
+        assert [(s.kind, text[s.start:s.end]) for s in pii.find_spans(text, detector)[1]] == wanted
+
+
 def test_redaction(spark, detector):
     text = "Ask x.y@z.org or +49 (30) 1234567, é 10.0.0.1!"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "as it is")], "doc_id long, text string")
