@@ -54,14 +54,27 @@ class Forest(NamedTuple):
             found = np.minimum(found, np.where(side == 1, margin, -margin))
         return found
 
-    def search(self, margins: np.ndarray, reach: float) -> list[tuple[int, int]]:
-        """(tree, leaf) of one query, by falling priority, down to ``reach``."""
+    def sure_leaves(self, vectors: np.ndarray) -> np.ndarray:
+        """Like ``leaves``, but -1 where rounding could decide: vectors x trees."""
+        found = [np.empty((0, len(self.planes)), np.int64)]
+        for at in range(0, len(vectors), 256):
+            part = vectors[at:at + 256]
+            margins, slack = self.margins(part), 1e-9 * (1 + np.linalg.norm(part, axis=1))[:, None, None]
+            low, high = self.leaves(margins - slack), self.leaves(margins + slack)
+            found.append(np.where(low == high, low, -1))
+        return np.concatenate(found)
+
+    def search(self, margins: np.ndarray, reach: float, counts: np.ndarray, least: int) -> list[tuple[int, int]]:
+        """(tree, leaf) of one query, by falling priority, down to ``reach`` and on until the
+        leaves of one tree have ``least`` vectors by ``counts`` (trees x leaves)."""
         values, found, last = margins.tolist(), [], 1 << self.depth
+        held = [0] * len(values)
         queue = [(-np.inf, tree, 1) for tree in range(len(values))]
-        while queue and -queue[0][0] >= reach:
+        while queue and (-queue[0][0] >= reach or max(held) < least):
             far, tree, node = heappop(queue)
             if node >= last:
                 found.append((tree, node - last))
+                held[tree] += counts[tree, node - last]
             else:
                 margin = values[tree][node]
                 heappush(queue, (max(far, -margin), tree, 2 * node + 1))
@@ -149,8 +162,9 @@ def nearest(vectors: DataFrame, queries: str, most: int = 20, trees: int = 3, re
     chance = lambda n: F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, n / total)
     drawn = rows.where(chance(SAMPLE)).orderBy("id").select("id", "vector").collect()
     sample = np.array([r.vector for r in drawn]).reshape(-1, width)
-    forest = spark.sparkContext.broadcast(grow(sample, total, trees, seed))
-    known = spark.sparkContext.broadcast(([[r.id] for r in drawn], sample))
+    grown = grow(sample, total, trees, seed)
+    forest = spark.sparkContext.broadcast(grown)
+    known = spark.sparkContext.broadcast((np.array([r.id for r in drawn], np.int64), sample, grown.sure_leaves(sample)))
     asking = rows.where("asks")
     some = asking.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(TRIALS).collect()
     trial = (np.array([r.id for r in some]), np.array([r.vector for r in some]).reshape(-1, width))
@@ -179,28 +193,32 @@ def nearest(vectors: DataFrame, queries: str, most: int = 20, trees: int = 3, re
             yield batch.append_column("leaves", pa.array(leaves.tolist(), pa.list_(pa.int64())))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors, leaves = known.value
+        size = 1 << forest.value.depth
+        counts = np.stack([np.bincount(own[own >= 0], minlength=size) for own in leaves.T])
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 own = _matrix(part.column("vector"), width)
-                found = [forest.value.search(m, reach) for m in forest.value.margins(own)]
-                # The sample's nearest are answers already; what is farther than all of them need not be kept.
-                near = [list(zip(ids.tolist(), score.tolist())) for ids, score, _, _ in _best(
-                    (part.column("id").to_numpy(), own), known.value, most)]
-                floor = [n[-1][1] if len(n) == most else -np.inf for n in near]
-                yield part.append_column("floor", pa.array(floor, pa.float64())).append_column("near", pa.array(
-                    [[{"id": i, "score": s} for i, s in n] for n in near],
-                    pa.list_(pa.struct([("id", pa.int64()), ("score", pa.float64())])))).append_column("asked", pa.array(
+                found = [forest.value.search(m, reach, counts, most + 1) for m in forest.value.margins(own)]
+                # What is farther than enough sampled vectors of the same leaves is no answer.
+                floor = np.full(len(own), -np.inf)
+                for i, (query, scores) in enumerate(zip(part.column("id").to_numpy(), own @ vectors.T)):
+                    searched = np.zeros((trees, size + 1), bool)  # the last column is for -1
+                    searched[tuple(np.array(found[i]).T)] = True
+                    scores = scores[searched[np.arange(trees), leaves].any(axis=1) & (ids != query)]
+                    if len(scores) >= most:
+                        edge = np.partition(scores, -most)[-most]
+                        floor[i] = edge - 1e-9 * (1 + abs(edge))
+                yield part.append_column("floor", pa.array(floor)).append_column("asked", pa.array(
                     [[{"tree": t, "leaf": n} for t, n in f] for f in found],
                     pa.list_(pa.struct([("tree", pa.int32()), ("leaf", pa.int64())]))))
 
     placed = (held.mapInArrow(place, "vector array<double>, ids array<bigint>, leaves array<bigint>")
               .select("vector", "ids", F.posexplode("leaves").alias("tree", "leaf")))
     answers = asking.select("id", "vector").mapInArrow(
-        ask, "id bigint, vector array<double>, floor double, near array<struct<id: bigint, score: double>>, "
-             "asked array<struct<tree: int, leaf: bigint>>").checkpoint()
+        ask, "id bigint, vector array<double>, floor double, asked array<struct<tree: int, leaf: bigint>>").checkpoint()
     asked = answers.select("id", "vector", "floor", F.explode("asked").alias("a")).select("id", "vector", "floor", "a.tree", "a.leaf")
-    sampled = answers.select(F.col("id").alias("query_id"), F.inline("near"))
     # A full leaf is ranked in parts: some of its rows with some of its queries.
     parts = lambda df, name: df.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias(name))
     cuts = F.broadcast(parts(placed, "row_parts").join(parts(asked, "query_parts"), ["tree", "leaf"]).checkpoint())
@@ -224,4 +242,4 @@ def nearest(vectors: DataFrame, queries: str, most: int = 20, trees: int = 3, re
     keys = ["tree", "leaf", "r", "q"]
     found = (placed.groupBy(keys).cogroup(asked.groupBy(keys))
              .applyInArrow(rank, "query_id bigint, id bigint, score double"))
-    return top(found.union(sampled).distinct()).select("query_id", "rank", F.col("id").alias(key), "score")
+    return top(found.distinct()).select("query_id", "rank", F.col("id").alias(key), "score")

@@ -43,6 +43,15 @@ def test_recall_on_clusters_over_many_leaves(spark, monkeypatch):
     check(rows, vectors, lambda i: i % 20 == 0, 10, 0.93)
 
 
+def test_answers_come_from_the_searched_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 64)
+    x = np.random.default_rng(5).normal(size=(2000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, "vec_id % 20 = 0", most=10, recall=0.2).collect()}
+    true = {(q, i) for q in range(0, 2000, 20) for i, _ in plain(dict(enumerate(x)), q, 10)}
+    assert len(got) == len(true) and len(got & true) < 0.8 * len(true)
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (20, [0.5, 0.5]), (3, None), (40, [0.0, 0.0]), (5, [float("nan"), 1.0]), (60, [None, 1.0]),
             (7, [float("inf"), 1.0]), (8, [1.0, 2.0, 3.0]), (None, [1.0, 1.0]), (9, [0.5, 0.5]), (80, [])]
