@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, chat, mixing, neighbours, pii, quality, simhash, token_files, toxicity, unigram
+from orderlens.llm import bpe, chat, lines, mixing, neighbours, pii, quality, simhash, token_files, toxicity, unigram
 from orderlens.session import checkpoint_dir, configure
 
 
@@ -127,3 +127,9 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(chat.transcript("turns"), 256).alias("turns_sha256"),
         F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its lines, those dropped because an earlier document has them, and a digest of the rest."""
+    return lines.drop_repeated_lines(table(spark, base_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
