@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, chat, lines, mixing, neighbours, pii, quality, simhash, token_files, toxicity, unigram
+from orderlens.llm import audit, bpe, chat, lines, mixing, neighbours, pii, quality, simhash, spelling, token_files, toxicity, unigram
 from orderlens.session import checkpoint_dir, configure
 
 
@@ -133,3 +133,27 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
     """Per document, its lines, those dropped because an earlier document has them, and a digest of the rest."""
     return lines.drop_repeated_lines(table(spark, base_dir, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+# Micro-batches the documents are read in, where there are as many files, and
+# bytes of Parquet per bucket of text state.
+AUDIT_BATCHES = 4
+AUDIT_BUCKET_BYTES = 8 << 20
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per language, order of filters and step: documents kept, removed, removed in vain and lost."""
+    docs = table(spark, base_dir, "documents")
+    # Braces make the path a pattern, so that a single file can be streamed as well as a folder.
+    path = f"{base_dir}/{{documents.parquet}}"
+    files, size = spark.read.format("binaryFile").load(path).agg(F.count("length"), F.sum("length")).first()
+    stream = (spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", -(-files // AUDIT_BATCHES)).parquet(path))
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/filter-audit-{uuid.uuid4().hex}"
+    cells = audit.count_cells(stream, table(spark, base_dir, "labels"), folder, buckets=1 + size // AUDIT_BUCKET_BYTES)
+    return audit.interactions(cells)
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of at least five letters found three times or more, with the form each stands for."""
+    words = spelling.count_words(table(spark, base_dir, "documents"))
+    return spelling.variants(words.where("n >= 3 AND char_length(word) >= 5"))
