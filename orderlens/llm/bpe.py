@@ -172,6 +172,10 @@ def _replace(rows: Ragged, row: int, value: int) -> Ragged:
     return Ragged(np.concatenate((rows.values[:start], [value], rows.values[stop:])).astype(np.int32), starts)
 
 
+# Text bytes encoded at once; the ids, tokens and decoded texts take several times as much.
+ENCODED_BYTES = 8 << 20
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Encode every text and decode the ids again.
 
@@ -184,7 +188,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", key:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = model.value
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             words, rows = split_words(batch.column("text"))
             pretokens, parts = bpe.split(words)
             per_word = bpe.encode(pretokens).take(parts.values).regroup(parts.starts)

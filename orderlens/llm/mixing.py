@@ -176,5 +176,5 @@ def take_mix(docs: DataFrame, sources: str, weights, repeats: int = 3, seed: int
     """The rows of ``docs``, each as often as the mix takes it; rows without a key are left out."""
     copies = (mix(docs, sources, weights, repeats, seed, text, key).groupBy(F.col(key).alias("taken_key"))
               .agg(F.max("copies").cast("int").alias("copies")).where("copies > 0"))
-    mixed = docs.join(copies, docs[key] == copies["taken_key"])
-    return mixed.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), copies["copies"])).alias("copy")).drop("copy")
+    repeated = F.explode(F.array_repeat(F.struct(*[docs[c] for c in docs.columns]), copies["copies"]))
+    return docs.join(copies, docs[key] == copies["taken_key"]).select(repeated.alias("row")).select("row.*")

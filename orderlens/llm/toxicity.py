@@ -22,6 +22,8 @@ from orderlens.llm.ragged import Ragged, offsets, slices, split_words
 # How far apart the two words of a pair stand: neighbours, then one or two words skipped.
 PAIR_GAPS = (1, 2, 3)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Text bytes scored at once; a few dozen bytes of features come from each.
+SCORED_BYTES = 8 << 20
 # Every this many hash values share a cell of the table that rules most features out.
 FILTER_BITS = 20
 
@@ -90,11 +92,18 @@ def ftrl(rows: Ragged, labels: np.ndarray, size: int, alpha: float, beta: float,
 def fit(features: Ragged, labels: np.ndarray, least_texts: int = 3, alpha: float = 1.0, beta: float = 1.0,
         l1: float = 20.0, l2: float = 1.0, epochs: int = 5) -> Model:
     """Fit on rows of feature hashes; a feature in under ``least_texts`` rows is left out."""
-    known, count = np.unique(features.values, return_counts=True)
-    known = known[count >= least_texts]
-    at = np.minimum(np.searchsorted(known, features.values), max(len(known) - 1, 0))
-    kept = known[at] == features.values if len(known) else np.zeros(len(at), bool)
-    rows = Ragged(at[kept].astype(np.int32), offsets(kept)[features.starts])
+    # Most features are in one text only, so no array but the sorted one is as long as all of them.
+    ordered = np.sort(features.values)
+    last = len(ordered) - least_texts + 1
+    known = np.unique(ordered[:max(last, 0)][ordered[least_texts - 1:] == ordered[:max(last, 0)]])
+    del ordered
+    found, lengths = [np.empty(0, np.int32)], np.zeros(len(features.starts) - 1, np.int64)
+    for i, (a, b) in enumerate(zip(features.starts[:-1], features.starts[1:])):
+        own = features.values[a:b]
+        at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
+        found.append(at[known[at] == own].astype(np.int32) if len(known) else found[0])
+        lengths[i] = len(found[-1])
+    rows = Ragged(np.concatenate(found), offsets(lengths))
     weights = ftrl(rows, labels, len(known), alpha, beta, l1, l2, epochs)
     used = weights[:-1] != 0
     return Model(float(weights[-1]), known[used], weights[:-1][used])
@@ -102,7 +111,7 @@ def fit(features: Ragged, labels: np.ndarray, least_texts: int = 3, alpha: float
 
 def train(examples: DataFrame, text: str = "text", label: str = "label") -> Model:
     """Train on all rows given; a null label or text takes no part, and equal
-    texts count once.  The caller bounds the number of rows, since one task
+    texts count once, as labelled by the greatest label.  The caller bounds the number of rows, since one task
     sees the features of all of them.  Without rows every score is 0.5."""
     spark = examples.sparkSession
 
@@ -117,13 +126,15 @@ def train(examples: DataFrame, text: str = "text", label: str = "label") -> Mode
             values.append(lists.flatten().to_numpy().view(np.uint64))
             lengths.append(pc.list_value_length(lists).to_numpy())
             labels.append(batch.column("label").to_numpy())
-        rows = Ragged(np.concatenate(values), offsets(np.concatenate(lengths)))
-        model = fit(rows, np.concatenate(labels)) if len(labels) > 1 else Model(0.0, np.empty(0, np.uint64), np.empty(0))
+        joined = np.concatenate(values)
+        some = len(labels) > 1
+        del values
+        model = fit(Ragged(joined, offsets(np.concatenate(lengths))), np.concatenate(labels)) if some else Model(0.0, np.empty(0, np.uint64), np.empty(0))
         yield pa.record_batch({"feature": pa.array([None, *model.features.view(np.int64).tolist()], pa.int64()),
                                "weight": pa.array([model.bias, *model.weights])})
 
     rows = (examples.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
-            .where("text IS NOT NULL AND label IS NOT NULL").dropDuplicates(["text"])
+            .where("text IS NOT NULL AND label IS NOT NULL").groupBy("text").agg(F.max("label").alias("label")).select("label", "text")
             .mapInArrow(extract, "label double, features array<bigint>"))
     found = (rows.repartition(1).sortWithinPartitions(F.xxhash64("features"), "label")
              .mapInArrow(learn, "feature bigint, weight double").collect())
@@ -159,7 +170,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SCORED_BYTES):
             yield pa.record_batch({"key": batch.column("key"),
                                    "score": pa.array(score_texts(shared.value, batch.column("text")))})
 
@@ -173,7 +184,7 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5, text: str
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SCORED_BYTES):
             yield batch.filter(pa.array(score_texts(shared.value, batch.column(text)) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
@@ -184,4 +195,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, k
     labels = labels.select(F.col(key).alias("label_key"), F.col(label).alias("label")).where("label IS NOT NULL")
     share = min(1.0, most / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64(F.lit("sample"), "label_key"), F.lit(1 << 30)) < share * (1 << 30))
-    return docs.join(F.broadcast(chosen), docs[key] == chosen["label_key"]).select(docs["text"], "label")
+    return docs.join(F.broadcast(chosen), docs[key] == chosen["label_key"]).select(docs["text"], chosen["label"])
