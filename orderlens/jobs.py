@@ -8,9 +8,10 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.config import Params
-from orderlens.plans import batches, checks, diagnostics, profiling, reports, retention, validation
+from orderlens.plans import batches, checks, demand, diagnostics, profiling, reports, retention, returning, validation
 from orderlens.plans.dedup import build_deduplicated_facts
 from orderlens.plans.relations import Relations, publish_views
 from orderlens.session import checkpoint_dir, configure
@@ -331,26 +332,38 @@ def mart_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- incremental and streaming ----------------------------------------------------
 
-def _stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
-    """One folder per input folder and job, so that the next call goes on where the last one stopped."""
-    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+def _stream_root(spark: SparkSession, base_dir: str, name: str, table: str = "purchase_logs") -> str:
+    """One folder per input table and job, so that the next call goes on where the last one stopped.
+
+    A table stored as a single file can only be replaced, not added to; a
+    changed file therefore starts anew.
+    """
+    file = (spark.read.format("binaryFile").load(_any_form(base_dir, table)).where(F.col("path").endswith(f"/{table}.parquet"))
+            .select(F.col("modificationTime").cast("string"), "length").first())
+    source = hashlib.sha256(":".join(map(str, (base_dir.rstrip("/"), *(file or ())))).encode()).hexdigest()[:16]
     return f"{output_root(spark)}/streams/{name}/{source}"
 
 
+def _any_form(base_dir: str, table: str) -> str:
+    """A table's path as a pattern, which a stream accepts for a single file as well as for a folder."""
+    return f"{base_dir.rstrip('/')}/{{{table}.parquet}}"
+
+
 def stream_purchase_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the raw purchase log into the staged purchase table (latest version per key)."""
-    return ingest_purchases(spark, base_dir, "purchase_logs.parquet", _stream_root(spark, base_dir, "purchase_ingest"))
+    return ingest_purchases(spark, _any_form(base_dir, "purchase_logs"), "*", _stream_root(spark, base_dir, "purchase_ingest"))
 
 
 def stream_item_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the raw item log into the staged item table (conflicting copies resolved)."""
-    return ingest_item_logs(spark, base_dir, "item_logs.parquet", _stream_root(spark, base_dir, "item_log_ingest"))
+    return ingest_item_logs(spark, _any_form(base_dir, "item_logs"), "*",
+                            _stream_root(spark, base_dir, "item_log_ingest", "item_logs"))
 
 
 def _follow(spark: SparkSession, base_dir: str, name: str, **kwargs) -> IncrementalPurchases:
     root = _stream_root(spark, base_dir, name)
     engine = IncrementalPurchases(spark, f"{root}/state", **kwargs)
-    engine.follow(base_dir, "purchase_logs.parquet", f"{root}/checkpoint")
+    engine.follow(_any_form(base_dir, "purchase_logs"), "*", f"{root}/checkpoint")
     return engine
 
 
@@ -399,3 +412,21 @@ def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 def rapid_repeat_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """A second pair of facts without rapid-repeat candidates; returns the purchase fact."""
     return build_deduplicated_facts(relations(spark, base_dir), f"{output_root(spark)}/dedup/{new_run_id()}")
+
+
+def promotion_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per promotion: daily units of its item while it ran, against the four weeks before."""
+    r = relations(spark, base_dir)
+    return demand.promotion_uplift(demand.daily_units(r.stg_purchase_logs, r.params), r.stg_promos, r.params)
+
+
+def item_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily units of every item expected over the 30 days after the return cutoff."""
+    r = relations(spark, base_dir)
+    return demand.item_demand_forecast(demand.daily_units(r.stg_purchase_logs, r.params), r.params)
+
+
+def customer_return_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer, the probability of another order within the return window."""
+    r = relations(spark, base_dir)
+    return returning.customer_return_scores(r.fct_purchases, r.params)

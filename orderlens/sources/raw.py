@@ -7,6 +7,7 @@ and CSV files are parsed with the declared schema in fail-fast mode.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,8 +112,21 @@ def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") ->
     return df.select(*[f.name for f in declared.fields])
 
 
+class StoredTables(RawTables):
+    """The raw tables of a folder, each read when it is first asked for, so that
+    work on one of them does not need the others."""
+
+    def __init__(self, read: Callable[[str], DataFrame]):
+        object.__setattr__(self, "_read", read)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in RAW_SCHEMAS:
+            raise AttributeError(name)
+        object.__setattr__(self, name, self._read(name))
+        return getattr(self, name)
+
+
 def load_raw(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> RawTables:
-    """Read the three raw tables stored as ``<base_dir>/<name>.parquet``."""
+    """The three raw tables stored as ``<base_dir>/<name>.parquet``."""
     suffix = {"parquet": ".parquet", "csv": ".csv"}.get(fmt, "")
-    return RawTables(*(read_raw(spark, f"{base_dir.rstrip('/')}/{name}{suffix}", name, fmt)
-                       for name in ("purchase_logs", "item_logs", "promos")))
+    return StoredTables(lambda name: read_raw(spark, f"{base_dir.rstrip('/')}/{name}{suffix}", name, fmt))

@@ -1,5 +1,5 @@
 """Approximate reach stays within its error bound of the exact counts, and the
-fact for another period equals the reference SQL with that period."""
+fact for another period starts its sequences there."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from orderlens import jobs
 from orderlens.operators.metrics import category_label
 from orderlens.plans import diagnostics
-from orderlens.plans.oracle import reference_sql
 from orderlens.plans.relations import Relations
 from orderlens.sources.raw import load_raw
-from tests.compare import assert_same_rows
+from tests.rows import basket, purchase, raw_tables
 
 
 def _within_bound(estimate: float, exact: int) -> bool:
@@ -36,8 +35,16 @@ def test_approximate_reach_is_exact_when_small_and_within_five_percent(spark, sf
                for r in per_item)
 
 
-def test_fact_for_another_period_matches_reference_sql(spark, odd_dir):
-    sql = (reference_sql()["fct_purchases"]
-           .replace("TIMESTAMP '2023-01-01 00:00:00'", "TIMESTAMP '2023-07-01 00:00:00'")
-           .replace("TIMESTAMP '2024-01-01 00:00:00'", "TIMESTAMP '2024-02-01 00:00:00'"))
-    assert_same_rows(jobs.fct_purchases_for_period(spark, odd_dir), odd_dir, sql)
+def test_fact_for_another_period_by_hand(spark, tmp_path):
+    """Purchases made up for the test; sequences and repeats start again with the period."""
+    tea = basket(("tea", 1))
+    raw = raw_tables(spark, purchases=[
+        purchase("early", "ann", "2023-06-30 23:58:00", tea), purchase("start", "ann", "2023-07-01 00:00:00", tea),
+        purchase("again", "ann", "2023-07-01 00:04:00", tea), purchase("last", "ann", "2024-01-31 23:59:59", tea),
+        purchase("after", "ann", "2024-02-01 00:00:00", tea), purchase("moved", "bob", "2023-07-02 10:00:00", tea),
+        purchase("moved", "bob", "2024-02-02 10:00:00", tea)])
+    for name in ("purchase_logs", "item_logs", "promos"):
+        getattr(raw, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r.purchase_key: (r.customer_purchase_number_in_period, r.days_since_previous_purchase, r.is_rapid_repeat_candidate,
+                              r.rapid_repeat_group_size) for r in jobs.fct_purchases_for_period(spark, str(tmp_path)).collect()}
+    assert found == {"start": (1, None, False, 2), "again": (2, 0, True, 2), "last": (3, 214, False, 1)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens import jobs
 from orderlens.plans.marts import FCT_PURCHASES_COLUMNS
 from orderlens.plans.relations import Relations
-from orderlens.sources.raw import load_raw
+from orderlens.sources.raw import RawTables, load_raw
 from orderlens.streaming.changelog import ChangeLog
 from orderlens.streaming.incremental import IncrementalPurchases, daily_totals
 from orderlens.streaming.ingest import ingest_item_logs, ingest_purchases
@@ -94,3 +94,12 @@ def test_next_call_of_a_stream_job_goes_on_where_the_last_stopped(spark, sf_smal
     got = jobs.stream_purchase_ingest(spark, str(landing))
     assert len(log.committed()) == 2
     assert _rows(got) == _rows(Relations(load_raw(spark, str(landing))).stg_purchase_logs)
+
+
+def test_a_table_stored_as_one_file_is_read_and_read_anew_when_replaced(spark, sf_small, tmp_path):
+    whole = load_raw(spark, sf_small).purchase_logs.limit(60)
+    for rows in (25, 60):
+        whole.limit(rows).coalesce(1).write.parquet(f"{tmp_path}/{rows}")
+        next((tmp_path / str(rows)).glob("part-*.parquet")).replace(tmp_path / "purchase_logs.parquet")
+        staged = Relations(RawTables(spark.read.parquet(f"{tmp_path}/purchase_logs.parquet"), None, None)).stg_purchase_logs
+        assert _rows(jobs.stream_purchase_ingest(spark, str(tmp_path))) == _rows(staged)
