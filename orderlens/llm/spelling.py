@@ -44,6 +44,25 @@ def only_letters(texts: pa.Array) -> pa.Array:
     return pa.StringArray.from_buffers(len(texts), offsets, pa.py_buffer(np.where(letter, raw, np.uint8(32))), offset=texts.offset)
 
 
+def joint_checksums(keys: list, names: list[bytes], owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """CRC-32 of ``<key>:<word>`` for each word, given as its owner's row and its code.
+
+    A checksum of joined texts is that of the second, combined with that of the
+    first followed by as many zeros.  So each word is read once, and each key
+    once per word length.
+    """
+    sizes, size = np.unique([len(w) for w in names], return_inverse=True)
+    pair = owner * max(1, len(sizes)) + size[codes]
+    ordered = np.sort(pair)
+    pairs = ordered[np.diff(ordered, prepend=-1) != 0]
+    zeros = memoryview(bytes(max(sizes, default=0)))
+    starts = [crc32(f"{key}:".encode()) for key in keys]
+    empty = [crc32(zeros[:n]) for n in sizes]
+    shifted = [crc32(zeros[:sizes[j]], starts[i]) ^ empty[j] for i, j in zip(*(x.tolist() for x in np.divmod(pairs, max(1, len(sizes)))))]
+    words = np.array([crc32(w) for w in names], np.int64)
+    return np.array(shifted, np.int64)[np.searchsorted(pairs, pair)] ^ words[codes]
+
+
 def count_words(docs: DataFrame, text: str = "text", key: str = "doc_id", typos: bool = True) -> DataFrame:
     """How often each ``word`` (``n``) occurs: runs of A-Z, a-z and U+00C0 to U+00FF, A-Z in lower case.
 
@@ -59,14 +78,13 @@ def count_words(docs: DataFrame, text: str = "text", key: str = "doc_id", typos:
             lost: Counter = Counter()
             kept = np.array([len(w) > 0 for w in names], bool)[codes] if len(codes) else np.empty(0, bool)
             if typos:
-                for doc, a, b in zip(batch.column("key").to_pylist(), ends[:-1], ends[1:]):
-                    start = crc32(f"{doc}:".encode())
-                    sums = np.fromiter((crc32(names[c], start) for c in codes[a:b].tolist()), np.int64, b - a)
-                    for i in np.flatnonzero((sums % TYPO_EVERY == 0) & kept[a:b]):
-                        word = names[codes[a + i]].decode()
-                        at = int(sums[i]) % len(word)
-                        lost[word[:at] + word[at + 1:]] += 1
-                        kept[a + i] = False
+                owner = np.repeat(np.arange(len(runs)), np.diff(ends))
+                sums = joint_checksums(batch.column("key").to_pylist(), names, owner, codes)
+                for i in np.flatnonzero((sums % TYPO_EVERY == 0) & kept):
+                    word = names[codes[i]].decode()
+                    at = int(sums[i]) % len(word)
+                    lost[word[:at] + word[at + 1:]] += 1
+                    kept[i] = False
             n = np.bincount(codes[kept], minlength=len(names))
             yield pa.record_batch({"word": words.dictionary, "n": pa.array(n, pa.int64())})
             yield pa.record_batch({"word": pa.array(lost, pa.string()), "n": pa.array(lost.values(), pa.int64())})
