@@ -160,25 +160,34 @@ def _summary_rows(df: DataFrame, relation: str, check_type: str, column: str | N
         F.lit(column).cast("string").alias("column_name"), "failures")
 
 
+def _key_checks(rel: Relations) -> list[DataFrame]:
+    """Uniqueness and relationship failures, from one frame per kind of key."""
+    found = []
+    for kind in dict.fromkeys([column for _, column in UNIQUE] + [field for *_, field in RELATIONSHIPS]):
+        unique = [u for u in UNIQUE if u[1] == kind]
+        related = [r for r in RELATIONSHIPS if r[3] == kind]
+        columns = dict.fromkeys(unique + [r[:2] for r in related] + [r[2:] for r in related])
+        found.append(quality.key_failures([(rel.relation(n), n, c) for n, c in columns], unique, related))
+    return found
+
+
 def check_summary(rel: Relations) -> DataFrame:
     """Failure count of every declared check, one row per check.
 
     Not-null and accepted-values checks are counted in one aggregate pass per
-    relation; the other checks count distinct offending values (unique) or
-    offending rows.
+    relation, uniqueness and relationships in one per kind of key; the other
+    checks count offending rows.
     """
     parts = [quality.null_counts(_checked(rel, name), name, cols)
              .select("relation", F.lit("not_null").alias("check_type"), "column_name", "failures")
              for name, cols in NOT_NULL.items()]
-    parts += [_summary_rows(quality.duplicate_keys(rel.relation(n), n, c), n, "unique", c) for n, c in UNIQUE]
+    parts += _key_checks(rel)
     accepted: dict[str, dict[str, list]] = {}
     for n, c, v in ACCEPTED_VALUES:
         accepted.setdefault(n, {})[c] = v
     parts += [quality.unexpected_value_counts(rel.relation(n), n, cols)
               .select("relation", F.lit("accepted_values").alias("check_type"), "column_name", "failures")
               for n, cols in accepted.items()]
-    parts += [_summary_rows(quality.orphans(rel.relation(c), c, col, rel.relation(p), f), c, "relationships", col)
-              for c, col, p, f in RELATIONSHIPS]
     bounds = check_period_bounds(rel)
     parts += [_summary_rows(bounds.where(F.col("relation") == n), n, "period_bounds", "order_date")
               for n in ("fct_purchases", "fct_purchase_items")]

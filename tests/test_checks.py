@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from orderlens.operators.quality import key_failures
 from orderlens.plans import checks
 from orderlens.plans.relations import Relations
 from orderlens.sources.raw import load_raw
@@ -60,3 +61,16 @@ def test_period_bounds_and_uniqueness_fail_on_corrupted_facts(spark):
     assert [(r["relation"], r["row_key"]) for r in bounds] == [("fct_purchases", "p1")]
     dupes = [r for r in checks.check_unique(broken).collect() if r["relation"] == "fct_purchases"]
     assert [(r["key_value"], r["occurrences"]) for r in dupes] == [("p1", 3)]
+
+
+def test_key_checks_in_one_pass_by_hand(spark):
+    """Keys made up for the test: parents a (twice), b and null; children a, x (three times), y and null."""
+    keys = lambda values: spark.createDataFrame([(v,) for v in values], "k string")
+    parents, children = keys(["a", "a", "b", None, None]), keys(["a", "x", "x", "x", "y", None])
+    found = key_failures([(parents, "parents", "k"), (children, "children", "k")], [("parents", "k"), ("children", "k")],
+                         [("children", "k", "parents", "k"), ("parents", "k", "children", "k")])
+    assert [tuple(r) for r in found.collect()] == [
+        ("parents", "unique", "k", 1), ("children", "unique", "k", 1),
+        ("children", "relationships", "k", 4), ("parents", "relationships", "k", 1)]
+    nothing = key_failures([(parents.limit(0), "parents", "k")], [("parents", "k")], [])
+    assert nothing.first().failures == 0
