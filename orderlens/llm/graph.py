@@ -39,7 +39,7 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         links = _small_star(_large_star(links)).checkpoint()
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
