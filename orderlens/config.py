@@ -9,7 +9,7 @@ from decimal import Decimal
 
 @dataclass(frozen=True)
 class Params:
-    """Business constants and scale knobs.
+    """Business constants.
 
     The defaults describe the 2023 analysis of the order logs: a half-open
     calendar-year period, a five-minute rapid-repeat gap, a 30-day return
