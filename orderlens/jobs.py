@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import Params
-from orderlens.plans import batches, checks, demand, diagnostics, profiling, reports, retention, returning, validation
+from orderlens.plans import batches, checks, demand, diagnostics, profiling, recommending, reports, retention, returning, validation
 from orderlens.plans.dedup import build_deduplicated_facts
 from orderlens.plans.relations import Relations, publish_views
 from orderlens.session import checkpoint_dir, configure
@@ -430,3 +430,9 @@ def customer_return_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer, the probability of another order within the return window."""
     r = relations(spark, base_dir)
     return returning.customer_return_scores(r.fct_purchases, r.params)
+
+
+def item_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer, ten items they have not bought by the return cutoff, the most suitable first."""
+    r = relations(spark, base_dir)
+    return recommending.item_recommendations(recommending.known_pairs(r.stg_purchase_logs, r.params))
