@@ -19,6 +19,7 @@ from orderlens.sinks.files import new_run_id
 from orderlens.sources.raw import load_raw
 from orderlens.streaming.incremental import IncrementalPurchases
 from orderlens.streaming.ingest import ingest_item_logs, ingest_purchases
+from orderlens.streaming.item_fact import IncrementalPurchaseItems
 
 
 def relations(spark: SparkSession, base_dir: str, params: Params = Params()) -> Relations:
@@ -436,3 +437,13 @@ def item_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer, ten items they have not bought by the return cutoff, the most suitable first."""
     r = relations(spark, base_dir)
     return recommending.item_recommendations(recommending.known_pairs(r.stg_purchase_logs, r.params))
+
+
+def item_fact_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The purchase-item fact kept current from new purchases, item snapshots and promotions."""
+    tables = ("purchase_logs", "item_logs", "promos")
+    root = "-".join([_stream_root(spark, base_dir, "item_fact", tables[0]),
+                     *(_stream_root(spark, base_dir, "item_fact", t).rpartition("/")[2] for t in tables[1:])])
+    engine = IncrementalPurchaseItems(spark, f"{root}/state")
+    engine.follow({t: _any_form(base_dir, t) for t in tables}, f"{root}/checkpoint")
+    return engine.fact()
