@@ -12,6 +12,7 @@ import pickle
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -273,26 +274,40 @@ def fit(rows: np.ndarray, labels: np.ndarray, precision: float = 0.98) -> Detect
     return found
 
 
-def train(docs: DataFrame, most: int = 20_000, text: str = "text", key: str = "doc_id") -> Detector:
-    """Train on the spans of about ``most`` rows chosen by a hash of the key.
-    The rows' strict spans serve as labels, so none are needed from outside."""
+def labelled_spans(docs: DataFrame, most: int = 20_000, text: str = "text", key: str = "doc_id",
+                   most_examples: int = 100_000) -> DataFrame:
+    """Training examples from about ``most`` rows chosen by a hash of the key: the
+    features of a span (``row``) and whether it is personal data (``label``).
+
+    One text can hold any number of spans, so at most ``most_examples`` are
+    kept, chosen by a hash as well.
+    """
     share = min(1.0, most / max(1, docs.count()))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = [e for t in batch.column("text") for e in examples(t.as_py())]
-            yield pa.record_batch({"row": pa.array([r for r, _ in found], pa.list_(pa.float64())),
-                                   "label": pa.array([y for _, y in found], pa.int32())})
+            found = [(crc32(b"%d" % i, crc32(t.encode())), *e) for t in batch.column("text").to_pylist() for i, e in enumerate(examples(t))]
+            yield pa.record_batch({"pick": pa.array([p for p, *_ in found], pa.int64()),
+                                   "row": pa.array([r for _, r, _ in found], pa.list_(pa.float64())),
+                                   "label": pa.array([y for *_, y in found], pa.int32())})
+
+    chosen = (docs.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < share * (1 << 30))
+              .select(F.col(text).alias("text")).where(F.col("text").rlike(TRACE)).distinct())
+    # Every task passes on no more than the wanted number of examples.
+    return (chosen.mapInArrow(gather, "pick bigint, row array<double>, label int")
+            .orderBy("pick", F.xxhash64("row"), "label").limit(most_examples).select("row", "label"))
 
+
+def train(docs: DataFrame, most: int = 20_000, text: str = "text", key: str = "doc_id", most_examples: int = 100_000) -> Detector:
+    """Train on :func:`labelled_spans`, whose number is bounded.  The rows' strict
+    spans serve as labels, so none are needed from outside."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [b for b in batches if b.num_rows]
         rows = np.array([r for b in tables for r in b.column("row").to_pylist()], float)
         labels = np.concatenate([b.column("label").to_numpy() for b in tables]) if tables else np.empty(0, int)
         yield pa.record_batch({"model": pa.array([pickle.dumps(fit(rows, labels))])})
 
-    chosen = (docs.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < share * (1 << 30))
-              .select(F.col(text).alias("text")).where(F.col("text").rlike(TRACE)).distinct())
-    model = (chosen.mapInArrow(gather, "row array<double>, label int").repartition(1)
+    model = (labelled_spans(docs, most, text, key, most_examples).repartition(1)
              .sortWithinPartitions(F.xxhash64("row"), "label").mapInArrow(learn, "model binary").collect())
     return pickle.loads(model[0].model) if model else Detector([], dict.fromkeys(KINDS, 2.0))
 

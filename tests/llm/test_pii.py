@@ -100,6 +100,17 @@ def test_redaction(spark, detector):
     assert {r.doc_id: r.text for r in cleaned.collect()} == {1: "Ask <EMAIL> or <PHONE>, é <IP>!", 2: None, 3: "as it is"}
 
 
+def test_texts_full_of_numbers_give_a_bounded_number_of_examples(spark):
+    """Made-up lists of addresses: each text alone holds more spans than are wanted."""
+    lists = [(i, " ".join(f"10.{i}.{n}.7 user{n}@site{i}.example" for n in range(200))) for i in range(8)]
+    docs = spark.createDataFrame(lists, "doc_id long, text string").repartition(4)
+    every = [tuple(r) for r in pii.labelled_spans(docs).collect()]
+    some = [tuple(r) for r in pii.labelled_spans(docs, most_examples=150).collect()]
+    assert len(every) > 8 * 200 and len(some) == 150
+    assert {y for _, y in some} == {0, 1} and set(map(str, some)) <= set(map(str, every))
+    assert sorted(some) == sorted(tuple(r) for r in pii.labelled_spans(docs.repartition(2), most_examples=150).collect())
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "no numbers"), (None, None)], "doc_id long, text string")
     assert pii.find(docs, pii.train(docs)).count() == 2
