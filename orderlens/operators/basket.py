@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.temporal import join_by_part, with_part
+from orderlens.operators.temporal import join_skewed
 
 
 ENTRY_TYPE = "struct<item_key:string,basket_position:bigint,item_count:bigint>"
@@ -69,7 +69,7 @@ def keep_items(compositions: DataFrame, items: DataFrame) -> DataFrame:
     """Compositions without the items missing from ``items``; those left with
     fewer than two are dropped.  Compositions that become equal stay apart."""
     parts = compositions.select("items", "baskets", F.explode("items").alias("item"))
-    kept = join_by_part(with_part(parts, "items"), items.select(F.col("item_key").alias("__kept")), "item", "__kept", "left_semi")
+    kept = join_skewed(parts, items.select(F.col("item_key").alias("__kept")), "item", "__kept", "left_semi")
     return (kept.groupBy("items", "baskets").agg(F.array_sort(F.collect_list("item")).alias("left"))
             .where(F.size("left") > 1).select(F.col("left").alias("items"), "baskets"))
 

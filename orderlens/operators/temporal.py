@@ -1,39 +1,33 @@
 """Joins of skewed facts against tables keyed by item: point in time, interval and plain.
 
-A popular item is on a large share of all lines, so a join on the item key alone
-would put those lines in one task.  Every join here also matches on a part
-number: a fact gets one from a hash of its own columns, and the other side
-holds each row once per part.  Two such joins in a row need one shuffle.  The
-key equality stays a top-level condition and a time range is checked on the
-pairs it gives, so no cartesian product is formed; Spark still broadcasts the
-other side where it measures it as small.
+A popular item is on a large share of all lines, and more so as the business
+grows.  No fixed number of parts fits that, so adaptive execution cuts such an
+item's shuffled lines by their measured size and sends its few versions to each
+cut.  It only does so where no later step relies on how the join left its rows.
+Every join here therefore also matches on a hash of the key: the rows then
+count as arranged by that hash, and a later grouping by item sums up before it
+shuffles.  The key equality stays a top-level condition and a time range is
+checked on the pairs it gives, so no cartesian product is formed; Spark
+broadcasts the other side where it measures it as small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Tasks over which the facts of one key are spread.
-PARTS = 16
-
-
-def with_part(facts: DataFrame, *spread_by: str) -> DataFrame:
-    """Number each fact's part in ``__part``."""
-    return facts.withColumn("__part", F.pmod(F.xxhash64(*spread_by), F.lit(PARTS)).cast("int"))
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-def _in_every_part(df: DataFrame) -> DataFrame:
-    return df.withColumn("__in_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
 
+def join_skewed(facts: DataFrame, other: DataFrame, key: str, other_key: str, how: str = "left",
+                also: Column | None = None) -> DataFrame:
+    """Join facts to the rows of their ``key``, which may be on any share of them; the other key goes.
 
-def join_by_part(facts: DataFrame, other: DataFrame, key: str, other_key: str, how: str = "left",
-                 also: Column | None = None) -> DataFrame:
-    """Join facts numbered by :func:`with_part` on ``key``; the part stays, the other key goes."""
-    other = _in_every_part(other)
-    cond = (facts[key] == other[other_key]) & (facts["__part"] == other["__in_part"])
+    Joined once per shuffle: a second such join of the same facts shuffles them again.
+    """
+    cond = (facts[key] == other[other_key]) & (F.xxhash64(facts[key]) == F.xxhash64(other[other_key]))
     joined = facts.join(other, cond if also is None else cond & also, how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(other_key, "__in_part")
+    return joined if how in ("left_semi", "left_anti") else joined.drop(other_key)
 
 
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, ts: Column,
@@ -45,7 +39,7 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, ts: Column,
     matching version keep NULLs.
     """
     in_force = (F.col(valid_from) <= ts) & (F.col(valid_to).isNull() | (ts < F.col(valid_to)))
-    return join_by_part(facts, versions, key, "__v_key", also=in_force)
+    return join_skewed(facts, versions, key, "__v_key", also=in_force)
 
 
 def join_intervals(facts: DataFrame, intervals: DataFrame, key: str, day: Column,
@@ -54,4 +48,16 @@ def join_intervals(facts: DataFrame, intervals: DataFrame, key: str, day: Column
     ``start <= day < end``.  A NULL end never matches; overlapping intervals
     repeat the fact.  ``intervals`` must name its key column ``__i_key``.
     """
-    return join_by_part(facts, intervals, key, "__i_key", also=(F.col(start) <= day) & (day < F.col(end)))
+    return join_skewed(facts, intervals, key, "__i_key", also=(F.col(start) <= day) & (day < F.col(end)))
+
+
+def stretches(*changes: DataFrame) -> DataFrame:
+    """Per key, the stretches of time between one change and the next.
+
+    ``changes`` hold a key and a time each.  Returns ``__key``, ``__since`` and
+    ``__until`` (NULL after the last change).  Whatever applies to a key stays
+    the same within a stretch, so it can be looked up once per stretch instead
+    of once per fact.
+    """
+    times = reduce(DataFrame.union, changes).toDF("__key", "__since").dropna().distinct()
+    return times.withColumn("__until", F.lead("__since").over(Window.partitionBy("__key").orderBy("__since")))

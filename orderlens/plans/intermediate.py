@@ -13,7 +13,7 @@ from orderlens.functions.keys import surrogate_key
 from orderlens.operators.basket import merged_basket_entries
 from orderlens.operators.history import scd2_versions
 from orderlens.operators.sequence import flag_rapid_repeats, number_customer_purchases
-from orderlens.operators.temporal import join_as_of, join_intervals, with_part
+from orderlens.operators.temporal import join_as_of, join_intervals, join_skewed, stretches
 
 MATCH_COLUMNS = ["customer_key", "total_basket_value", "service_fee", "courier_base_fee",
                  "delivery_distance_line_meters", "__basket_signature"]
@@ -57,22 +57,33 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def enrich_purchase_items(items: DataFrame, versions: DataFrame, promos: DataFrame,
-                          params: Params = Params()) -> DataFrame:
-    """Attach the item version and every promotion in force at purchase time,
-    and price the line exactly (rounded half away from zero to 4 places).
-
-    The lines of one item are spread over several tasks for both joins.
-    """
+def item_terms(versions: DataFrame, promos: DataFrame) -> DataFrame:
+    """What applies to each item from ``__since`` until before ``__until``: its
+    version and its promotion.  Overlapping promotions give a row each."""
     v = versions.select(
         F.col("item_key").alias("__v_key"), "valid_from_utc", "valid_to_utc", "item_version_key",
         "item_name", "brand_name", "item_category", "number_of_units", "weight_in_grams",
         F.col("product_base_price").alias("unit_base_price"), "currency", "vat_rate_percentage")
     p = promos.select(F.col("item_key").alias("__i_key"), "promo_start_date", "promo_end_date",
                       "promo_type", "discount_percentage")
+    changes = stretches(v.select("__v_key", "valid_from_utc"), v.select("__v_key", "valid_to_utc"),
+                        *[p.select("__i_key", F.col(day).cast("timestamp_ntz")) for day in ("promo_start_date", "promo_end_date")])
+    terms = join_as_of(changes, v, "__key", F.col("__since"))
+    return (join_intervals(terms, p, "__key", F.to_date("__since"), "promo_start_date", "promo_end_date")
+            .drop("valid_from_utc", "valid_to_utc", "promo_end_date"))
+
+
+def enrich_purchase_items(items: DataFrame, versions: DataFrame, promos: DataFrame,
+                          params: Params = Params()) -> DataFrame:
+    """Attach the item version and every promotion in force at purchase time,
+    and price the line exactly (rounded half away from zero to 4 places).
+
+    Versions and promotions are brought together per item first, so that the
+    lines, by far the larger side, are shuffled and joined once.
+    """
     ts = F.col("time_order_received_utc")
-    lines = join_as_of(with_part(items, "purchase_item_key"), v, "item_key", ts)
-    lines = join_intervals(lines, p, "item_key", F.to_date(ts), "promo_start_date", "promo_end_date")
+    lines = join_skewed(items, item_terms(versions, promos), "item_key", "__key",
+                        also=(F.col("__since") <= ts) & (F.col("__until").isNull() | (ts < F.col("__until"))))
     before = F.col("unit_base_price") * F.col("item_count").cast("decimal(20,0)")
     keep = F.lit(1) - F.coalesce(F.col("discount_percentage"), F.lit(0).cast("decimal(5,2)")) / F.lit(100)
     carried = [c for c in items.columns if c not in ENRICHED_COLUMNS]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import Params
-from orderlens.operators.temporal import join_by_part, with_part
+from orderlens.operators.temporal import join_skewed
 from orderlens.plans.intermediate import in_period, purchase_items
 from orderlens.session import checkpoint_dir
 
@@ -44,7 +44,7 @@ def _independent(items: DataFrame, names: list[str]) -> DataFrame:
 
 def customer_tastes(pairs: DataFrame, items: DataFrame, names: list[str]) -> DataFrame:
     """Each customer's sum over the items they bought, and those items in ``bought``."""
-    lines = join_by_part(with_part(pairs, "customer_key"), items.withColumnRenamed("item_key", "__v_key"), "item_key", "__v_key")
+    lines = join_skewed(pairs, items.withColumnRenamed("item_key", "__v_key"), "item_key", "__v_key")
     return lines.groupBy("customer_key").agg(*_totals(names), F.collect_list("item_key").alias("bought"))
 
 

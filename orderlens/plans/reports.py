@@ -19,7 +19,7 @@ from orderlens.functions.numeric import as_decimal, mean, percent, ratio, rounde
 from orderlens.operators.basket import basket_sets, item_basket_counts, keep_items, pair_counts
 from orderlens.operators.cohort import customer_summary, returned_within
 from orderlens.operators.compare import change_pct, pivot_periods
-from orderlens.operators.temporal import join_by_part, with_part
+from orderlens.operators.temporal import join_skewed
 from orderlens.operators.metrics import (
     category_label,
     demand,
@@ -134,8 +134,8 @@ CATEGORY_GROWTH_COLUMNS = [
 
 def category_growth(items: DataFrame, current: DataFrame, params: Params = Params()) -> DataFrame:
     """Q1 against Q4 demand per *current* category label."""
-    rows = join_by_part(with_part(quarter_rows(items, params), "purchase_key"),
-                        _labels(current, __current_category="item_category"), "item_key", "__label_key")
+    rows = join_skewed(quarter_rows(items, params), _labels(current, __current_category="item_category"),
+                       "item_key", "__label_key")
     per_quarter = (rows.groupBy(F.coalesce(F.col("__current_category"), F.lit("Unknown")).alias("item_category"),
                                 "__quarter")
                    .agg(*demand(), units_where(F.col("is_on_promotion")).alias("promo_units")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.config import Params
-from orderlens.operators.temporal import join_by_part, with_part
+from orderlens.operators.temporal import join_skewed
 from orderlens.plans.intermediate import enrich_purchase_items, item_versions, purchase_items
 from orderlens.plans.marts import PURCHASE_FLAG_COLUMNS, purchase_items_fact
 from orderlens.plans.relations import Relations
@@ -79,8 +79,8 @@ class IncrementalPurchaseItems:
 
         stored, at = self.fact(), F.col("time_order_received_utc")
         within = (F.col("since") <= at) & (F.col("until").isNull() | (at < F.col("until")))
-        other = join_by_part(with_part(stored, "purchase_item_key"), spans.distinct().withColumnRenamed("item_key", "__v_key"),
-                             "item_key", "__v_key", "left_semi", also=within)
+        other = join_skewed(stored, spans.distinct().withColumnRenamed("item_key", "__v_key"),
+                            "item_key", "__v_key", "left_semi", also=within)
         # A line that several promotions repeat is one line before they are joined again.
         other = other.select(LINE_COLUMNS).distinct().join(rewritten, "purchase_key", "left_anti")
         lines = purchase_items(changed, carry=tuple(PURCHASE_FLAG_COLUMNS)).select(LINE_COLUMNS).unionByName(other.select(LINE_COLUMNS)).checkpoint()
