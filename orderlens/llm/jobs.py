@@ -110,9 +110,9 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Words and unigram tokens of every document."""
-    pieces = unigram.read_pieces(tokenizer_file("piece_bpe_32k.model"))
-    return unigram.count_tokens(table(spark, base_dir, "documents"), pieces)
+    """Words and unigram tokens of every document, with probabilities learned from all of them."""
+    docs = table(spark, base_dir, "documents")
+    return unigram.count_tokens(docs, unigram.learn_pieces(docs, tokenizer_file("piece_bpe_32k.model")))
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,13 +7,16 @@ one depth are handled together.  A word's count is stored where it ends.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from orderlens.llm.ragged import Ragged, offsets, slices, split_words
@@ -51,18 +54,35 @@ class Pieces(NamedTuple):
         return np.where(self.steps[at] == key, self.to[at], -1)
 
 
-def read_pieces(path: str) -> dict[str, float]:
-    """Pieces of a SentencePiece file with log probabilities by Zipf's law.
+def learn_pieces(docs: DataFrame, path: str, text: str = "text") -> dict[str, float]:
+    """Pieces of a SentencePiece file with log probabilities learned from all texts.
 
-    The file lists pieces from the most to the least common, and its own scores
-    are mere positions, so the probability of the n-th piece is taken as
-    proportional to 1 / n.
+    The file gives the pieces and the order in which they merge, but no
+    probabilities.  A piece's probability is its share of the pieces into which
+    those merges cut the texts, each piece counted once more than it was found,
+    so that rare ones stay possible.  Without any text all are equally likely.
+    The driver receives one count per piece of the file.
     """
     model = SentencePieceProcessor(model_file=path)
+    shared = docs.sparkSession.sparkContext.broadcast(model.serialized_model_proto())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merges = SentencePieceProcessor(model_proto=shared.value)
+        found = np.zeros(merges.get_piece_size(), np.int64)
+        for batch in slices(batches, "text"):
+            words, rows = split_words(batch.column("text"))
+            cut = merges.encode(words.to_pylist(), num_threads=1)
+            often = np.bincount(rows.values, minlength=len(cut))
+            np.add.at(found, np.fromiter(chain.from_iterable(cut), np.int64), np.repeat(often, [len(c) for c in cut]))
+        used = np.flatnonzero(found)
+        yield pa.record_batch({"piece": pa.array(used), "n": pa.array(found[used])})
+
+    counts = docs.selectExpr(f"`{text}` AS text").mapInArrow(count, "piece bigint, n bigint")
+    found = dict(counts.groupBy("piece").agg(F.sum("n")).collect())
     plain = [i for i in range(model.get_piece_size())
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    total = np.log(np.sum(1 / np.arange(1, len(plain) + 1)))
-    return {model.id_to_piece(i): float(-np.log(n) - total) for n, i in enumerate(plain, 1)}
+    total = sum(found.get(i, 0) + 1 for i in plain)
+    return {model.id_to_piece(i): math.log((found.get(i, 0) + 1) / total) for i in plain}
 
 
 def count_words(words: pa.Array, pieces: Pieces) -> np.ndarray:

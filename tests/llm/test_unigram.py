@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import time
+from collections import Counter
 
 import pyarrow as pa
+import pytest
+from sentencepiece import SentencePieceProcessor
 
 from orderlens.llm.jobs import token_counts
-from orderlens.llm.unigram import Pieces, count_tokens, count_words, read_pieces
+from orderlens.llm.unigram import Pieces, count_tokens, count_words, learn_pieces
+
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def segmentations(text, pieces, unknown):
@@ -46,7 +52,7 @@ def test_counts_equal_trying_every_segmentation():
 
 
 def test_real_vocabulary_on_documents(spark, sf_small):
-    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = learn_pieces(spark.read.parquet(f"{sf_small}/documents.parquet"), VOCABULARY)
     unknown = Pieces.of(pieces).unknown
 
     def forward(word):
@@ -66,6 +72,18 @@ def test_real_vocabulary_on_documents(spark, sf_small):
         assert (got[i].n_words, got[i].n_tokens) == (len(words), sum(map(forward, words)))
 
 
+def test_probabilities_are_shares_of_all_pieces_found(spark):
+    texts = ["the cat and the hat", " the\n the ", None, "", "漢🙂 the cat", "the cat and the hat", "ab" * 30_000]
+    docs = spark.createDataFrame([(t, 0) for t in texts], "text string, piece int").repartition(3)
+    model = SentencePieceProcessor(model_file=VOCABULARY)
+    found = Counter(p for t in texts for word in (t or "").split() for p in model.encode(word, out_type=str))
+    pieces = learn_pieces(docs, VOCABULARY)
+    total = sum(found[p] + 1 for p in pieces)
+    assert pieces == {p: pytest.approx(math.log((found[p] + 1) / total)) for p in pieces}
+    assert found["▁the"] == 7 and math.isclose(sum(map(math.exp, pieces.values())), 1)
+    assert len(set(learn_pieces(docs.limit(0), VOCABULARY).values())) == 1
+
+
 def test_odd_rows_and_long_words(spark):
     rows = [(1, None), (2, ""), (None, " ab "), (4, "ab"), (4, "ab"), (5, "ab" * 20_000)]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n_tokens int")
