@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.sequence import number_customer_purchases
+from orderlens.operators.sequence import by_account, number_customer_purchases
 from orderlens.plans import marts
 from orderlens.plans.batches import stored
 from orderlens.plans.intermediate import classify_purchases
@@ -29,8 +29,9 @@ def build_deduplicated_facts(rel: Relations, folder: str) -> DataFrame:
     removed = purchases.where(candidate)
     stored(marts.purchases_fact(removed).join(removed.select("purchase_key", F.col(first).alias("kept_purchase_key")), "purchase_key"),
            f"{folder}/removed")
-    kept = number_customer_purchases(purchases.where(~candidate).drop(first, *SEQUENCE_COLUMNS),
-                                     "customer_key", "time_order_received_utc", "purchase_key")
+    customer, ts = "customer_key", "time_order_received_utc"
+    kept = by_account(purchases.where(~candidate).drop(first, *SEQUENCE_COLUMNS), customer, ts,
+                      lambda rows, by_day: number_customer_purchases(rows, customer, ts, "purchase_key", by_day))
     kept = rel.replace(int_purchases_classified=stored(kept, f"{folder}/kept"))
     items = stored(kept.fct_purchase_items, f"{folder}/fct_purchase_items")
     rows = items.groupBy(F.col("purchase_key").alias("of")).agg(F.count(F.lit(1)).alias("item_rows"))

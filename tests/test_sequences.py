@@ -9,6 +9,7 @@ import json
 import pytest
 
 from orderlens.config import Params
+from orderlens.operators import sequence
 from orderlens.plans.relations import Relations
 from orderlens.sources.raw import load_raw
 from tests.rows import basket, purchase, raw_tables, ts
@@ -42,8 +43,10 @@ MATCH = ["customer_key", "total_basket_value", "service_fee", "courier_base_fee"
          "item_basket_description_raw"]
 
 
+@pytest.mark.parametrize("large_account", [0, 1000, sequence.LARGE_ACCOUNT])
 @pytest.mark.parametrize("folder", ["odd_dir", "long_runs"])
-def test_sequences_equal_walking_through_the_rows(spark, request, folder):
+def test_sequences_equal_walking_through_the_rows(spark, request, monkeypatch, folder, large_account):
+    monkeypatch.setattr(sequence, "LARGE_ACCOUNT", large_account)
     if folder == "long_runs":
         # Repeats every 4 minutes over several days, with two breaks; another order in between.
         b = basket(("i1", 1))
@@ -125,3 +128,14 @@ def test_latest_version_wins_even_across_the_period_end(spark):
                                                  purchase("k", "c1", "2024-01-01 00:30:00", "[]")]))
     assert rel.int_purchases_classified.count() == 0
     assert rel.stg_purchase_logs.collect()[0]["item_basket_description_raw"] == "[]"
+
+
+def test_purchases_of_ordinary_customers_are_shuffled_once_for_all_sequences(spark):
+    b = basket(("i1", 1))
+    rel = Relations(raw_tables(spark, purchases=[purchase(f"p{i}", f"c{i % 7}", f"2023-03-{1 + i % 28:02d} 10:00:00", b) for i in range(99)]))
+    classified = rel.int_purchases_classified
+    assert len(classified.collect()) == 99
+    final = classified._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in final.splitlines() if " Exchange hashpartitioning(" in line]
+    # One by purchase to find its latest version, one by customer, and the customers' counts.
+    assert 2 <= len(shuffles) <= 3, final
