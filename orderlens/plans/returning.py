@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import Params
+from orderlens.session import checkpoint_dir
 
 FEATURES = ["how_often", "how_long_ago", "pace"]
 
@@ -44,7 +45,9 @@ def customer_return_scores(purchases: DataFrame, params: Params = Params(), lear
     """
     window = dt.timedelta(days=params.return_window_days)
     days = [params.return_cutoff - n * window for n in range(learn_from + 1)]
-    history = customer_histories(purchases.where(F.col("order_date") <= F.lit(days[0])), days, window.days)
+    # Stored first: the regression reads these few rows per customer many times.
+    checkpoint_dir(purchases.sparkSession)
+    history = customer_histories(purchases.where(F.col("order_date") <= F.lit(days[0])), days, window.days).checkpoint()
     now, past = (history.where(c) for c in (F.col("day") == F.lit(days[0]), F.col("day") < F.lit(days[0])))
     share = past.agg(F.avg("returned")).first()[0]
     if share in (None, 0.0, 1.0):
