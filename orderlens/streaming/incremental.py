@@ -76,6 +76,8 @@ class IncrementalPurchases:
             rows = rows.unionByName(tomb.withColumn("__tomb", F.lit(True)), allowMissingColumns=True)
         if only is not None:
             rows = rows.join(only, key, "left_semi")
+        if len(self.log.committed()) == 1:  # a batch holds each key once
+            return rows.where(~F.col("__tomb")).drop("__tomb", "batch")
         w = Window.partitionBy(key).orderBy(F.col("batch").desc(), F.col("__tomb").desc())
         return (rows.withColumn("__r", F.row_number().over(w)).where((F.col("__r") == 1) & ~F.col("__tomb"))
                 .drop("__r", "__tomb", "batch"))
@@ -135,6 +137,9 @@ class IncrementalPurchases:
         return latest_purchase_versions(versions)
 
     def _classified_changes(self, history: DataFrame, previous: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
+        if not self.log.committed():  # the first batch holds all purchases of its customers
+            return {"classified": classify_purchases(staged_purchase_columns(new), self.params),
+                    "classified_tombstones": self.spark.createDataFrame([], TOMBSTONE_SCHEMA)}
         affected = previous.select("customer_key").unionByName(new.select("customer_key")).distinct()
 
         def owned_by_affected(df: DataFrame) -> DataFrame:

@@ -59,6 +59,8 @@ class IncrementalPurchaseItems:
 
     def fact(self) -> DataFrame:
         """The stored purchase-item fact: of every line, what the last batch that replaced it wrote."""
+        if len(self.log.committed()) == 1:
+            return self._read("lines").select(self._schemas["lines"].names)
         last = self._read("replaced").groupBy("purchase_item_key").agg(F.max("batch").alias("batch"))
         return self._read("lines").join(last, ["purchase_item_key", "batch"], "left_semi").select(self._schemas["lines"].names)
 
