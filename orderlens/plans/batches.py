@@ -57,8 +57,8 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _with_shared_steps(rel: Relations, folder: str) -> Relations:
-    """Store the two expensive steps that many relations and checks reuse."""
+def with_shared_steps(rel: Relations, folder: str) -> Relations:
+    """Store the two expensive steps that many relations and checks reuse in a new folder."""
     rel = rel.replace(stg_purchase_logs=stored(rel.stg_purchase_logs, f"{folder}/stg_purchase_logs"))
     return rel.replace(stg_purchase_logs=rel.stg_purchase_logs, int_purchases_classified=stored(
         rel.int_purchases_classified, f"{folder}/int_purchases_classified"))
@@ -82,7 +82,7 @@ def build_marts(spark: SparkSession, raw: RawTables, output_root: str,
     run.  Returns the manifest (one row per relation: row count and failing
     checks), the relation graph over the stored marts, and the run."""
     run = MartRun(output_root, new_run_id())
-    rel = _with_shared_steps(Relations(raw, params), f"{run.path}/_steps")
+    rel = with_shared_steps(Relations(raw, params), f"{run.path}/_steps")
     for name, cols in MART_COLUMNS.items():
         writer = rel.relation(name).select(*cols).write.mode("errorifexists")
         if name in PARTITIONED:
