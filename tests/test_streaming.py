@@ -103,3 +103,12 @@ def test_a_table_stored_as_one_file_is_read_and_read_anew_when_replaced(spark, s
         next((tmp_path / str(rows)).glob("part-*.parquet")).replace(tmp_path / "purchase_logs.parquet")
         staged = Relations(RawTables(spark.read.parquet(f"{tmp_path}/purchase_logs.parquet"), None, None)).stg_purchase_logs
         assert _rows(jobs.stream_purchase_ingest(spark, str(tmp_path))) == _rows(staged)
+
+
+def test_a_single_batch_is_read_without_a_shuffle(spark, odd):
+    raw, rel = odd
+    engine = IncrementalPurchases(spark, tempfile.mkdtemp(prefix="orderlens-single-"))
+    engine.apply(raw.purchase_logs, 0)
+    found = engine.classified()
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert _rows(found) == _rows(rel.int_purchases_classified)
