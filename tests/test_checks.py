@@ -74,3 +74,10 @@ def test_key_checks_in_one_pass_by_hand(spark):
         ("children", "relationships", "k", 4), ("parents", "relationships", "k", 1)]
     nothing = key_failures([(parents.limit(0), "parents", "k")], [("parents", "k")], [])
     assert nothing.first().failures == 0
+
+
+def test_accepted_values_read_each_relation_once(spark, monkeypatch):
+    rel, read = Relations(raw_tables(spark)), []
+    monkeypatch.setattr(rel, "relation", lambda name: read.append(name) or getattr(rel, name))
+    checks.check_accepted_values(rel)
+    assert len(read) == len(set(read)) == 5
