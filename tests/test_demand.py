@@ -62,3 +62,17 @@ def test_scores_rank_regular_customers_first(spark):
     assert min(v[2] for k, v in found.items() if int(k[1:]) % 2) > max(v[2] for k, v in found.items() if int(k[1:]) % 2 == 0)
     assert score([("c0", dt.date(2023, 12, 5)), ("late", dt.date(2023, 12, 2))]) == found
     assert customer_return_scores(spark.createDataFrame([("a", dt.date(2023, 11, 30))], "customer_key string, order_date date")).first()[1:] == (1, 1, 0.5)
+
+
+def test_return_scores_read_the_purchases_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"c{i}", dt.date(2023, 1, 1) + dt.timedelta(days=d)) for i in range(20) for d in (range(i, 335, 7) if i % 2 else [100 + 5 * i])]
+    purchases = spark.createDataFrame(rows, "customer_key string, order_date date")
+    customer_return_scores(purchases.mapInArrow(seen, purchases.schema)).collect()
+    assert read.value == len(rows)
