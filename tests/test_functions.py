@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_days_between, seconds_between
 from orderlens.functions.jsontext import is_valid_json, json_signature, parse_json_text
-from orderlens.functions.keys import surrogate_key
+from orderlens.functions.keys import packed_key, surrogate_key, unpacked_key
 from orderlens.functions.numeric import percent, ratio
 
 
@@ -55,3 +55,13 @@ def test_surrogate_key_is_null_when_a_part_is_null(spark):
     got = [r[0] for r in df.select(surrogate_key(F.col("a"), F.col("b"))).collect()]
     import hashlib
     assert got == [hashlib.md5(b"p|i").hexdigest(), None]
+
+
+def test_packed_keys_are_short_distinct_and_give_the_text_back(spark):
+    digest = "0a1b" * 8  # made up, as are the others
+    keys = [digest, digest.upper(), digest + "\n", digest[:-1], "", "GHOST", "\x01ab", "ü", None]
+    df = spark.createDataFrame([(k,) for k in keys], "k string").select("k", packed_key(F.col("k")).alias("p"))
+    rows = df.withColumn("back", unpacked_key(F.col("p"))).collect()
+    assert [r["back"] for r in rows] == keys
+    assert len({r["p"] and bytes(r["p"]) for r in rows}) == len(keys)
+    assert len(rows[0]["p"]) == 17
