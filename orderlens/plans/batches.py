@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlens.config import Params
+from orderlens.functions.keys import surrogate_key
 from orderlens.plans import checks, reports, validation
+from orderlens.plans.intermediate import ENRICHED_COLUMNS, in_period
 from orderlens.plans.marts import DIM_ITEM_VERSIONS_COLUMNS, FCT_PURCHASE_ITEMS_COLUMNS, FCT_PURCHASES_COLUMNS
 from orderlens.plans.relations import RELATION_NAMES, Relations
 from orderlens.sinks.files import new_run_id, read_csv, write_csv, write_json
@@ -29,6 +31,8 @@ MART_COLUMNS = {
     "fct_purchase_items": FCT_PURCHASE_ITEMS_COLUMNS,
     "dim_item_versions": DIM_ITEM_VERSIONS_COLUMNS,
 }
+# Most bytes of the tables are hex digests; unlike Parquet's default codec, this one halves them.
+COMPRESSION = "zstd"
 PARTITIONED = {"fct_purchases": "order_month", "fct_purchase_items": "order_month"}
 
 MANIFEST_SCHEMA = StructType([
@@ -53,7 +57,7 @@ class MartRun:
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write a table to a new folder and read it back, so that what follows
     reads only the columns it needs and nothing is computed twice."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -82,19 +86,25 @@ def build_marts(spark: SparkSession, raw: RawTables, output_root: str,
     run.  Returns the manifest (one row per relation: row count and failing
     checks), the relation graph over the stored marts, and the run."""
     run = MartRun(output_root, new_run_id())
-    rel = with_shared_steps(Relations(raw, params), f"{run.path}/_steps")
+    steps = f"{run.path}/_steps"
+    rel = with_shared_steps(Relations(raw, params), steps)
+    rel = rel.replace(**{name: rel.relation(name) for name in ("stg_purchase_logs", "int_purchases_classified")},
+                      period_lines=stored(rel.period_lines.drop("purchase_item_key"), f"{steps}/period_lines"))
     for name, cols in MART_COLUMNS.items():
-        writer = rel.relation(name).select(*cols).write.mode("errorifexists")
+        writer = rel.relation(name).select(*cols).write.mode("errorifexists").option("compression", COMPRESSION)
         if name in PARTITIONED:
             writer = writer.partitionBy(PARTITIONED[name])
         writer.parquet(run.mart_path(name))
     built = stored_relations(spark, rel, run)
-    # The all-date basket lines feed the row counts and eight checks.
-    lines = stored(built.int_purchase_items, f"{run.path}/_steps/int_purchase_items")
-    shared = {**{name: built.relation(name) for name in ("stg_purchase_logs", "int_purchases_classified", *MART_COLUMNS)},
-              "int_purchase_items": lines}
-    enriched = stored(rel.replace(**shared).int_purchase_items_enriched, f"{run.path}/_steps/int_purchase_items_enriched")
-    built = rel.replace(**shared, int_purchase_items_enriched=enriched)
+    # The lines of all dates are those of the period, which are stored by now, and the few others.
+    others = rel.replace(stg_purchase_logs=in_period(rel.stg_purchase_logs, "time_order_received_utc", params, inside=False))
+    lines = stored(others.int_purchase_items, f"{steps}/other_lines")
+    enriched = stored(others.replace(int_purchase_items=lines).int_purchase_items_enriched, f"{steps}/other_lines_enriched")
+    built = built.replace(
+        **{name: built.relation(name) for name in ("stg_purchase_logs", "int_purchases_classified", *MART_COLUMNS)},
+        int_purchase_items=rel.period_lines.withColumn("purchase_item_key", surrogate_key(F.col("purchase_key"), F.col("item_key")))
+        .select(lines.columns).unionByName(lines),
+        int_purchase_items_enriched=built.fct_purchase_items.select(ENRICHED_COLUMNS).unionByName(enriched))
     counts = spark.createDataFrame([(name, built.relation(name).count()) for name in RELATION_NAMES],
                                    "relation string, row_count bigint")
     checks.check_summary(built).write.mode("errorifexists").parquet(f"{run.path}/check_summary")

@@ -44,6 +44,19 @@ def test_rerun_publishes_a_new_complete_run_and_readers_take_the_newest(spark, b
     assert counts["fct_purchases"] == rel.fct_purchases.count()
 
 
+def test_lines_of_the_period_are_joined_to_their_terms_once(spark, built):
+    raw, _, _, (manifest, _, run) = built
+    rel = Relations(raw)
+    start, end = rel.params.period_start, rel.params.period_end
+    again = spark.read.parquet(f"{run.path}/_steps/other_lines_enriched")
+    day = F.to_date("time_order_received_utc")
+    assert again.count() > 0
+    assert again.where((day >= F.lit(start)) & (day < F.lit(end))).count() == 0
+    counts = {r["relation"]: r["row_count"] for r in manifest.collect()}
+    for name in ("int_purchase_items", "int_purchase_items_enriched", "fct_purchase_items"):
+        assert counts[name] == rel.relation(name).count(), name
+
+
 def test_a_run_without_manifest_is_invisible(spark, built):
     _, root, _, _ = built
     newest = batches.latest_run(spark, root)
