@@ -22,7 +22,7 @@ from orderlens.llm.ragged import Ragged, joined, offsets, slices, split_words, s
 
 NO_PAIR = np.iinfo(np.int64).max
 # Tree leaves held at once while merging.
-TREE_CELLS = 1 << 21
+TREE_CELLS = 1 << 18
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -173,7 +173,7 @@ def _replace(rows: Ragged, row: int, value: int) -> Ragged:
 
 
 # Text bytes encoded at once; the ids, tokens and decoded texts take several times as much.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 2 << 20
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id") -> DataFrame:

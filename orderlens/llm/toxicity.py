@@ -23,7 +23,7 @@ from orderlens.llm.ragged import Ragged, offsets, slices, split_words
 PAIR_GAPS = (1, 2, 3)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Text bytes scored at once; a few dozen bytes of features come from each.
-SCORED_BYTES = 8 << 20
+SCORED_BYTES = 2 << 20
 # Every this many hash values share a cell of the table that rules most features out.
 FILTER_BITS = 20
 
