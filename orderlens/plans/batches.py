@@ -23,6 +23,7 @@ from orderlens.plans import checks, reports, validation
 from orderlens.plans.intermediate import ENRICHED_COLUMNS, in_period
 from orderlens.plans.marts import DIM_ITEM_VERSIONS_COLUMNS, FCT_PURCHASE_ITEMS_COLUMNS, FCT_PURCHASES_COLUMNS
 from orderlens.plans.relations import RELATION_NAMES, Relations
+from orderlens.session import shuffles_freed
 from orderlens.sinks.files import new_run_id, read_csv, write_csv, write_json
 from orderlens.sources.raw import RawTables
 
@@ -57,7 +58,8 @@ class MartRun:
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write a table to a new folder and read it back, so that what follows
     reads only the columns it needs and nothing is computed twice."""
-    df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -94,7 +96,8 @@ def build_marts(spark: SparkSession, raw: RawTables, output_root: str,
         writer = rel.relation(name).select(*cols).write.mode("errorifexists").option("compression", COMPRESSION)
         if name in PARTITIONED:
             writer = writer.partitionBy(PARTITIONED[name])
-        writer.parquet(run.mart_path(name))
+        with shuffles_freed(spark):
+            writer.parquet(run.mart_path(name))
     built = stored_relations(spark, rel, run)
     # The lines of all dates are those of the period, which are stored by now, and the few others.
     others = rel.replace(stg_purchase_logs=in_period(rel.stg_purchase_logs, "time_order_received_utc", params, inside=False))
@@ -107,7 +110,8 @@ def build_marts(spark: SparkSession, raw: RawTables, output_root: str,
         int_purchase_items_enriched=built.fct_purchase_items.select(ENRICHED_COLUMNS).unionByName(enriched))
     counts = spark.createDataFrame([(name, built.relation(name).count()) for name in RELATION_NAMES],
                                    "relation string, row_count bigint")
-    checks.check_summary(built).write.mode("errorifexists").parquet(f"{run.path}/check_summary")
+    with shuffles_freed(spark):
+        checks.check_summary(built).write.mode("errorifexists").parquet(f"{run.path}/check_summary")
     summary = spark.read.parquet(f"{run.path}/check_summary")
     failing = (summary.where(F.col("failures") > 0).groupBy("relation")
                .agg(F.count(F.lit(1)).alias("failing_checks")))
@@ -191,10 +195,11 @@ def run_reports(spark: SparkSession, rel: Relations, out_dir: str) -> DataFrame:
     for name, build in report_builders(rel).items():
         df = None
         try:
-            df = build().persist()
-            count = df.count()
-            write_csv(df, f"{out_dir}/{name}/csv")
-            write_json(df, f"{out_dir}/{name}/json")
+            with shuffles_freed(spark):
+                df = build().persist()
+                count = df.count()
+                write_csv(df, f"{out_dir}/{name}/csv")
+                write_json(df, f"{out_dir}/{name}/json")
             entries.append((name, count, ",".join(df.columns)))
             log.append((name, "ok", count, None))
         except Exception as error:  # recorded, and the batch goes on
@@ -219,8 +224,9 @@ def run_validation(spark: SparkSession, rel: Relations, out_dir: str) -> DataFra
     before anything is written; then write each as JSON and the manifest."""
     results = {}
     for name, build in validation_builders(rel).items():
-        df = build().persist()
-        results[name] = (df, df.count())
+        with shuffles_freed(spark):
+            df = build().persist()
+            results[name] = (df, df.count())
     for name, (df, _) in results.items():
         write_json(df, f"{out_dir}/{name}")
     schema = StructType([StructField("query_name", StringType()), *BATCH_SCHEMA_FIELDS])
