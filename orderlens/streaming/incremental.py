@@ -24,7 +24,7 @@ from orderlens.operators.basket import add_counts, merged_basket_entries
 from orderlens.functions.jsontext import parse_json_text
 from orderlens.plans.intermediate import CLASSIFIED_COLUMNS, classify_purchases, in_period
 from orderlens.plans.marts import FCT_PURCHASES_COLUMNS, purchases_fact
-from orderlens.session import checkpoint_dir
+from orderlens.session import checkpoint_dir, shuffles_freed
 from orderlens.sources.raw import PURCHASE_LOGS_SCHEMA
 from orderlens.streaming.changelog import ChangeLog
 from orderlens.streaming.ingest import file_stream, latest_purchase_versions, staged_purchase_columns
@@ -213,6 +213,7 @@ class IncrementalPurchases:
             if (batch_id + 1) % compact_every == 0:
                 self.compact()
 
-        query = (stream.writeStream.foreachBatch(on_batch)
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        query.awaitTermination()
+        with shuffles_freed(self.spark):  # the stream's own session starts with this one's settings
+            query = (stream.writeStream.foreachBatch(on_batch)
+                     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            query.awaitTermination()

@@ -21,6 +21,7 @@ from orderlens.plans.intermediate import enrich_purchase_items, item_versions, p
 from orderlens.plans.marts import PURCHASE_FLAG_COLUMNS, purchase_items_fact
 from orderlens.plans.relations import Relations
 from orderlens.plans.staging import stage_promos
+from orderlens.session import shuffles_freed
 from orderlens.sources.raw import ITEM_LOGS_SCHEMA, PROMOS_SCHEMA, PURCHASE_LOGS_SCHEMA, RAW_SCHEMAS, RawTables
 from orderlens.streaming.changelog import ChangeLog
 from orderlens.streaming.incremental import TOMBSTONE_SCHEMA, IncrementalPurchases
@@ -126,6 +127,7 @@ class IncrementalPurchaseItems:
             if (batch_id + 1) % compact_every == 0:
                 self.compact()
 
-        query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        with shuffles_freed(self.spark):  # the stream's own session starts with this one's settings
+            query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+                     .trigger(availableNow=True).start())
+            query.awaitTermination()
