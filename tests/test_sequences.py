@@ -139,3 +139,11 @@ def test_purchases_of_ordinary_customers_are_shuffled_once_for_all_sequences(spa
     shuffles = [line for line in final.splitlines() if " Exchange hashpartitioning(" in line]
     # One by purchase to find its latest version, one by customer, and the customers' counts.
     assert 2 <= len(shuffles) <= 3, final
+
+
+def test_sequences_do_not_carry_the_basket_text_when_it_is_not_asked_for(spark):
+    fact = Relations(raw_tables(spark, purchases=[purchase("p", "c", "2023-03-01 10:00:00", basket(("i1", 1)))])).fct_purchases
+    plan = fact._jdf.queryExecution().optimizedPlan().toString().split("LeftAnti")[0].splitlines()
+    windows = [i for i, line in enumerate(plan) if "Window [" in line]
+    assert windows
+    assert not [line for line in plan[:windows[-1] + 1] if "item_basket_description" in line]
