@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from orderlens import session as settings
 from orderlens.plans.batches import stored
-from tests.rows import basket, purchase, raw_tables
+from orderlens.sources.raw import load_raw
 
 
 def _shuffle_files(spark) -> set[str]:
@@ -14,10 +17,24 @@ def _shuffle_files(spark) -> set[str]:
 
 
 def test_storing_a_step_leaves_no_shuffle_files(spark, tmp_path):
-    raw = raw_tables(spark, purchases=[purchase(f"p{i}", f"c{i}", "2023-03-01 10:00:00", basket(("tea", 1))) for i in range(99)])
     before = _shuffle_files(spark)
-    kept = stored(raw.purchase_logs.repartition("customer_key"), f"{tmp_path}/step")
-    assert kept.count() == 99
-    # The count's own shuffle of partial sums is the caller's.
-    assert sum(Path(f).stat().st_size for f in _shuffle_files(spark) - before) < 1000
+    digests = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("digest"))
+    kept = stored(digests.repartition("digest"), f"{tmp_path}/step")
+    assert kept.count() == 20_000
+    # Only the partial sums of the count are left; the digests take 600 kB.
+    assert sum(Path(f).stat().st_size for f in _shuffle_files(spark) - before) < 100_000
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_work_is_cut_by_the_size_of_the_table(spark, sf_small, monkeypatch):
+    initial, size = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    own = spark.newSession()
+    own.conf.set(size, "8m")
+    assert load_raw(own, sf_small).purchase_logs.count() > 0
+    assert (own.conf.get(initial, None), own.conf.get(size)) == (None, "8m")  # small tables need no more partitions
+    monkeypatch.setattr(settings, "BYTES_PER_PARTITION", 1000)
+    assert load_raw(own, sf_small).purchase_logs.count() > 0
+    many = int(own.conf.get(initial))
+    assert many > int(own.conf.get("spark.sql.shuffle.partitions"))
+    assert load_raw(own, sf_small).promos.count() > 0
+    assert int(own.conf.get(initial)) == many
