@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from orderlens import session as settings
+from orderlens.plans import batches
 from orderlens.plans.batches import stored
 from orderlens.sources.raw import load_raw
 
@@ -26,6 +27,18 @@ def test_storing_a_step_leaves_no_shuffle_files(spark, tmp_path):
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
 
 
+def test_results_of_a_batch_leave_no_shuffle_files(spark, tmp_path, monkeypatch):
+    digests = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("digest"))
+    build = lambda: digests.repartition("digest").groupBy(F.substring("digest", 1, 1).alias("first")).agg(F.max("digest").alias("last")).orderBy("first")
+    for kind in ("report", "validation"):
+        monkeypatch.setattr(batches, f"{kind}_builders", lambda rel: {"digests": build})
+    for kind, run in (("reports", batches.run_reports), ("validation", batches.run_validation)):
+        before = _shuffle_files(spark)
+        assert [r["row_count"] for r in run(spark, None, f"{tmp_path}/{kind}").collect()] == [16]
+        # The digests take 600 kB.
+        assert sum(Path(f).stat().st_size for f in _shuffle_files(spark) - before) < 100_000
+
+
 def test_work_is_cut_by_the_size_of_the_table(spark, sf_small, monkeypatch):
     initial, size = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     own = spark.newSession()
