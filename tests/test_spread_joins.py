@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import wall_clock
 from orderlens.operators.temporal import join_as_of, join_intervals, join_skewed
+from orderlens.plans.intermediate import enrich_purchase_items
 from orderlens.plans.relations import Relations
 from tests.rows import basket, item_payload, purchase, raw_tables, ts
 
@@ -55,6 +56,18 @@ def test_largest_task_stays_level_as_one_item_grows(spark, shuffled):
     assert small < 20_000 and large < 1.5 * small
 
 
+def test_lines_of_one_item_are_spread_when_priced(spark, shuffled):
+    rel = Relations(raw_tables(spark, purchases=[], items=[("v1", "milk", ts("2023-01-01 00:00:00"), item_payload("milk", price="1.00"))],
+                               promos=[("milk", dt.date(2023, 3, 1), dt.date(2023, 3, 5), "a", Decimal("10.00"))]))
+    lines = milk_lines(spark, 80_000, 40).select(
+        F.md5("line").alias("purchase_key"), F.md5("line").alias("customer_key"), F.col("at").alias("time_order_received_utc"),
+        F.lit(0).cast("bigint").alias("basket_position"), "item_key", F.lit(1).cast("bigint").alias("item_count"))
+    priced = enrich_purchase_items(lines, rel.int_item_versions, rel.stg_promos).withColumn("task", F.spark_partition_id())
+    per_task = [r["count"] for r in priced.groupBy("item_key", "unit_base_price", "task").count().collect()]
+    assert sum(per_task) == 80_000
+    assert max(per_task) < 40_000
+
+
 def test_versions_and_promotions_in_force(spark, shuffled):
     versions = spark.createDataFrame(
         [("milk", START, START + dt.timedelta(days=50), 1), ("milk", START + dt.timedelta(days=50), None, 2), ("tea", START, None, 3)],
